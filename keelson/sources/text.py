@@ -40,8 +40,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     at ``\\n``.  Each file is read whole by one task, which suits the many-small-files case this
     reader is for; use :func:`read_text` for large files where line numbers are not needed.
     """
-    raw = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-           .text(path)
+    raw = (spark.read.option("recursiveFileLookup", "true")
+           .text(path, wholetext=True)
            .select(_relative_path(F.col("_metadata.file_path"), path).alias("file_name"),
                    F.col("value")))
     # A final "\n" ends the last line rather than starting an empty one; an empty file has no lines.

@@ -22,10 +22,8 @@ def _col(c) -> Column:
 
 
 def strip_bom_cr(c) -> Column:
-    """Remove one leading byte-order mark and one trailing carriage return."""
-    c = _col(c)
-    c = F.regexp_replace(c, "^" + _BOM, "")
-    return F.regexp_replace(c, "\r\\z", "")
+    """Remove one leading byte-order mark and one trailing carriage return (one regex pass)."""
+    return F.regexp_replace(_col(c), "^" + _BOM + "|\r\\z", "")
 
 
 def split_fields(c, sep: str) -> Column:

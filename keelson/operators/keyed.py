@@ -286,7 +286,9 @@ def _list_fold(pdf: pd.DataFrame) -> pd.DataFrame:
         elif op == "del":
             items = []
     key = pdf["key"].iloc[0]
-    return pd.DataFrame({"key": [key] * len(items), "pos": range(len(items)), "value": items})
+    return pd.DataFrame({"key": pd.Series([key] * len(items), dtype="object"),
+                         "pos": pd.Series(range(len(items)), dtype="int64"),
+                         "value": pd.Series(items, dtype="object")})
 
 
 def list_state(log: DataFrame) -> DataFrame:

@@ -12,44 +12,54 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.keys import salted_time_key
-from keelson.functions.text import is_ascii_digits, split_fields, strip_bom_cr
+from keelson.functions.text import split_fields, strip_bom_cr
 from keelson.plans.tables import load
 from keelson.session import fresh_dir
 from keelson.sources.text import write_delimited
 
 N_FIELDS = 11
 
+# Whole-line shapes of a normalised line (tabs separate fields; trailing empty fields do not
+# count, so the last counted field is non-empty).  One anchored regex per row keeps the check to
+# a single pass; the fields are split only for rows that pass.
+ELEVEN_FIELDS = r"^([^\t]*\t){10}[^\t]+\t*\z"
+MEASURES_DIGITS = r"^([^\t]*\t){6}([0-9]+\t){4}[^\t]+\t*\z"
+PARSEABLE = r"^ *[0-9]+ *\t([^\t]*\t){5}([0-9]+\t){4}[0-9]+\t*\z"
+KEYABLE = r"^ *[0-9]+ *\t[0-9]+\t([^\t]*\t){8}[^\t]+\t*\z"
+
+
+def _norm(col: str = "line") -> Column:
+    return strip_bom_cr(col)
+
 
 def with_fields(df: DataFrame, col: str = "line") -> DataFrame:
     """Add ``_f``: the tab-separated fields of the normalised line."""
-    return df.withColumn("_f", split_fields(strip_bom_cr(col), "\t"))
+    return df.withColumn("_f", split_fields(_norm(col), "\t"))
 
 
 def _f(i: int) -> Column:
     return F.get(F.col("_f"), i)
 
 
+def _shape(pattern: str) -> Column:
+    return F.coalesce(_norm().rlike(pattern), F.lit(False))
+
+
 def parse_lines(df: DataFrame) -> DataFrame:
     """Add ``_ok`` and the typed fields; a line parses when it has eleven fields, field 0 (spaces
     trimmed) and fields 6 to 10 are ASCII digits, field 10 fits 32 bits and the others 64 bits."""
-    f = with_fields(df)
+    f = with_fields(df.withColumn("_shape", _shape(PARSEABLE)))
     ts = F.trim(_f(0))
-    digits = [ts] + [_f(i) for i in range(6, 11)]
-    ok = F.size("_f") == N_FIELDS
-    for d in digits:
-        ok = ok & is_ascii_digits(d)
-    ok = ok & ts.try_cast("long").isNotNull()
-    for i in range(6, 10):
-        ok = ok & _f(i).try_cast("long").isNotNull()
-    ok = ok & _f(10).try_cast("int").isNotNull()
-    return f.select(
-        "*",
-        F.coalesce(ok, F.lit(False)).alias("_ok"),
-        ts.try_cast("long").alias("ts_ms"), _f(1).alias("phone"), _f(2).alias("access"), _f(3).alias("ip"),
-        _f(4).alias("host"), _f(5).alias("category"),
-        _f(6).try_cast("long").alias("up_packets"), _f(7).try_cast("long").alias("down_packets"),
-        _f(8).try_cast("long").alias("up_bytes"), _f(9).try_cast("long").alias("down_bytes"),
-        _f(10).try_cast("int").alias("status"))
+    typed = [ts.try_cast("long").alias("ts_ms"), _f(1).alias("phone"), _f(2).alias("access"), _f(3).alias("ip"),
+             _f(4).alias("host"), _f(5).alias("category"),
+             _f(6).try_cast("long").alias("up_packets"), _f(7).try_cast("long").alias("down_packets"),
+             _f(8).try_cast("long").alias("up_bytes"), _f(9).try_cast("long").alias("down_bytes"),
+             _f(10).try_cast("int").alias("status")]
+    staged = f.select("*", *typed)
+    fits = F.col("_shape")
+    for c in ["ts_ms", "up_packets", "down_packets", "up_bytes", "down_bytes", "status"]:
+        fits = fits & F.col(c).isNotNull()
+    return staged.withColumn("_ok", F.coalesce(fits, F.lit(False)))
 
 
 PARSED_COLUMNS = ["file_name", "line_no", "ts_ms", "phone", "access", "ip", "host", "category", "up_packets",
@@ -66,17 +76,14 @@ def parse_flow_lines(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def filter_field_count(spark: SparkSession, table_dir: str) -> DataFrame:
     """Lines with exactly eleven fields, returned as stored."""
-    lines = with_fields(load(spark, table_dir, "flow_lines"))
-    return lines.filter(F.size("_f") == N_FIELDS).select("file_name", "line_no", "line")
+    lines = load(spark, table_dir, "flow_lines")
+    return lines.filter(_shape(ELEVEN_FIELDS)).select("file_name", "line_no", "line")
 
 
 def good_traffic(df: DataFrame) -> DataFrame:
     """Add ``_ok`` (eleven fields, fields 6 to 9 ASCII digits) and the four measures."""
-    f = with_fields(df)
-    ok = F.size("_f") == N_FIELDS
-    for i in range(6, 10):
-        ok = ok & is_ascii_digits(_f(i))
-    return f.select("*", F.coalesce(ok, F.lit(False)).alias("_ok"), _f(1).alias("phone"),
+    f = with_fields(df.withColumn("_ok", _shape(MEASURES_DIGITS)))
+    return f.select("*", _f(1).alias("phone"),
                     *[_f(i).try_cast("long").alias(n) for i, n in
                       zip(range(6, 10), ["up_packets", "down_packets", "up_bytes", "down_bytes"])])
 
@@ -87,7 +94,7 @@ def flow_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     Bad lines are quarantined with file name and line number; totals are also written as
     tab-separated text ordered by phone.
     """
-    lines = good_traffic(load(spark, table_dir, "flow_lines"))
+    lines = good_traffic(load(spark, table_dir, "flow_lines")).checkpoint(eager=True)
     out = fresh_dir(spark, "flow_totals")
     lines.filter(~F.col("_ok")).select("file_name", "line_no").write.mode("overwrite").parquet(f"{out}/quarantine")
     totals = (lines.filter("_ok").groupBy("phone")
@@ -99,11 +106,9 @@ def flow_totals(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def make_rowkey(spark: SparkSession, table_dir: str) -> DataFrame:
     """Salted, time-reversed row keys: ``bucket_phone_reversedTime`` with bucket = phone mod 16."""
-    f = with_fields(load(spark, table_dir, "flow_lines"))
-    ts = F.trim(_f(0))
-    ok = (F.size("_f") == N_FIELDS) & is_ascii_digits(_f(1)) & is_ascii_digits(ts)
-    return (f.filter(F.coalesce(ok, F.lit(False)))
-             .select("file_name", "line_no", salted_time_key(_f(1), ts, 16).alias("rowkey")))
+    lines = load(spark, table_dir, "flow_lines").filter(_shape(KEYABLE))
+    f = with_fields(lines)
+    return f.select("file_name", "line_no", salted_time_key(_f(1), F.trim(_f(0)), 16).alias("rowkey"))
 
 
 _FIELDS_SQL = r"""

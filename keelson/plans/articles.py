@@ -51,7 +51,7 @@ def first_title_token(docs: DataFrame) -> DataFrame:
 def search_then_fetch(spark: SparkSession, table_dir: str, size: int = 10) -> DataFrame:
     """Rank titles by BM25 for a keyword, then fetch each hit's content cell by id."""
     articles = load(spark, table_dir, "articles")
-    docs = article_documents(articles)
+    docs = article_documents(articles).checkpoint(eager=True)
     cells = rows_to_cells(articles, "id", {"content": "content"}, FAMILY, IMPORT_TS)
     hits = S.match_query(docs.select("id", "title"), "id", "title", first_title_token(docs), "qtext", size)
     content = cells.filter(F.col("qualifier") == "content").select(F.col("rowkey").alias("id"), F.col("value").alias("content"))

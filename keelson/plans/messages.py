@@ -103,7 +103,7 @@ WHERE key IS NOT NULL GROUP BY topic, "partition", key"""
 STREAM_TERM_COUNTS_SQL = r"""
 WITH v AS (SELECT DISTINCT ON (producer_id, producer_seq) timestamp, string_split(value, chr(9)) AS f
            FROM messages WHERE topic = 'page_views'),
-t AS (SELECT date_trunc('hour', timestamp) AS window_start,
+t AS (SELECT timezone('UTC', date_trunc('hour', timestamp)) AS window_start,
              regexp_replace(regexp_replace(f[3], '^\[', ''), '\]$', '') AS term FROM v WHERE len(f) >= 3)
 SELECT window_start, term, count(*) AS cnt FROM t GROUP BY ALL
 """

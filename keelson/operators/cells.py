@@ -119,11 +119,22 @@ def get_cells(current: DataFrame, keys: DataFrame, family: str | None = None,
     return out.join(keys.select("rowkey").distinct(), "rowkey", "left_semi")
 
 
-def latest_versions(cells: DataFrame, max_versions: int = 3, version_col: str = "version") -> DataFrame:
-    """Newest ``max_versions`` versions of every cell with ``version`` 1 for the newest."""
+def latest_versions(cells: DataFrame, max_versions: int | dict[str, int] = 3, version_col: str = "version",
+                    default_versions: int = 1) -> DataFrame:
+    """Newest versions of every cell with ``version`` 1 for the newest.
+
+    ``max_versions`` is one limit for all families or a ``family -> limit`` mapping (families not
+    listed keep ``default_versions``).  The filtered ``row_number`` is planned as a per-cell limit.
+    """
     w = Window.partitionBy(*CELL).orderBy(F.desc("ts"))
+    if isinstance(max_versions, dict):
+        limit = F.lit(default_versions)
+        for fam, n in max_versions.items():
+            limit = F.when(F.col("family") == fam, F.lit(n)).otherwise(limit)
+    else:
+        limit = F.lit(max_versions)
     return (versions(cells).withColumn(version_col, F.row_number().over(w).cast("int"))
-                           .filter(F.col(version_col) <= max_versions))
+                           .filter(F.col(version_col) <= limit))
 
 
 def count_rows(cells: DataFrame) -> DataFrame:

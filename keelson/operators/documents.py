@@ -93,3 +93,8 @@ def delete_by_key(docs: DataFrame, keys: DataFrame, key: str = "doc_id") -> Data
 def delete_where(docs: DataFrame, predicate: Column) -> DataFrame:
     """Remove documents matching ``predicate``; a NULL (missing field) never matches."""
     return docs.filter(~F.coalesce(predicate, F.lit(False)))
+
+
+def documents_to_json(docs: DataFrame, id_col: str = "doc_id", fields=tuple(PERSON_FIELDS)) -> DataFrame:
+    """Typed documents back to ``id, body`` JSON text (NULL fields are left out of the object)."""
+    return docs.select(id_col, F.to_json(F.struct(*fields)).alias("body"))

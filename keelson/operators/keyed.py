@@ -183,6 +183,12 @@ def set_members(log: DataFrame) -> DataFrame:
     return _member_state(log, "set", "sadd", "srem", "value", None).select("key", "member")
 
 
+def union_members(members: DataFrame, added: DataFrame) -> DataFrame:
+    """Add members without duplicates; returns ``key, member, size``."""
+    both = members.select("key", "member").unionByName(added.select("key", "member")).distinct()
+    return with_set_sizes(both)
+
+
 def with_set_sizes(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
     return members.join(sizes, "key").select("key", "member", "size")

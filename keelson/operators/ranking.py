@@ -85,3 +85,14 @@ def paginate(df: DataFrame, order: Sequence, offset: int, size: int, name: str =
     page = df.orderBy(*_cols(order)).offset(offset).limit(size) if offset else \
         df.orderBy(*_cols(order)).limit(size)
     return page.withColumn(name, (F.row_number().over(Window.orderBy(*_cols(order))) + offset).cast("long"))
+
+
+def sort_by_key(df: DataFrame, key: str, ascending: bool = True, name: str = "pos") -> DataFrame:
+    """Total order by ``key`` with 1-based positions (range-partitioned, no single-task sort)."""
+    return ordinal(df, [F.asc(key) if ascending else F.desc(key)], name=name)
+
+
+def collapse_ties(df: DataFrame, group: Sequence[str], measure: str, name: str) -> DataFrame:
+    """One row per distinct ``measure`` in each group, keeping the greatest ``name``: how a ranking
+    keyed by the measure alone behaves, where a later name overwrites an equal measure."""
+    return df.groupBy(*group, measure).agg(F.max(name).alias(name))

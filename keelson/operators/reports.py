@@ -40,3 +40,11 @@ def distinct_count(df: DataFrame, group: Sequence[str], value: str, name: str =
     """Distinct non-NULL ``value`` per group; ``exact=False`` uses a HyperLogLog++ sketch."""
     agg = F.count_distinct(value) if exact else F.approx_count_distinct(value, rsd)
     return df.groupBy(*group).agg(agg.cast("long").alias(name))
+
+
+def decode_codes(df: DataFrame, col: str, labels: dict[str, str], name: str | None = None) -> DataFrame:
+    """Replace a code by its label (codes compare as exact text); rows with unlisted codes are dropped."""
+    pairs = [x for k, v in labels.items() for x in (F.lit(k), F.lit(v))]
+    label = F.try_element_at(F.create_map(*pairs), F.col(col).cast("string"))
+    out = name or col
+    return df.withColumn(out, label).filter(F.col(out).isNotNull())

@@ -125,3 +125,26 @@ def match_query(docs: DataFrame, id_col: str, field: str, text: DataFrame, text_
     """Ranked full-text search of ``field`` for the query text(s) in ``text``."""
     postings = postings if postings is not None else build_postings(docs, id_col, [field])
     return top_hits(bm25(postings, id_col, field, query_terms(text, text_col), docs), id_col, size)
+
+
+def get_documents(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Documents whose id is in ``ids`` (a semi-join, so repeated probe ids return one row)."""
+    return docs.join(ids.select(id_col).distinct(), id_col, "left_semi")
+
+
+def match_all(docs: DataFrame, size: int, id_col: str = "doc_id") -> DataFrame:
+    """The first ``size`` documents in id order, with ``pos`` from 1."""
+    best = docs.orderBy(id_col).limit(size)
+    return best.withColumn("pos", F.row_number().over(Window.orderBy(id_col)).cast("int"))
+
+
+def search_then_fetch(docs: DataFrame, cells: DataFrame, field: str, text: DataFrame, text_col: str,
+                      column: tuple[str, str], size: int = 10, id_col: str = "id") -> DataFrame:
+    """Rank ``field`` for the query text, then fetch cell ``column = (family, qualifier)`` of each
+    hit by ``rowkey = id``; hits without that cell are dropped.  The hits side has at most
+    ``size`` rows and is broadcast."""
+    hits = match_query(docs.select(id_col, field), id_col, field, text, text_col, size)
+    fam, qual = column
+    values = cells.filter((F.col("family") == fam) & (F.col("qualifier") == qual)).select(
+        F.col("rowkey").alias(id_col), F.col("value").alias(qual))
+    return values.join(F.broadcast(hits), id_col).select("rnk", id_col, "score", qual)

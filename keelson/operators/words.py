@@ -32,3 +32,8 @@ def word_count(lines: DataFrame, col: str = "line", sep: str = " ") -> DataFrame
 def word_length_count(lines: DataFrame, col: str = "line", sep: str = " ") -> DataFrame:
     """``word, len, cnt`` with ``len`` in Unicode code points."""
     return word_count(lines, col, sep).select("word", F.length("word").cast("int").alias("len"), "cnt")
+
+
+def filter_field_count(df: DataFrame, col: str, sep: str, n: int) -> DataFrame:
+    """Rows whose ``col`` has exactly ``n`` ``sep``-separated fields (trailing empty fields dropped)."""
+    return df.filter(F.size(split_fields(col, sep)) == n)

@@ -53,10 +53,7 @@ def search_then_fetch(spark: SparkSession, table_dir: str, size: int = 10) -> Da
     articles = load(spark, table_dir, "articles")
     docs = article_documents(articles).checkpoint(eager=True)
     cells = rows_to_cells(articles, "id", {"content": "content"}, FAMILY, IMPORT_TS)
-    hits = S.match_query(docs.select("id", "title"), "id", "title", first_title_token(docs), "qtext", size)
-    content = cells.filter(F.col("qualifier") == "content").select(F.col("rowkey").alias("id"), F.col("value").alias("content"))
-    # At most `size` hits: the broadcast side is bounded.
-    return content.join(F.broadcast(hits), "id").select("rnk", "id", "score", "content")
+    return S.search_then_fetch(docs, cells, "title", first_title_token(docs), "qtext", (FAMILY, "content"), size)
 
 
 _DOCS = "(SELECT id, max(title) AS title, max(content) AS content FROM articles GROUP BY id)"

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keelson.functions.report import format_report
 from keelson.operators.custom import reduce_groups as run_per_group
 from keelson.operators.ranking import ordinal
 from keelson.operators.reports import group_count, int_avg, value_summary
@@ -89,16 +90,10 @@ def secondary_sort_desc(spark: SparkSession, table_dir: str) -> DataFrame:
     return ordinal(_pairs(spark, table_dir), [F.desc("district"), F.asc("price")]).select("pos", "district", "price")
 
 
-def format_report(df: DataFrame, cols: list[str], labels: tuple[str, ...], sep: str = "\t"):
-    """One report line per row: ``label + value`` for each column, joined by ``sep``."""
-    parts = [F.concat(F.lit(lab), F.coalesce(F.col(c).cast("string"), F.lit(""))) for lab, c in zip(labels, cols)]
-    return F.concat_ws(sep, *parts)
-
-
 def format_price_report(spark: SparkSession, table_dir: str) -> DataFrame:
     stats = price_summary(spark, table_dir)
     cols = ["district", "cnt", "sum_price", "avg_price", "max_price", "min_price"]
-    report = stats.select("district", format_report(stats, cols, REPORT_LABELS).alias("line")).checkpoint(eager=True)
+    report = stats.select("district", format_report(cols, REPORT_LABELS).alias("line")).checkpoint(eager=True)
     write_delimited(report, fresh_dir(spark, "price_report"), order_by=["district"], columns=["line"], files=1)
     return report
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.operators.reports import group_count
+from keelson.operators.reports import decode_codes, group_count
 from keelson.plans.tables import load
 from keelson.session import fresh_dir
 from keelson.sources.text import write_delimited
@@ -15,26 +15,18 @@ PAYMENT_LABELS = {"1": "Credit Card", "2": "Cash", "3": "No Charge", "4": "Dispu
                   "6": "Voided Trip"}
 
 
-def decode(code: Column, labels: dict[str, str]) -> Column:
-    """Label of a code compared as exact text; NULL for unlisted codes."""
-    pairs = [x for k, v in labels.items() for x in (F.lit(k), F.lit(v))]
-    return F.try_element_at(F.create_map(*pairs), code)
-
-
 def payment_type_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Trips per payment label; codes are counted first (a handful of groups), then labelled."""
     trips = load(spark, table_dir, "trips").select("payment_type")
     per_code = group_count(trips, ["payment_type"], "trips")
-    labelled = (per_code.select(decode(F.col("payment_type"), PAYMENT_LABELS).alias("payment_type"), "trips")
-                .filter(F.col("payment_type").isNotNull())).checkpoint(eager=True)
+    labelled = decode_codes(per_code, "payment_type", PAYMENT_LABELS).checkpoint(eager=True)
     write_delimited(labelled, fresh_dir(spark, "payment_type_counts"), order_by=["payment_type"], files=1)
     return labelled
 
 
 def decode_payment_types(spark: SparkSession, table_dir: str) -> DataFrame:
     trips = load(spark, table_dir, "trips").select("trip_id", "payment_type")
-    return (trips.select("trip_id", decode(F.col("payment_type"), PAYMENT_LABELS).alias("payment_label"))
-                 .filter(F.col("payment_label").isNotNull()))
+    return decode_codes(trips, "payment_type", PAYMENT_LABELS, "payment_label").select("trip_id", "payment_label")
 
 
 def order_max_price(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def parse_delimited(df: DataFrame, col: str, sep: str, fields: dict[int, tuple[s
     for pos, (name, typ) in sorted(fields.items()):
         raw = F.get(F.col("_parts"), pos)
         if on_bad == "drop":
-            val = raw if typ == "string" else F.expr(f"try_cast(_parts[{pos}] as {typ})")
+            val = raw if typ == "string" else raw.try_cast(typ)
             checks.append(val.isNotNull())
         else:
             val = raw if typ == "string" else F.element_at(F.col("_parts"), pos + 1).cast(typ)

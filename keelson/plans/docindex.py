@@ -228,3 +228,11 @@ QUALIFY rnk <= {size}
 
 MATCH_QUERY_SQL = bm25_sql(_CUR, "doc_id", "name",
                            f"SELECT name AS qtext FROM {_CUR} WHERE name IS NOT NULL ORDER BY doc_id LIMIT 1")
+
+
+def document_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Writes whose body is not one JSON object, kept out of the index: doc_id, seq, op."""
+    return parsed_writes(spark, table_dir).filter(~F.col("valid")).select("doc_id", "seq", "op")
+
+
+DOCUMENT_QUARANTINE_SQL = f"SELECT doc_id, seq, op FROM ({_PARSED_SQL}) WHERE NOT valid"

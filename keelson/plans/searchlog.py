@@ -118,3 +118,31 @@ SELECT CAST(row_number() OVER (ORDER BY cnt DESC, query) AS INTEGER) AS rnk, que
 FROM (SELECT query, count(*) AS cnt FROM search_log GROUP BY query)
 QUALIFY rnk <= 3
 """
+
+
+def unreadable_search_times(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Data-quality report for the hourly reports: each ``log_time`` text with no readable hour and
+    how many rows carry it."""
+    log = load(spark, table_dir, "search_log").select("log_time")
+    return group_count(log.filter(hour_of_day("log_time").isNull()), ["log_time"], "rows")
+
+
+def hourly_top_terms_collapsed(spark: SparkSession, table_dir: str, k: int = 3) -> DataFrame:
+    """The hourly top list as a ranking keyed by count alone produces it: one row per distinct count
+    (the greatest query of that count survives), the ``k`` highest counts per hour."""
+    from keelson.operators.ranking import collapse_ties
+    counts = hourly_counts(load(spark, table_dir, "search_log"))
+    collapsed = collapse_ties(counts, ["hour"], "cnt", "query")
+    ranked = top_k_per_group(collapsed, ["hour"], [F.desc("cnt")], k)
+    return ranked.select("hour", F.col("rnk").cast("int"), "query", "cnt")
+
+
+UNREADABLE_SEARCH_TIMES_SQL = f"""
+SELECT log_time, count(*) AS rows FROM search_log WHERE ({_HOUR_SQL}) IS NULL GROUP BY log_time
+"""
+
+HOURLY_TOP_TERMS_COLLAPSED_SQL = f"""
+WITH c AS ({HOURLY_TERM_COUNTS_SQL}), d AS (SELECT hour, cnt, max(query) AS query FROM c GROUP BY hour, cnt)
+SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY cnt DESC) AS INTEGER) AS rnk, query, cnt
+FROM d QUALIFY rnk <= 3
+"""

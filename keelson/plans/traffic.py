@@ -151,3 +151,18 @@ SELECT file_name, line_no,
 FROM ({_FIELDS_SQL})
 WHERE len(f) = 11 AND {_DIG.format(c='f[2]')} AND {_DIG.format(c='trim(f[1])')}
 """
+
+
+def flow_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Traffic lines that do not parse, with the reason: ``fields`` (not eleven fields) or
+    ``values`` (a numeric field is not digits or out of range)."""
+    parsed = parse_lines(load(spark, table_dir, "flow_lines"))
+    reason = F.when(~_shape(ELEVEN_FIELDS), "fields").otherwise("values")
+    return parsed.filter(~F.col("_ok")).select("file_name", "line_no", "line", reason.alias("reason"))
+
+
+FLOW_QUARANTINE_SQL = f"""
+WITH p AS ({PARSE_FLOW_LINES_SQL})
+SELECT a.file_name, a.line_no, a.line, CASE WHEN len(a.f) = 11 THEN 'values' ELSE 'fields' END AS reason
+FROM ({_FIELDS_SQL}) a ANTI JOIN p ON a.file_name = p.file_name AND a.line_no = p.line_no
+"""

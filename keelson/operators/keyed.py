@@ -11,9 +11,11 @@ queries ordered by ``seq``, never by replaying commands one at a time:
   execution splits a hot key's side of that join);
 * list positions use :func:`keelson.operators.ranking.ordinal`, which range-partitions a hot list.
 
-List replay with pops and inserts (:func:`list_state`) and expiry tracking (:func:`live_keys`)
-are order-dependent folds; they run per key in pandas after the log has been cut to the commands
-since each key's last reset, so only that tail of a key's history has to fit one task.
+List replay with pops and inserts (:func:`list_state`) is an order-dependent fold (an insert looks
+for the first element equal to a pivot in the list as it is then); it runs per key in pandas after
+the log has been cut to the commands since each key's last del, so only that tail of a key's
+history has to fit one task.  Expiry tracking (:func:`live_keys`) looks sequential too but reduces
+to aggregates (see there).
 """
 
 from __future__ import annotations
@@ -106,32 +108,6 @@ def appended_values(log: DataFrame) -> DataFrame:
     return agg.filter(F.col("_live")).select("key", text.alias("value"))
 
 
-def _live_fold(pdf: pd.DataFrame, as_of_us: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("seq", kind="mergesort")
-    exists, expiry = False, None
-    for op, t, ttl, ok in zip(pdf["op"], pdf["_t"], pdf["ttl_s"], pdf["_ok"]):
-        if exists and expiry is not None and expiry <= t:
-            exists, expiry = False, None
-        if not ok:
-            continue
-        if op == "set":
-            exists, expiry = True, None
-        elif op == "setex":
-            exists, expiry = True, t + int(ttl) * 1_000_000
-        elif op in ("append", "incr", "decr", "incrby", "decrby"):
-            if not exists:
-                exists, expiry = True, None
-        elif op == "expire":
-            if exists:
-                expiry = t + int(ttl) * 1_000_000
-        elif op == "del":
-            exists, expiry = False, None
-    if not exists or (expiry is not None and expiry <= as_of_us):
-        return pd.DataFrame({"key": pd.Series([], dtype="object"), "seconds_left": pd.Series([], dtype="Int64")})
-    left = None if expiry is None else (expiry - as_of_us) // 1_000_000
-    return pd.DataFrame({"key": [pdf["key"].iloc[0]], "seconds_left": pd.array([left], dtype="Int64")})
-
-
 def _micros(iso: str) -> int:
     stamp = datetime.fromisoformat(iso.replace("Z", "+00:00"))
     if stamp.tzinfo is None:
@@ -144,19 +120,78 @@ def live_keys(log: DataFrame, as_of: str) -> DataFrame:
     """String and counter keys alive at ``as_of`` with whole seconds left (NULL: no expiry).
 
     A command first drops its key if the expiry has passed; set clears the expiry, setex sets
-    one, append/incr/... create a missing key and keep the expiry, expire moves it, del removes.
-    Only commands since each key's last set/setex/del are folded.
+    one, append/incr/... create a missing key and keep the expiry, expire moves it, del removes,
+    and a command with a bad argument does nothing.
+
+    Computed without replaying: after each key's last set/setex/del only creating commands (A)
+    and expires (X) remain.  An A leaves the key alive (reviving it with no expiry if it was
+    dead), so whether the k-th X takes effect is a boolean function of whether the previous one
+    did, fixed by local facts: the previous X's expiry, the latest A between them and this X's
+    time.  A chain of such functions reduces to its last constant one plus the parity of the
+    negations after it - two aggregates.  X and A positions come from range-partitioned
+    numbering, so a hot key is spread over many tasks.
     """
-    s = of_type(log, "str", "cnt")
+    s = of_type(log, "str", "cnt").select("key", "seq", "ts", "op", "value", "ttl_s")
     needs_int = (key_type() == "cnt") & _op("set", "incrby", "decrby")
     ttl_ok = ~_op("setex", "expire") | F.col("ttl_s").isNotNull()
-    s = s.withColumn("_ok", (~needs_int | is_ascii_integer("value")) & ttl_ok)
-    cut = _cut(s, _op("set", "setex", "del") & F.col("_ok"))
-    tail = (cut.filter(F.col("_cut").isNull() | (F.col("seq") >= F.col("_cut")))
-               .select("key", "seq", "op", "ttl_s", "_ok", F.unix_micros(F.col("ts").cast("timestamp")).alias("_t")))
-    as_of_value = _micros(as_of)
-    return tail.groupBy("key").applyInPandas(lambda pdf: _live_fold(pdf, as_of_value),
-                                             "key string, seconds_left long")
+    t_us = F.unix_micros(F.col("ts").cast("timestamp"))
+    ev = (s.filter((~needs_int | is_ascii_integer("value")) & ttl_ok)
+           .select("key", "seq", "op", t_us.alias("t"), (t_us + F.col("ttl_s") * 1_000_000).alias("exp_at")))
+    hard = _op("set", "setex", "del")
+    last = (ev.filter(hard).groupBy("key")
+              .agg(F.max_by(F.struct("op", "exp_at", "seq"), "seq").alias("_l"))
+              .select("key", F.col("_l.op").alias("l_op"), F.col("_l.exp_at").alias("l_exp"), F.col("_l.seq").alias("l_seq")))
+    keys = ev.select("key").distinct().join(last, "key", "left")
+    soft = (ev.filter(~hard).join(last.select("key", "l_seq"), "key", "left")
+              .filter(F.col("l_seq").isNull() | (F.col("seq") > F.col("l_seq"))))
+    soft = soft.withColumn("is_x", _op("expire")).drop("l_seq")
+    numbered = ordinal(soft, ["seq"], ["key"], "p_all")
+    creates = ordinal(numbered.filter(~F.col("is_x")), ["seq"], ["key"], "p_a")
+    gaps = (creates.withColumn("gap", F.col("p_all") - F.col("p_a"))
+                   .groupBy("key", "gap").agg(F.max("t").alias("la")))
+    xs = ordinal(numbered.filter(F.col("is_x")), ["seq"], ["key"], "i").select("key", "i", "t", "exp_at")
+    prev = xs.select("key", (F.col("i") + 1).alias("i"), F.col("exp_at").alias("e_prev"))
+    start = keys.select("key", F.lit(1).cast("long").alias("i"),
+                        F.when(F.col("l_op") == "setex", F.col("l_exp")).alias("e0"),
+                        F.col("l_op").isin("set", "setex").alias("alive0"))
+    steps = (xs.join(prev, ["key", "i"], "left")
+               .join(gaps.select("key", (F.col("gap") + 1).alias("i"), "la"), ["key", "i"], "left")
+               .join(start, ["key", "i"], "left")
+               .withColumn("e_before", F.when(F.col("i") == 1, F.col("e0")).otherwise(F.col("e_prev"))))
+    # Previous state alive (with expiry e_before, NULL = none): this X works when the key is still
+    # alive at its time or an A revived it; previous state dead: it works when an A revived it.
+    p_true = (F.col("e_before").isNull() | (F.col("t") < F.col("e_before"))
+              | F.coalesce(F.col("la") >= F.col("e_before"), F.lit(False)))
+    q_false = F.col("la").isNotNull()
+    steps = steps.select("key", "i", "exp_at", p_true.alias("p"), q_false.alias("q"))
+    const = F.col("p") == F.col("q")
+    negate = ~F.col("p") & F.col("q")
+    chain = steps.groupBy("key").agg(
+        F.max("i").alias("n_x"),
+        F.max_by(F.struct("exp_at"), "i").alias("_lastx"),
+        F.max(F.when(const, F.col("i"))).alias("j"),
+        F.max_by(F.col("p"), F.when(const, F.col("i"))).alias("j_val"))
+    negs = (steps.join(chain.select("key", "j"), "key")
+                 .filter(negate & (F.col("i") > F.coalesce(F.col("j"), F.lit(0))))
+                 .groupBy("key").agg(F.count(F.lit(1)).alias("n_neg")))
+    tail_gap = chain.select("key", F.col("n_x").alias("gap"))
+    final = (keys.join(chain, "key", "left").join(negs, "key", "left")
+                 .join(tail_gap.join(gaps, ["key", "gap"]).select("key", F.col("la").alias("la_tail")), "key", "left")
+                 .join(gaps.filter(F.col("gap") == 0).select("key", F.col("la").alias("la0")), "key", "left"))
+    n_neg = F.coalesce(F.col("n_neg"), F.lit(0))
+    base = F.when(F.col("j").isNotNull(), F.col("j_val")).otherwise(F.coalesce(F.col("l_op").isin("set", "setex"), F.lit(False)))
+    eff_last = base != ((n_neg % 2) == 1)
+    has_x = F.coalesce(F.col("n_x"), F.lit(0)) > 0
+    alive_before = F.when(has_x, eff_last).otherwise(F.coalesce(F.col("l_op").isin("set", "setex"), F.lit(False)))
+    exp_before = F.when(has_x, F.col("_lastx.exp_at")).otherwise(F.when(F.col("l_op") == "setex", F.col("l_exp")))
+    la_after = F.when(has_x, F.col("la_tail")).otherwise(F.col("la0"))
+    revived = F.coalesce(la_after >= exp_before, F.lit(False))
+    alive = F.when(alive_before, F.lit(True)).otherwise(la_after.isNotNull())
+    exp = F.when(alive_before & ~revived, exp_before)
+    as_of_us = _micros(as_of)
+    out = final.select("key", alive.alias("alive"), exp.alias("exp"))
+    return (out.filter(F.col("alive") & (F.col("exp").isNull() | (F.col("exp") > F.lit(as_of_us))))
+               .select("key", F.call_function("div", F.col("exp") - F.lit(as_of_us), F.lit(1_000_000)).alias("seconds_left")))
 
 
 # --- hashes, sets, scored sets ---------------------------------------------------------------

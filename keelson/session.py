@@ -16,15 +16,28 @@ from pyspark.sql import SparkSession
 _CONF_KEY = "spark.checkpoint.dir"
 
 # Settings every job relies on: UTC session time, adaptive execution with skew-join splitting
-# and partition coalescing, and no web UI.
+# and partition coalescing, streaming state in RocksDB (state larger than executor memory spills
+# to local disk and is checkpointed incrementally), and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
+# Starting points for a large cluster (about 100 TB of input): 128 MB scan splits, shuffle
+# partitions sized for roughly 200 MB each after adaptive coalescing, and the broadcast limit
+# kept at Spark's checked default.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(200 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+}
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "keelson",
                   extra: dict | None = None) -> SparkSession:

@@ -10,3 +10,12 @@ The library is a set of plain ``DataFrame -> DataFrame`` operators and ``Column`
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run in executor Python workers (pandas user code, file parsers, per-key folds)
+# are shipped with the task rather than imported there, so executors need only PySpark, pandas
+# and PyArrow, not this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

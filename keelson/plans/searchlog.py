@@ -60,6 +60,19 @@ def hourly_top_terms(spark: SparkSession, table_dir: str) -> DataFrame:
     return report
 
 
+def hourly_top_terms_report(spark: SparkSession, log_path: str, out_path: str, k: int = 3) -> DataFrame:
+    """The report job over raw text logs: read tab-separated ``time, user, query, rank click,
+    url`` lines, count rows without a readable hour (kept in ``out_path/bad_time``), write
+    ``hour TAB count TAB query`` lines ordered by hour and rank to ``out_path/report``, and return
+    the ranked rows.  Short lines fail the job, as with any malformed input."""
+    from keelson.sources.text import read_delimited
+    log = read_delimited(spark, log_path, "\t", SEARCH_LOG_FIELDS, on_bad="fail")
+    report = top_terms_per_hour(log, k).checkpoint(eager=True)
+    write_delimited(report, f"{out_path}/report", "\t", order_by=["hour", "rnk"], columns=["hour", "cnt", "query"], files=1)
+    log.filter(hour_of_day("log_time").isNull()).write.mode("overwrite").parquet(f"{out_path}/bad_time")
+    return report
+
+
 def hourly_distinct_users(spark: SparkSession, table_dir: str) -> DataFrame:
     s = searches(load(spark, table_dir, "search_log")).filter(F.col("hour").isNotNull())
     return distinct_count(s, ["hour"], "user_id", "users")

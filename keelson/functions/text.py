@@ -83,3 +83,25 @@ def wildcard_to_like(pattern: str) -> str:
 def lines_of(c) -> Column:
     """Lines of a text split at ``\\n``; NULL text gives no lines."""
     return F.split(_col(c), "\n", -1)
+
+
+def digits_at_most(limit: int) -> str:
+    """Regex for ASCII digit strings whose value is at most ``limit`` (leading zeros allowed).
+
+    Built from the digits of ``limit``: any shorter significant part, or the same length and,
+    at the first differing digit, a smaller one.
+    """
+    top = str(limit)
+    n = len(top)
+    alts = [f"[0-9]{{1,{n - 1}}}"] if n > 1 else []
+    for i, d in enumerate(top):
+        if d != "0":
+            lower = "0" if d == "1" else f"[0-{int(d) - 1}]"
+            rest = f"[0-9]{{{n - i - 1}}}" if n - i - 1 else ""
+            if i == 0 and n > 1:
+                lower = "[1-9]" if d == "1" else f"[1-{int(d) - 1}]"
+                if d == "1":
+                    continue
+            alts.append(top[:i] + lower + rest)
+    alts.append(top)
+    return "0*(?:" + "|".join(alts) + ")"

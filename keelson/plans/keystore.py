@@ -46,7 +46,8 @@ def build_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def slice_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
-    return K.slice_sequences(list_state(spark, table_dir), 1, -2)
+    # The replayed lists are read twice (lengths and elements): materialise them once.
+    return K.slice_sequences(list_state(spark, table_dir).checkpoint(eager=True), 1, -2)
 
 
 def latest_scores(spark: SparkSession, table_dir: str) -> DataFrame:

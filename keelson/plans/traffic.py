@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.keys import salted_time_key
-from keelson.functions.text import split_fields, strip_bom_cr
+from keelson.functions.text import digits_at_most, split_fields, strip_bom_cr
 from keelson.plans.tables import load
 from keelson.session import fresh_dir
 from keelson.sources.text import write_delimited
@@ -24,7 +24,9 @@ N_FIELDS = 11
 # a single pass; the fields are split only for rows that pass.
 ELEVEN_FIELDS = r"^([^\t]*\t){10}[^\t]+\t*\z"
 MEASURES_DIGITS = r"^([^\t]*\t){6}([0-9]+\t){4}[^\t]+\t*\z"
-PARSEABLE = r"^ *[0-9]+ *\t([^\t]*\t){5}([0-9]+\t){4}[0-9]+\t*\z"
+_LONG = digits_at_most(2**63 - 1)
+_INT = digits_at_most(2**31 - 1)
+PARSEABLE = rf"^ *{_LONG} *\t([^\t]*\t){{5}}({_LONG}\t){{4}}{_INT}\t*\z"
 KEYABLE = r"^ *[0-9]+ *\t[0-9]+\t([^\t]*\t){8}[^\t]+\t*\z"
 
 
@@ -47,19 +49,19 @@ def _shape(pattern: str) -> Column:
 
 def parse_lines(df: DataFrame) -> DataFrame:
     """Add ``_ok`` and the typed fields; a line parses when it has eleven fields, field 0 (spaces
-    trimmed) and fields 6 to 10 are ASCII digits, field 10 fits 32 bits and the others 64 bits."""
-    f = with_fields(df.withColumn("_shape", _shape(PARSEABLE)))
+    trimmed) and fields 6 to 10 are ASCII digits, field 10 fits 32 bits and the others 64 bits.
+
+    The whole check, ranges included, is one anchored regex on the line, so it stays a single
+    cheap pass when Spark pushes it into the scan's filter.
+    """
+    f = with_fields(df)
     ts = F.trim(_f(0))
     typed = [ts.try_cast("long").alias("ts_ms"), _f(1).alias("phone"), _f(2).alias("access"), _f(3).alias("ip"),
              _f(4).alias("host"), _f(5).alias("category"),
              _f(6).try_cast("long").alias("up_packets"), _f(7).try_cast("long").alias("down_packets"),
              _f(8).try_cast("long").alias("up_bytes"), _f(9).try_cast("long").alias("down_bytes"),
              _f(10).try_cast("int").alias("status")]
-    staged = f.select("*", *typed)
-    fits = F.col("_shape")
-    for c in ["ts_ms", "up_packets", "down_packets", "up_bytes", "down_bytes", "status"]:
-        fits = fits & F.col(c).isNotNull()
-    return staged.withColumn("_ok", F.coalesce(fits, F.lit(False)))
+    return f.select("*", _shape(PARSEABLE).alias("_ok"), *typed)
 
 
 PARSED_COLUMNS = ["file_name", "line_no", "ts_ms", "phone", "access", "ip", "host", "category", "up_packets",
@@ -68,7 +70,7 @@ PARSED_COLUMNS = ["file_name", "line_no", "ts_ms", "phone", "access", "ip", "hos
 
 def parse_flow_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Typed traffic records; lines that do not parse go to a quarantine table with their text."""
-    parsed = parse_lines(load(spark, table_dir, "flow_lines")).checkpoint(eager=True)
+    parsed = parse_lines(load(spark, table_dir, "flow_lines"))
     parsed.filter(~F.col("_ok")).select("file_name", "line_no", "line") \
         .write.mode("overwrite").parquet(fresh_dir(spark, "flow_quarantine"))
     return parsed.filter("_ok").select(*PARSED_COLUMNS)
@@ -94,7 +96,7 @@ def flow_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     Bad lines are quarantined with file name and line number; totals are also written as
     tab-separated text ordered by phone.
     """
-    lines = good_traffic(load(spark, table_dir, "flow_lines")).checkpoint(eager=True)
+    lines = good_traffic(load(spark, table_dir, "flow_lines"))
     out = fresh_dir(spark, "flow_totals")
     lines.filter(~F.col("_ok")).select("file_name", "line_no").write.mode("overwrite").parquet(f"{out}/quarantine")
     totals = (lines.filter("_ok").groupBy("phone")

@@ -32,14 +32,19 @@ def _relative_path(file_path: Column, root: str) -> Column:
     return F.substring(plain, len(root_plain) + 2, 1 << 30)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, whole_files: bool = True) -> DataFrame:
     """One row per line of every file below ``path``: ``file_name, line_no, line``.
 
     ``file_name`` is relative to ``path``, ``line_no`` counts from 0 within each file, and
     ``line`` loses one leading byte-order mark and one trailing carriage return.  Lines end only
-    at ``\\n``.  Each file is read whole by one task, which suits the many-small-files case this
-    reader is for; use :func:`read_text` for large files where line numbers are not needed.
+    at ``\\n``.
+
+    ``whole_files=True`` reads each file whole in one task: cheapest for many small files.
+    ``whole_files=False`` lets large files split across tasks; line numbers then come from the
+    order (file, split start, row within the split), numbered by a range-partitioned ordinal.
     """
+    if not whole_files:
+        return _read_lines_split(spark, path)
     raw = (spark.read.option("recursiveFileLookup", "true")
            .text(path, wholetext=True)
            .select(_relative_path(F.col("_metadata.file_path"), path).alias("file_name"),
@@ -51,6 +56,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
                .select("file_name", F.col("line_no").cast("long"), strip_bom_cr("line").alias("line")))
 
 
+def _read_lines_split(spark: SparkSession, path: str) -> DataFrame:
+    from keelson.operators.ranking import ordinal
+
+    rows = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+            .select(_relative_path(F.col("_metadata.file_path"), path).alias("file_name"),
+                    F.col("_metadata.file_block_start").alias("_blk"),
+                    F.monotonically_increasing_id().alias("_row"),
+                    strip_bom_cr("value").alias("line")))
+    numbered = ordinal(rows, ["_blk", "_row"], ["file_name"], "line_no", start=0)
+    return numbered.select("file_name", "line_no", "line")
+
+
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """Lines of all files below ``path`` as ``line`` (split only at ``\\n``), files split freely."""
     return (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)

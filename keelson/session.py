@@ -17,7 +17,8 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 # Settings every job relies on: UTC session time, adaptive execution with skew-join splitting
 # and partition coalescing, streaming state in RocksDB (state larger than executor memory spills
-# to local disk and is checkpointed incrementally), and no web UI.
+# to local disk and is checkpointed incrementally), checkpoint files removed by Spark once the
+# data they hold is no longer referenced, and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,6 +26,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from keelson.functions.report import format_report
 from keelson.operators.custom import reduce_groups as run_per_group
 from keelson.operators.ranking import ordinal
-from keelson.operators.reports import group_count, int_avg, value_summary
+from keelson.operators.reports import group_count, value_summary
 from keelson.plans.tables import load
 from keelson.session import fresh_dir
-from keelson.sources.text import to_line, write_delimited, write_routed
+from keelson.sources.text import write_delimited, write_routed
 
 # Labels of the per-district price report line: district, listings, total, average, highest,
 # lowest price.

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from keelson.operators import documents as D
 from keelson.operators import search as S

@@ -16,6 +16,8 @@ from keelson.streaming.index_sync import ArticleIndex
 from keelson.streaming.index_sync import sync_index as run_sync
 
 AS_OF = "2026-03-31T00:00:00Z"
+# Updated-aggregate sinks fold their batches into a snapshot every this many micro-batches.
+SNAPSHOT_EVERY = 100
 
 
 def _stream(spark, table_dir, max_files=None) -> DataFrame:
@@ -30,7 +32,7 @@ def _run_append(spark, stream: DataFrame, label: str) -> DataFrame:
 
 def _run_updates(spark, aggregated: DataFrame, keys, label: str) -> DataFrame:
     out = fresh_dir(spark, label)
-    sink = R.UpsertLog(f"{out}/sink", keys)
+    sink = R.UpsertLog(f"{out}/sink", keys, snapshot_every=SNAPSHOT_EVERY)
     R.run_updates(aggregated, sink, f"{out}/checkpoint").awaitTermination()
     return sink.current(spark)
 

@@ -102,23 +102,62 @@ def publish_records(records: DataFrame, sink: str, checkpoint: str | None = None
 class UpsertLog:
     """Exactly-once sink for updated aggregates: one folder per micro-batch, newest row per key wins.
 
-    Writing batch ``i`` replaces folder ``_batch=i``, so a batch replayed after a restart changes
-    nothing.  :meth:`current` folds the log into the current state.
+    Writing batch ``i`` replaces folder ``batches/_batch=i``, so a batch replayed after a restart
+    changes nothing.  With ``snapshot_every=n`` every n-th batch also writes the folded state to
+    ``snapshots/_upto=i``; :meth:`current` then reads the newest complete snapshot plus the
+    batches after it, so reading stays bounded on a long-running stream.  Snapshots are
+    recomputed identically when their batch is replayed.
     """
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], snapshot_every: int | None = None):
         self.path = path
         self.keys = list(keys)
+        self.snapshot_every = snapshot_every
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/_batch={batch_id}")
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
+        batch.write.mode("overwrite").parquet(f"{self.path}/batches/_batch={batch_id}")
+        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            self.snapshot(batch.sparkSession, batch_id)
+
+    def _fs(self, spark: SparkSession, sub: str):
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{sub}")
+        return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def snapshot_ids(self, spark: SparkSession) -> list[int]:
+        """Batch ids of the complete snapshots."""
+        jvm, hpath, fs = self._fs(spark, "snapshots")
+        if not fs.exists(hpath):
+            return []
+        ids = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if name.startswith("_upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                ids.append(int(name.split("=", 1)[1]))
+        return sorted(ids)
+
+    def _fold(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        snaps = [i for i in self.snapshot_ids(spark) if upto is None or i < upto]
+        base = snaps[-1] if snaps else None
+        log = spark.read.parquet(f"{self.path}/batches")
+        if base is not None:
+            log = log.filter(F.col("_batch") > base)
+        if upto is not None:
+            log = log.filter(F.col("_batch") <= upto)
         cols = [c for c in log.columns if c not in self.keys and c != "_batch"]
+        if base is not None:
+            snap = spark.read.parquet(f"{self.path}/snapshots/_upto={base}").withColumn("_batch", F.lit(base))
+            log = log.unionByName(snap.select(*log.columns))
         newest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), "_batch").alias("_r"))
         return newest.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
+    def snapshot(self, spark: SparkSession, upto: int) -> None:
+        self._fold(spark, upto).write.mode("overwrite").parquet(f"{self.path}/snapshots/_upto={upto}")
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The current state: newest row per key over all committed batches."""
+        return self._fold(spark)
+
 
 def run_updates(aggregated: DataFrame, sink: UpsertLog, checkpoint: str) -> StreamingQuery:
     """Run a streaming aggregation in update mode into an :class:`UpsertLog` over all input."""

@@ -76,3 +76,16 @@ def test_index_sync_replay_is_idempotent(spark):
     assert {(r.rowkey, r.qualifier) for r in index.cells(spark).collect()} == \
         {(k, q) for k in "012" for q in ("title", "content")}
     assert sorted(r.term for r in index.postings(spark).filter("field = 'title' AND id = '0'").collect()) == ["t6", "x"]
+
+
+def test_snapshots_give_the_same_state(spark):
+    base = fresh_dir(spark, "snapshots")
+    src = f"{base}/src"
+    _write_files(spark, src, [(i * 10, 10) for i in range(7)])
+    plain = R.UpsertLog(f"{base}/plain", ["window_start", "term"])
+    snapped = R.UpsertLog(f"{base}/snapped", ["window_start", "term"], snapshot_every=2)
+    R.run_updates(R.term_counts(R.table_stream(spark, src, 1)), plain, f"{base}/ck1").awaitTermination()
+    R.run_updates(R.term_counts(R.table_stream(spark, src, 1)), snapped, f"{base}/ck2").awaitTermination()
+    assert snapped.snapshot_ids(spark) == [2, 4, 6]
+    assert rows_of(snapped.current(spark)) == rows_of(plain.current(spark)) == \
+        rows_of(R.term_counts(spark.read.parquet(src)))

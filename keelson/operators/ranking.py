@@ -96,3 +96,42 @@ def collapse_ties(df: DataFrame, group: Sequence[str], measure: str, name: str)
     """One row per distinct ``measure`` in each group, keeping the greatest ``name``: how a ranking
     keyed by the measure alone behaves, where a later name overwrites an equal measure."""
     return df.groupBy(*group, measure).agg(F.max(name).alias(name))
+
+
+def running_sum(df: DataFrame, values: dict[str, Column], order: Sequence, partition_by: Sequence[str] = (),
+                partitions: int | None = None) -> DataFrame:
+    """Add inclusive running sums of ``values`` (name -> expression) in ``order`` within groups.
+
+    Rows are range-partitioned on the ordering (a hot group spans many tasks), summed inside each
+    range partition, and shifted by the totals of the group's earlier partitions (a table of one
+    row per partition and group).  The ranged rows are checkpointed once so both parts see the
+    same partitioning.
+    """
+    from keelson.session import shared_dir
+
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = list(partition_by)
+    sort_cols = _cols(keys) + _cols(order)
+    names = list(values)
+    staged = (df.withColumns({f"_rs_v{i}": values[nm] for i, nm in enumerate(names)})
+                .repartitionByRange(n, *sort_cols)
+                .withColumn("_rs_pid", F.spark_partition_id())
+                .checkpoint(eager=True))
+    w = Window.partitionBy("_rs_pid", *keys).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
+    local = staged.withColumns({f"_rs_l{i}": F.sum(f"_rs_v{i}").over(w) for i in range(len(names))})
+    totals = staged.groupBy("_rs_pid", *keys).agg(*[F.sum(f"_rs_v{i}").alias(f"_rs_t{i}") for i in range(len(names))])
+    before = Window.partitionBy(*keys).orderBy("_rs_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_rs_pid", *[F.col(c).alias(f"_rs_k{j}") for j, c in enumerate(keys)],
+                            *[F.coalesce(F.sum(f"_rs_t{i}").over(before), F.lit(0)).alias(f"_rs_o{i}")
+                              for i in range(len(names))])
+    cond = local["_rs_pid"] == offsets["_rs_pid"]
+    for j, c in enumerate(keys):
+        cond = cond & local[c].eqNullSafe(offsets[f"_rs_k{j}"])
+    if not keys:
+        offsets = F.broadcast(offsets)
+    joined = local.join(offsets, cond, "inner")
+    out = joined.withColumns({nm: F.col(f"_rs_l{i}") + F.col(f"_rs_o{i}") for i, nm in enumerate(names)})
+    drop = ["_rs_pid"] + [f"_rs_{p}{i}" for p in "vlo" for i in range(len(names))] + [f"_rs_k{j}" for j in range(len(keys))]
+    return out.drop(*drop)

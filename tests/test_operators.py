@@ -129,3 +129,14 @@ def test_hash_and_routed_outputs(spark):
     routed = fresh_dir(spark, "routed")
     T.write_routed(df, routed, F.when(F.col("word") == "a", 0).otherwise(1))
     assert sorted(os.path.basename(p) for p in glob.glob(f"{routed}/route=*")) == ["route=0", "route=1"]
+
+
+def test_running_sum_matches_a_window(spark):
+    from pyspark.sql import Window
+    df = spark.range(3000).select((F.col("id") % 4).alias("g"), ((F.col("id") * 37) % 3000).alias("o"),
+                                  (F.col("id") % 7).alias("v"))
+    got = RK.running_sum(df, {"rs": F.col("v")}, ["o"], ["g"], partitions=12).select("g", "o", "rs")
+    w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, 0)
+    assert rows_of(got) == rows_of(df.select("g", "o", F.sum("v").over(w).alias("rs")))
+    total = RK.running_sum(df, {"rs": F.lit(1)}, ["o", "g"], partitions=5)
+    assert sorted(r.rs for r in total.collect()) == list(range(1, 3001))

@@ -11,10 +11,10 @@ queries ordered by ``seq``, never by replaying commands one at a time:
   execution splits a hot key's side of that join);
 * list positions use :func:`keelson.operators.ranking.ordinal`, which range-partitions a hot list.
 
-List replay with pops and inserts (:func:`list_state`) is an order-dependent fold (an insert looks
-for the first element equal to a pivot in the list as it is then); it runs per key in pandas after
-the log has been cut to the commands since each key's last del, so only that tail of a key's
-history has to fit one task.  Expiry tracking (:func:`live_keys`) looks sequential too but reduces
+Lists that only push and pop are computed from running sums (:func:`push_pop_lists`).  Lists
+with inserts are an order-dependent fold (an insert looks for the first element equal to a pivot
+in the list as it is then); they run per key in pandas after the log has been cut to the commands
+since each key's last del, so only that tail of such a key's history has to fit one task.  Expiry tracking (:func:`live_keys`) looks sequential too but reduces
 to aggregates (see there).
 """
 
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.text import is_ascii_integer
-from keelson.operators.ranking import ordinal, top_k_per_group
+from keelson.operators.ranking import ordinal, running_sum, running_sum_and_low, top_k_per_group
 
 COMMAND_COLUMNS = ["key", "seq", "ts", "op", "field", "value", "ttl_s"]
 
@@ -332,12 +332,53 @@ def _list_fold(pdf: pd.DataFrame) -> pd.DataFrame:
                          "value": pd.Series(items, dtype="object")})
 
 
-def list_state(log: DataFrame) -> DataFrame:
-    """Final lists after lpush, rpush, lpop, rpop, linsert and del (commands since the last del)."""
+def push_pop_lists(tail: DataFrame) -> DataFrame:
+    """Final lists from lpush, rpush, lpop and rpop alone, computed without replaying.
+
+    The size is a prefix sum of +1 (push) and -1 (pop) clamped at zero, so a pop takes effect
+    exactly when the size before it, ``prefix - min(0, lowest prefix so far)``, is positive.  The
+    head and tail pointers are then prefix sums of the effective steps; every push writes one slot
+    (the new head, or the old tail), the final list is the slots between the end pointers, and
+    each holds its last write.  All of it is running sums over range partitions and aggregates,
+    so one busy list is spread over many tasks.
+    """
+    delta = F.when(_op("lpush", "rpush"), 1).otherwise(-1)
+    sized = running_sum_and_low(tail.withColumn("_d", delta), F.col("_d"), ["seq"], ["key"], prefix="_sz")
+    size_before = (F.col("_sz_sum") - F.col("_d")) - F.least(F.lit(0), F.coalesce(F.col("_sz_low_before"), F.lit(0)))
+    works = _op("lpush", "rpush") | (size_before > 0)
+    steps = sized.select(
+        "key", "seq", "op", "value",
+        F.when(_op("lpush"), -1).when(_op("lpop") & works, 1).otherwise(0).alias("_dl"),
+        F.when(_op("rpush"), 1).when(_op("rpop") & works, -1).otherwise(0).alias("_dr"))
+    pointers = running_sum(steps, {"_head": F.col("_dl"), "_end": F.col("_dr")}, ["seq"], ["key"])
+    slot = F.when(_op("lpush"), F.col("_head")).otherwise(F.col("_end") - 1)
+    writes = (pointers.filter(_op("lpush", "rpush"))
+                      .groupBy("key", slot.alias("_slot")).agg(F.max_by("value", "seq").alias("value")))
+    ends = steps.groupBy("key").agg(F.sum("_dl").alias("_lo"), F.sum("_dr").alias("_hi"))
+    return (writes.join(ends, "key").filter((F.col("_slot") >= F.col("_lo")) & (F.col("_slot") < F.col("_hi")))
+                  .select("key", (F.col("_slot") - F.col("_lo")).cast("long").alias("pos"), "value"))
+
+
+def list_state(log: DataFrame, replay_limit: int = 100_000) -> DataFrame:
+    """Final lists after lpush, rpush, lpop, rpop, linsert and del (commands since the last del).
+
+    Lists with at most ``replay_limit`` remaining commands are replayed per key (bounded work per
+    group).  Larger lists that only push and pop go through :func:`push_pop_lists`, which spreads
+    one list over many tasks.  Larger lists with an insert are still replayed per key, because an
+    insert looks for the first element equal to its pivot in the list as it is at that moment.
+    """
     l = of_type(log, "list").filter(_op("lpush", "rpush", "lpop", "rpop", "linsert", "del"))
     cut = _cut(l, _op("del"))
     tail = cut.filter(F.col("_cut").isNull() | (F.col("seq") > F.col("_cut"))).select("key", "seq", "op", "field", "value")
-    return tail.groupBy("key").applyInPandas(_list_fold, "key string, pos long, value string")
+    kinds = tail.groupBy("key").agg(F.max(_op("linsert")).alias("_ins"), F.count(F.lit(1)).alias("_n"))
+    set_based = ~F.col("_ins") & (F.col("_n") > replay_limit)
+    simple = tail.join(kinds.filter(set_based).select("key"), "key", "left_semi")
+    replayed = tail.join(kinds.filter(~set_based).select("key"), "key", "left_semi")
+    folded = replayed.groupBy("key").applyInPandas(_list_fold, "key string, pos long, value string")
+    # The set-based branch costs a few jobs even on no input; skip it when no list needs it.
+    if kinds.filter(set_based).limit(1).count() == 0:
+        return folded
+    return push_pop_lists(simple.drop("field")).unionByName(folded)
 
 
 def slice_sequences(seqs: DataFrame, start: int, stop: int) -> DataFrame:

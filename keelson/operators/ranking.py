@@ -135,3 +135,48 @@ def running_sum(df: DataFrame, values: dict[str, Column], order: Sequence, parti
     out = joined.withColumns({nm: F.col(f"_rs_l{i}") + F.col(f"_rs_o{i}") for i, nm in enumerate(names)})
     drop = ["_rs_pid"] + [f"_rs_{p}{i}" for p in "vlo" for i in range(len(names))] + [f"_rs_k{j}" for j in range(len(keys))]
     return out.drop(*drop)
+
+
+def running_sum_and_low(df: DataFrame, value: Column, order: Sequence, partition_by: Sequence[str] = (),
+                        partitions: int | None = None, prefix: str = "run") -> DataFrame:
+    """Add ``<prefix>_sum`` (inclusive prefix sum of ``value``), ``<prefix>_low`` (lowest prefix sum
+    so far, inclusive) and ``<prefix>_low_before`` (lowest prefix sum before this row, NULL on a
+    group's first row), in ``order`` within groups.
+
+    Same layout as :func:`running_sum`: each range partition contributes its total and its lowest
+    local prefix, and a group's earlier partitions combine as ``(sum, low)`` pairs.
+    """
+    from keelson.session import shared_dir
+
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = list(partition_by)
+    sort_cols = _cols(keys) + _cols(order)
+    staged = (df.withColumn("_rl_v", value).repartitionByRange(n, *sort_cols)
+                .withColumn("_rl_pid", F.spark_partition_id()).checkpoint(eager=True))
+    w = Window.partitionBy("_rl_pid", *keys).orderBy(*_cols(order))
+    inclusive = w.rowsBetween(Window.unboundedPreceding, 0)
+    exclusive = w.rowsBetween(Window.unboundedPreceding, -1)
+    local = (staged.withColumn("_rl_s", F.sum("_rl_v").over(inclusive))
+                   .withColumn("_rl_m", F.min("_rl_s").over(inclusive))
+                   .withColumn("_rl_mb", F.min("_rl_s").over(exclusive)))
+    seg = local.groupBy("_rl_pid", *keys).agg(F.sum("_rl_v").alias("_rl_t"), F.min("_rl_s").alias("_rl_lo"))
+    earlier = Window.partitionBy(*keys).orderBy("_rl_pid").rowsBetween(Window.unboundedPreceding, -1)
+    seg = seg.withColumn("_rl_before", F.coalesce(F.sum("_rl_t").over(earlier), F.lit(0)))
+    seg = seg.withColumn("_rl_lowbefore", F.min(F.col("_rl_before") + F.col("_rl_lo")).over(earlier))
+    offsets = seg.select("_rl_pid", *[F.col(c).alias(f"_rl_k{j}") for j, c in enumerate(keys)],
+                         "_rl_before", "_rl_lowbefore")
+    cond = local["_rl_pid"] == offsets["_rl_pid"]
+    for j, c in enumerate(keys):
+        cond = cond & local[c].eqNullSafe(offsets[f"_rl_k{j}"])
+    if not keys:
+        offsets = F.broadcast(offsets)
+    j = local.join(offsets, cond, "inner")
+    b, lb = F.col("_rl_before"), F.col("_rl_lowbefore")
+    low = F.least(F.col("_rl_m") + b, F.coalesce(lb, F.col("_rl_m") + b))
+    low_before = F.when(F.col("_rl_mb").isNull(), lb).otherwise(
+        F.least(F.col("_rl_mb") + b, F.coalesce(lb, F.col("_rl_mb") + b)))
+    out = j.withColumns({f"{prefix}_sum": F.col("_rl_s") + b, f"{prefix}_low": low, f"{prefix}_low_before": low_before})
+    return out.drop("_rl_v", "_rl_pid", "_rl_s", "_rl_m", "_rl_mb", "_rl_before", "_rl_lowbefore",
+                    *[f"_rl_k{i}" for i in range(len(keys))])

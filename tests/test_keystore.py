@@ -157,3 +157,9 @@ def test_sets_and_ranks(spark):
                                                             ("set:y", "b", 2), ("set:y", "c", 2)]
     assert rows_of(K.intersect_members(K.set_members(log), ["set:x", "set:y"])) == [("b",)]
     assert rows_of(K.score_rank(K.latest_scores(log)).select("member", "rank")) == [("k", 1), ("m", 2), ("z", 0)]
+
+
+def test_list_state_set_based_path_on_tables(spark, odd):
+    from keelson.plans.tables import load
+    want = sorted(((k, i, v) for k, items in brute_lists(_commands(odd)).items() for i, v in enumerate(items)), key=repr)
+    assert rows_of(K.list_state(load(spark, odd, "kv_ops"), replay_limit=0)) == want

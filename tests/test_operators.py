@@ -140,3 +140,17 @@ def test_running_sum_matches_a_window(spark):
     assert rows_of(got) == rows_of(df.select("g", "o", F.sum("v").over(w).alias("rs")))
     total = RK.running_sum(df, {"rs": F.lit(1)}, ["o", "g"], partitions=5)
     assert sorted(r.rs for r in total.collect()) == list(range(1, 3001))
+
+
+def test_running_sum_and_low_matches_windows(spark):
+    from pyspark.sql import Window
+    df = spark.range(2000).select((F.col("id") % 3).alias("g"), ((F.col("id") * 13) % 2000).alias("o"),
+                                  (F.when(F.col("id") % 5 < 2, 1).otherwise(-1)).alias("d"))
+    got = RK.running_sum_and_low(df, F.col("d"), ["o"], ["g"], partitions=7).select(
+        "g", "o", "run_sum", "run_low", "run_low_before")
+    w = Window.partitionBy("g").orderBy("o")
+    inc = w.rowsBetween(Window.unboundedPreceding, 0)
+    exc = w.rowsBetween(Window.unboundedPreceding, -1)
+    ref = (df.withColumn("run_sum", F.sum("d").over(inc)).withColumn("run_low", F.min("run_sum").over(inc))
+             .withColumn("run_low_before", F.min("run_sum").over(exc)).select("g", "o", "run_sum", "run_low", "run_low_before"))
+    assert rows_of(got) == rows_of(ref)

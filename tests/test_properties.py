@@ -48,6 +48,7 @@ def test_list_state_equal_replay(spark, cmds):
     plain = [dict(zip(["key", "seq", "ts", "op", "field", "value", "ttl_s"], r)) for r in rows]
     want = sorted(((k, i, v) for k, items in brute_lists(plain).items() for i, v in enumerate(items)), key=repr)
     assert rows_of(K.list_state(df)) == want
+    assert rows_of(K.list_state(df, replay_limit=0)) == want
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
@@ -58,3 +59,19 @@ def test_ordinal_does_not_depend_on_partitioning(spark, pairs, parts):
     b = ordinal(df.repartition(parts), ["v"], ["g"], partitions=1).select("g", "pos", "v")
     assert rows_of(a) == rows_of(b)
     assert sorted(r.pos for r in a.filter("g = 0").collect()) == list(range(1, len([p for p in pairs if p[0] == 0]) + 1))
+
+
+push_pop_cmd = st.tuples(st.sampled_from(["list:a", "list:b", "LIST:a"]),
+                         st.sampled_from(["lpush", "rpush", "lpop", "rpop", "lpop", "del"]),
+                         st.sampled_from(["p", "q", "r"]), st.sampled_from(["p", "q", None]))
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(push_pop_cmd, min_size=1, max_size=40))
+def test_push_pop_lists_equal_replay(spark, cmds):
+    rows = [(k, i + 1, T0, op, None, v if op in ("lpush", "rpush") else None, None) for i, (k, op, f, v) in enumerate(cmds)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    plain = [dict(zip(["key", "seq", "ts", "op", "field", "value", "ttl_s"], r)) for r in rows]
+    want = sorted(((k, i, v) for k, items in brute_lists(plain).items() for i, v in enumerate(items)), key=repr)
+    assert rows_of(K.list_state(df, replay_limit=0)) == want
+    assert rows_of(K.list_state(df)) == want

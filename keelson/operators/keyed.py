@@ -94,18 +94,35 @@ def counter_totals(log: DataFrame) -> DataFrame:
                .select("key", (F.coalesce("_base", F.lit(0)) + F.coalesce("_delta", F.lit(0))).cast("long").alias("total")))
 
 
+def ordered_concat(rows: DataFrame, keys: list[str], order: str, text: str, name: str,
+                   partitions: int | None = None) -> DataFrame:
+    """Per key, ``text`` of its rows joined in ``order`` (NULL text as empty).
+
+    Rows are range-partitioned on ``keys + order``; each partition joins its share of a key into
+    one chunk, and each key then joins its chunks in partition order.  No task gathers more than
+    one partition's rows, and a key's chunk list has at most one entry per partition.
+    """
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(n, *keys, order).withColumn("_pid", F.spark_partition_id())
+    chunks = (ranged.groupBy("_pid", *keys)
+                    .agg(F.sort_array(F.collect_list(F.struct(order, F.coalesce(F.col(text), F.lit("")).alias("t"))))
+                         .alias("_parts"))
+                    .select("_pid", *keys, F.array_join(F.transform("_parts", lambda x: x["t"]), "").alias("_chunk")))
+    joined = chunks.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_pid", "_chunk"))).alias("_c"))
+    return joined.select(*keys, F.array_join(F.transform("_c", lambda x: x["_chunk"]), "").alias(name))
+
+
 def appended_values(log: DataFrame) -> DataFrame:
     """String keys: last set/setex value since the last del (or empty) followed by later appends."""
     s = of_type(log, "str").filter(_op("set", "setex", "append", "del"))
     cut = _cut(s, _op("set", "setex", "del"))
-    after = F.col("_cut").isNull() | (F.col("seq") >= F.col("_cut"))
-    agg = (cut.filter(after).groupBy("key")
-              .agg(F.max(F.when(_op("set", "setex") & (F.col("seq") == F.col("_cut")), F.col("value"))).alias("_base"),
-                   F.sort_array(F.collect_list(F.when(_op("append"), F.struct("seq", "value")))).alias("_app"),
-                   F.max(F.when(~_op("del"), F.lit(True))).alias("_live")))
-    text = F.concat(F.coalesce("_base", F.lit("")),
-                    F.array_join(F.transform("_app", lambda x: F.coalesce(x["value"], F.lit(""))), ""))
-    return agg.filter(F.col("_live")).select("key", text.alias("value"))
+    tail = cut.filter(F.col("_cut").isNull() | (F.col("seq") >= F.col("_cut")))
+    agg = (tail.groupBy("key")
+               .agg(F.max(F.when(_op("set", "setex") & (F.col("seq") == F.col("_cut")), F.col("value"))).alias("_base"),
+                    F.max(F.when(~_op("del"), F.lit(True))).alias("_live")))
+    appends = ordered_concat(tail.filter(_op("append")), ["key"], "seq", "value", "_app")
+    text = F.concat(F.coalesce("_base", F.lit("")), F.coalesce("_app", F.lit("")))
+    return agg.filter(F.col("_live")).join(appends, "key", "left").select("key", text.alias("value"))
 
 
 def _micros(iso: str) -> int:

@@ -154,3 +154,12 @@ def test_running_sum_and_low_matches_windows(spark):
     ref = (df.withColumn("run_sum", F.sum("d").over(inc)).withColumn("run_low", F.min("run_sum").over(inc))
              .withColumn("run_low_before", F.min("run_sum").over(exc)).select("g", "o", "run_sum", "run_low", "run_low_before"))
     assert rows_of(got) == rows_of(ref)
+
+
+def test_ordered_concat_across_partitions(spark):
+    rows = spark.range(500).select((F.col("id") % 2).alias("k"), ((F.col("id") * 7) % 500).alias("s"),
+                                   F.col("id").cast("string").alias("t"))
+    got = {r.k: r.v for r in K.ordered_concat(rows, ["k"], "s", "t", "v", partitions=9).collect()}
+    for k in (0, 1):
+        want = "".join(r.t for r in rows.filter(F.col("k") == k).orderBy("s").collect())
+        assert got[k] == want

@@ -122,7 +122,10 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", order_by: Sequenc
     cols = list(columns or df.columns)
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     staged = df
-    if order:
+    if order and files == 1:
+        # One output file: one task sorts it; no range boundaries to sample.
+        staged = staged.repartition(1).sortWithinPartitions(*order)
+    elif order:
         n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         staged = staged.repartitionByRange(n, *order).sortWithinPartitions(*order)
     elif files:

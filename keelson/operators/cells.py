@@ -197,6 +197,14 @@ def cells_to_rows(current: DataFrame, mapping: Sequence[tuple[str, str, str, str
     return wide.select(*cols)
 
 
+def register_row_view(current: DataFrame, mapping: Sequence[tuple[str, str, str, str]], name: str) -> DataFrame:
+    """Register :func:`cells_to_rows` as a temporary SQL view ``name`` and return it, so the cell
+    table can be queried as typed rows (``SELECT * FROM name WHERE age > 30``)."""
+    view = cells_to_rows(current, mapping)
+    view.createOrReplaceTempView(name)
+    return view
+
+
 def plain_number(c: Column, typ: str) -> Column:
     """Text as ``typ`` when it is a plain decimal (``-12``, ``3.5``), else NULL."""
     pattern = "^-?[0-9]+\\z" if typ in ("int", "bigint", "long") else "^-?[0-9]+(\\.[0-9]+)?\\z"

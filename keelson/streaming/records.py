@@ -170,14 +170,21 @@ def partition_progress(records: DataFrame) -> DataFrame:
     return records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
 
 
-def resume_from_offsets(records: DataFrame, offsets: DataFrame, reset: str = "earliest") -> DataFrame:
+def resume_from_offsets(records: DataFrame, offsets: DataFrame, reset: str = "earliest",
+                        log_end: DataFrame | None = None) -> DataFrame:
     """Records at or after the saved ``next`` offset of their partition.
 
-    Partitions without a saved offset start at the earliest record (``reset="earliest"``), read
-    nothing already in the log (``"latest"``), or make the job fail (``"none"``).  ``offsets`` has
-    one row per topic partition, so it is broadcast.
+    Partitions without a saved offset start at the earliest record (``reset="earliest"``), at
+    the end of the log as it was when the job started (``"latest"``: pass ``log_end`` with the
+    next offset per partition at start-up; without it those partitions are skipped), or make the
+    job fail (``"none"``).  ``offsets`` and ``log_end`` have one row per topic partition, so they
+    are broadcast.
     """
     saved = offsets.select("topic", "partition", F.col("next").alias("_next"))
+    if reset == "latest" and log_end is not None:
+        ends = log_end.select("topic", "partition", F.col("next").alias("_end"))
+        saved = (saved.join(ends, ["topic", "partition"], "full")
+                      .select("topic", "partition", F.coalesce("_next", "_end").alias("_next")))
     joined = records.join(F.broadcast(saved), ["topic", "partition"], "left")
     if reset == "earliest":
         keep = F.col("_next").isNull() | (F.col("offset") >= F.col("_next"))

@@ -163,3 +163,23 @@ def test_ordered_concat_across_partitions(spark):
     for k in (0, 1):
         want = "".join(r.t for r in rows.filter(F.col("k") == k).orderBy("s").collect())
         assert got[k] == want
+
+
+def test_resume_policies(spark):
+    # Made-up log: partition 0 offsets 0-2, partition 1 offset 0; saved next offset 2 for partition 0.
+    from keelson.streaming import records as R
+    recs = spark.createDataFrame([("t", 0, 0), ("t", 0, 1), ("t", 0, 2), ("t", 1, 0)], "topic string, partition int, offset long")
+    saved = spark.createDataFrame([("t", 0, 2)], "topic string, partition int, next long")
+    got = lambda df: sorted((r.partition, r.offset) for r in df.collect())
+    assert got(R.resume_from_offsets(recs, saved, "earliest")) == [(0, 2), (1, 0)]
+    assert got(R.resume_from_offsets(recs, saved, "latest")) == [(0, 2)]
+    ends = spark.createDataFrame([("t", 0, 3), ("t", 1, 0)], "topic string, partition int, next long")
+    assert got(R.resume_from_offsets(recs, saved, "latest", ends)) == [(0, 2), (1, 0)]
+    assert rows_of(R.partition_progress(recs)) == [("t", 0, 3), ("t", 1, 1)]
+
+
+def test_row_view_is_queryable(spark):
+    cells = spark.createDataFrame([("r1", "info", "age", 1, "30"), ("r2", "info", "age", 1, "x")],
+                                  "rowkey string, family string, qualifier string, ts long, value string")
+    C.register_row_view(C.scan_cells(cells), [("age", "info", "age", "int")], "people_rows")
+    assert rows_of(spark.sql("SELECT rowkey FROM people_rows WHERE age > 20")) == [("r1",)]

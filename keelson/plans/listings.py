@@ -8,7 +8,7 @@ are left out; price statistics use rows with a price.  Repeated rows count each
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.report import format_report
@@ -61,10 +61,9 @@ def avg_unit_price(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def districts_by_avg_price(spark: SparkSession, table_dir: str) -> DataFrame:
     """Districts by integer average price, highest first; equal averages ordered by district."""
-    stats = price_summary(spark, table_dir)
-    # One row per district reaches this window; district counts are small next to the listings.
-    w = Window.orderBy(F.desc("avg_price"), F.asc("district"))
-    return stats.select(F.row_number().over(w).cast("int").alias("rnk"), "district", "avg_price")
+    stats = price_summary(spark, table_dir).select("district", "avg_price")
+    ranked = ordinal(stats, [F.desc("avg_price"), F.asc("district")], name="rnk")
+    return ranked.select(F.col("rnk").cast("int"), "district", "avg_price")
 
 
 def routed_district_counts(spark: SparkSession, table_dir: str, district: str = "东岸区") -> DataFrame:

@@ -240,7 +240,17 @@ def page_view_terms(records: DataFrame) -> DataFrame:
                            term.alias("term"), "producer_id", "producer_seq"))
 
 
-def term_counts(records: DataFrame) -> DataFrame:
-    """Distinct sends per ``(window_start, term)``; resends are dropped before counting."""
-    views = page_view_terms(records).dropDuplicates(["producer_id", "producer_seq"])
+def term_counts(records: DataFrame, resend_delay: str | None = None) -> DataFrame:
+    """Distinct sends per ``(window_start, term)``; resends are dropped before counting.
+
+    By default every send id is remembered, so late records count in full.  With
+    ``resend_delay`` (e.g. ``"6 hours"``) resends are matched only within that delay of their
+    event time, which bounds the streaming state; records later than the watermark are dropped.
+    """
+    views = page_view_terms(records.withColumn("timestamp", F.col("timestamp").cast("timestamp")))
+    if resend_delay:
+        views = (views.withColumn("_event", F.col("window_start")).withWatermark("_event", resend_delay)
+                      .dropDuplicatesWithinWatermark(["producer_id", "producer_seq"]).drop("_event"))
+    else:
+        views = views.dropDuplicates(["producer_id", "producer_seq"])
     return views.groupBy("window_start", "term").agg(F.count(F.lit(1)).alias("cnt"))

@@ -89,3 +89,12 @@ def test_snapshots_give_the_same_state(spark):
     assert snapped.snapshot_ids(spark) == [2, 4, 6]
     assert rows_of(snapped.current(spark)) == rows_of(plain.current(spark)) == \
         rows_of(R.term_counts(spark.read.parquet(src)))
+
+
+def test_bounded_resend_window_counts_each_send_once(spark):
+    base = fresh_dir(spark, "bounded")
+    src = f"{base}/src"
+    _write_files(spark, src, [(0, 20), (20, 20)])
+    sink = R.UpsertLog(f"{base}/sink", ["window_start", "term"])
+    R.run_updates(R.term_counts(R.table_stream(spark, src, 1), resend_delay="1 day"), sink, f"{base}/ck").awaitTermination()
+    assert rows_of(sink.current(spark)) == rows_of(R.term_counts(spark.read.parquet(src)))

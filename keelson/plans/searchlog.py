@@ -48,7 +48,8 @@ def hourly_top_terms(spark: SparkSession, table_dir: str) -> DataFrame:
     """Flagship report: top three queries per hour of day.
 
     Writes the report as ``hour TAB count TAB query`` lines ordered by hour and rank, and keeps
-    rows whose time has no readable hour aside in ``bad_time`` (their count is logged).
+    rows whose time has no readable hour aside in ``bad_time`` (counted per time text by
+    :func:`unreadable_search_times`).
     """
     log = load(spark, table_dir, "search_log")
     out = fresh_dir(spark, "hourly_top_terms")

@@ -133,7 +133,45 @@ def _micros(iso: str) -> int:
     return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
-def live_keys(log: DataFrame, as_of: str) -> DataFrame:
+def _live_scan(as_of_us: int):
+    """Partition scan over rows sorted by key and seq: replays each key's valid commands since its
+    last set/setex/del, holding only the current key's state."""
+
+    def run(batches):
+        keys, lefts = [], []
+        cur, exists, expiry = None, False, None
+
+        def emit():
+            if cur is not None and exists and (expiry is None or expiry > as_of_us):
+                keys.append(cur)
+                lefts.append(None if expiry is None else (expiry - as_of_us) // 1_000_000)
+
+        for b in batches:
+            for key, op, t, exp_at in zip(b["key"], b["op"], b["t"], b["exp_at"]):
+                if key != cur:
+                    emit()
+                    cur, exists, expiry = key, False, None
+                if exists and expiry is not None and expiry <= t:
+                    exists, expiry = False, None
+                if op == "set":
+                    exists, expiry = True, None
+                elif op == "setex":
+                    exists, expiry = True, int(exp_at)
+                elif op == "expire":
+                    if exists:
+                        expiry = int(exp_at)
+                elif op == "del":
+                    exists, expiry = False, None
+                elif not exists:
+                    exists, expiry = True, None
+        emit()
+        yield pd.DataFrame({"key": pd.Series(keys, dtype="object"),
+                            "seconds_left": pd.array(lefts, dtype="Int64")})
+
+    return run
+
+
+def live_keys(log: DataFrame, as_of: str, replay_limit: int = 100_000) -> DataFrame:
     """String and counter keys alive at ``as_of`` with whole seconds left (NULL: no expiry).
 
     A command first drops its key if the expiry has passed; set clears the expiry, setex sets
@@ -147,14 +185,35 @@ def live_keys(log: DataFrame, as_of: str) -> DataFrame:
     time.  A chain of such functions reduces to its last constant one plus the parity of the
     negations after it - two aggregates.  X and A positions come from range-partitioned
     numbering, so a hot key is spread over many tasks.
+
+    Keys with at most ``replay_limit`` commands since their last set/setex/del are replayed
+    instead, by one scan per hash partition over rows sorted by key and seq (constant memory,
+    bounded work per key, no per-group overhead); both ways give the same result.
     """
     s = of_type(log, "str", "cnt").select("key", "seq", "ts", "op", "value", "ttl_s")
     needs_int = (key_type() == "cnt") & _op("set", "incrby", "decrby")
     ttl_ok = ~_op("setex", "expire") | F.col("ttl_s").isNotNull()
     t_us = F.unix_micros(F.col("ts").cast("timestamp"))
-    ev = (s.filter((~needs_int | is_ascii_integer("value")) & ttl_ok)
+    known = _op("set", "setex", "expire", "del", "append", "incr", "decr", "incrby", "decrby")
+    ev = (s.filter(known & (~needs_int | is_ascii_integer("value")) & ttl_ok)
            .select("key", "seq", "op", t_us.alias("t"), (t_us + F.col("ttl_s") * 1_000_000).alias("exp_at")))
     hard = _op("set", "setex", "del")
+    cuts = ev.groupBy("key").agg(F.max(F.when(hard, F.col("seq"))).alias("_c"))
+    tail = ev.join(cuts, "key").filter(F.col("_c").isNull() | (F.col("seq") >= F.col("_c"))).drop("_c")
+    sizes = tail.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
+    large = sizes.filter(F.col("_n") > replay_limit).select("key")
+    small_tail = tail.join(large, "key", "left_anti")
+    as_of_us = _micros(as_of)
+    n = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    folded = (small_tail.repartition(n, "key").sortWithinPartitions("key", "seq")
+                        .mapInPandas(_live_scan(as_of_us), "key string, seconds_left long"))
+    if large.limit(1).count() == 0:
+        return folded
+    return _live_set_based(ev.join(large, "key", "left_semi"), as_of_us).unionByName(folded)
+
+
+def _live_set_based(ev: DataFrame, as_of_us: int) -> DataFrame:
+    hard = _op("set", "setex", "del")
     last = (ev.filter(hard).groupBy("key")
               .agg(F.max_by(F.struct("op", "exp_at", "seq"), "seq").alias("_l"))
               .select("key", F.col("_l.op").alias("l_op"), F.col("_l.exp_at").alias("l_exp"), F.col("_l.seq").alias("l_seq")))
@@ -205,7 +264,6 @@ def live_keys(log: DataFrame, as_of: str) -> DataFrame:
     revived = F.coalesce(la_after >= exp_before, F.lit(False))
     alive = F.when(alive_before, F.lit(True)).otherwise(la_after.isNotNull())
     exp = F.when(alive_before & ~revived, exp_before)
-    as_of_us = _micros(as_of)
     out = final.select("key", alive.alias("alive"), exp.alias("exp"))
     return (out.filter(F.col("alive") & (F.col("exp").isNull() | (F.col("exp") > F.lit(as_of_us))))
                .select("key", F.call_function("div", F.col("exp") - F.lit(as_of_us), F.lit(1_000_000)).alias("seconds_left")))
@@ -322,31 +380,44 @@ def build_sequences(log: DataFrame) -> DataFrame:
     return ordinal(staged, ["_side", "_o"], ["key"], "pos", start=0).select("key", "pos", "value")
 
 
-def _list_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("seq", kind="mergesort")
-    items: list = []
-    for op, fld, val in zip(pdf["op"], pdf["field"], pdf["value"]):
-        if op == "lpush":
-            items.insert(0, val)
-        elif op == "rpush":
-            items.append(val)
-        elif op == "lpop":
-            if items:
-                items.pop(0)
-        elif op == "rpop":
-            if items:
-                items.pop()
-        elif op == "linsert":
-            for i, x in enumerate(items):
-                if x == fld:
-                    items.insert(i, val)
-                    break
-        elif op == "del":
-            items = []
-    key = pdf["key"].iloc[0]
-    return pd.DataFrame({"key": pd.Series([key] * len(items), dtype="object"),
-                         "pos": pd.Series(range(len(items)), dtype="int64"),
-                         "value": pd.Series(items, dtype="object")})
+def _list_scan(batches):
+    """Partition scan over list commands sorted by key and seq: replays each key in turn, holding
+    only the current key's list, and emits its elements when the key changes."""
+    out_k, out_p, out_v = [], [], []
+    cur, items = None, []
+
+    def emit():
+        out_k.extend([cur] * len(items))
+        out_p.extend(range(len(items)))
+        out_v.extend(items)
+
+    for b in batches:
+        for key, op, fld, val in zip(b["key"], b["op"], b["field"], b["value"]):
+            if key != cur:
+                if cur is not None:
+                    emit()
+                cur, items = key, []
+            if op == "lpush":
+                items.insert(0, val)
+            elif op == "rpush":
+                items.append(val)
+            elif op == "lpop":
+                if items:
+                    items.pop(0)
+            elif op == "rpop":
+                if items:
+                    items.pop()
+            elif op == "linsert":
+                for i, x in enumerate(items):
+                    if x == fld:
+                        items.insert(i, val)
+                        break
+            elif op == "del":
+                items = []
+    if cur is not None:
+        emit()
+    yield pd.DataFrame({"key": pd.Series(out_k, dtype="object"), "pos": pd.Series(out_p, dtype="int64"),
+                        "value": pd.Series(out_v, dtype="object")})
 
 
 def push_pop_lists(tail: DataFrame) -> DataFrame:
@@ -379,8 +450,8 @@ def push_pop_lists(tail: DataFrame) -> DataFrame:
 def list_state(log: DataFrame, replay_limit: int = 100_000) -> DataFrame:
     """Final lists after lpush, rpush, lpop, rpop, linsert and del (commands since the last del).
 
-    Lists with at most ``replay_limit`` remaining commands are replayed per key (bounded work per
-    group).  Larger lists that only push and pop go through :func:`push_pop_lists`, which spreads
+    Lists with at most ``replay_limit`` remaining commands are replayed by one scan per hash
+    partition over rows sorted by key and seq (bounded work per key, no per-group overhead).  Larger lists that only push and pop go through :func:`push_pop_lists`, which spreads
     one list over many tasks.  Larger lists with an insert are still replayed per key, because an
     insert looks for the first element equal to its pivot in the list as it is at that moment.
     """
@@ -391,7 +462,9 @@ def list_state(log: DataFrame, replay_limit: int = 100_000) -> DataFrame:
     set_based = ~F.col("_ins") & (F.col("_n") > replay_limit)
     simple = tail.join(kinds.filter(set_based).select("key"), "key", "left_semi")
     replayed = tail.join(kinds.filter(~set_based).select("key"), "key", "left_semi")
-    folded = replayed.groupBy("key").applyInPandas(_list_fold, "key string, pos long, value string")
+    n = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    folded = (replayed.repartition(n, "key").sortWithinPartitions("key", "seq")
+                      .mapInPandas(_list_scan, "key string, pos long, value string"))
     # The set-based branch costs a few jobs even on no input; skip it when no list needs it.
     if kinds.filter(set_based).limit(1).count() == 0:
         return folded

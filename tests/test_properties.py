@@ -35,8 +35,9 @@ def _log(spark, cmds):
 def test_live_keys_equal_replay(spark, cmds, as_of_offset):
     df, plain = _log(spark, cmds)
     as_of = T0 + timedelta(seconds=as_of_offset)
-    got = rows_of(K.live_keys(df, as_of.isoformat()))
-    assert got == brute_live(plain, as_of.timestamp())
+    want = brute_live(plain, as_of.timestamp())
+    assert rows_of(K.live_keys(df, as_of.isoformat())) == want
+    assert rows_of(K.live_keys(df, as_of.isoformat(), replay_limit=0)) == want
 
 
 @settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))

@@ -228,6 +228,12 @@ def compact_records(records: DataFrame) -> DataFrame:
                    .agg(newest.alias("_r")).select("topic", "partition", "key", "_r.*"))
 
 
+def _utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour of a timestamp, whatever the session time zone."""
+    secs = F.unix_seconds(ts.cast("timestamp"))
+    return F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))
+
+
 def page_view_terms(records: DataFrame) -> DataFrame:
     """Page-view records with ``window_start`` (hour of the timestamp) and the searched ``term``:
     third tab field with one leading ``[`` and one trailing ``]`` removed."""
@@ -236,7 +242,7 @@ def page_view_terms(records: DataFrame) -> DataFrame:
     term = F.regexp_replace(F.regexp_replace(raw, "^\\[", ""), "\\]\\z", "")
     return (records.filter(F.col("topic") == "page_views")
                    .withColumn("_parts", parts).filter(F.size("_parts") >= 3)
-                   .select(F.date_trunc("hour", F.col("timestamp").cast("timestamp")).alias("window_start"),
+                   .select(_utc_hour(F.col("timestamp")).alias("window_start"),
                            term.alias("term"), "producer_id", "producer_seq"))
 
 

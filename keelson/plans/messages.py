@@ -72,7 +72,7 @@ def stream_term_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 def sync_index(spark: SparkSession, table_dir: str) -> DataFrame:
     """Article cells and postings maintained from the article_updates stream; current documents."""
     out = fresh_dir(spark, "article_index")
-    index = ArticleIndex(f"{out}/table")
+    index = ArticleIndex(f"{out}/table", snapshot_every=SNAPSHOT_EVERY)
     run_sync(_stream(spark, table_dir), index, f"{out}/checkpoint").awaitTermination()
     return index.documents(spark)
 

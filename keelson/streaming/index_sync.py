@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keelson.functions.json import json_string, parse_object
 from keelson.operators.search import build_postings
+from keelson.streaming.records import complete_snapshots
 
 FAMILY = "article"
 
@@ -36,10 +37,16 @@ def _winners(updates: DataFrame) -> DataFrame:
 
 
 class ArticleIndex:
-    """The article table at ``path``: versions, cells and postings, one folder per batch."""
+    """The article table at ``path``: versions, cells and postings, one folder per batch.
 
-    def __init__(self, path: str):
+    With ``snapshot_every=n`` every n-th batch also folds the versions into
+    ``version_snapshots/_upto=i``, so reading the current documents costs the newest snapshot plus
+    the batches after it.
+    """
+
+    def __init__(self, path: str, snapshot_every: int | None = None):
         self.path = path
+        self.snapshot_every = snapshot_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         win = _winners(parse_updates(batch)).persist()
@@ -54,18 +61,34 @@ class ArticleIndex:
         postings = build_postings(win, "id", ["title", "content"]).join(win.select("id", "_order"), "id")
         postings.write.mode("overwrite").parquet(f"{self.path}/postings/_batch={batch_id}")
         win.unpersist()
+        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            self._winners_upto(batch.sparkSession, batch_id).write.mode("overwrite").parquet(
+                f"{self.path}/version_snapshots/_upto={batch_id}")
+
+    def _winners_upto(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """Winning version per id over the batches up to ``upto`` (all when None)."""
+        snaps = [i for i in complete_snapshots(spark, f"{self.path}/version_snapshots") if upto is None or i < upto]
+        v = self._read(spark, "versions")
+        if snaps:
+            v = v.filter(F.col("_batch") > snaps[-1])
+        if upto is not None:
+            v = v.filter(F.col("_batch") <= upto)
+        v = v.select("id", "title", "content", "_order")
+        if snaps:
+            v = v.unionByName(spark.read.parquet(f"{self.path}/version_snapshots/_upto={snaps[-1]}")
+                              .select("id", "title", "content", "_order"))
+        best = v.groupBy("id").agg(F.max_by(F.struct("title", "content", "_order"), "_order").alias("_w"))
+        return best.select("id", "_w.title", "_w.content", "_w._order")
 
     def _read(self, spark: SparkSession, part: str) -> DataFrame:
         return spark.read.parquet(f"{self.path}/{part}")
 
     def documents(self, spark: SparkSession) -> DataFrame:
         """Current ``id, title, content``: the winning record per id over all batches."""
-        v = self._read(spark, "versions")
-        best = v.groupBy("id").agg(F.max_by(F.struct("title", "content"), "_order").alias("_w"))
-        return best.select("id", "_w.title", "_w.content")
+        return self._winners_upto(spark).select("id", "title", "content")
 
     def current_order(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "versions").groupBy("id").agg(F.max("_order").alias("_order"))
+        return self._winners_upto(spark).select("id", "_order")
 
     def cells(self, spark: SparkSession) -> DataFrame:
         """Current cells (NULL values mean no cell)."""

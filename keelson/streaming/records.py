@@ -99,6 +99,21 @@ def publish_records(records: DataFrame, sink: str, checkpoint: str | None = None
     return spark.read.format(fmt).load(sink)
 
 
+def complete_snapshots(spark: SparkSession, folder: str) -> list[int]:
+    """Ids ``i`` of the ``_upto=i`` sub-folders of ``folder`` that hold a finished write."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("_upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
 class UpsertLog:
     """Exactly-once sink for updated aggregates: one folder per micro-batch, newest row per key wins.
 
@@ -119,22 +134,9 @@ class UpsertLog:
         if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
             self.snapshot(batch.sparkSession, batch_id)
 
-    def _fs(self, spark: SparkSession, sub: str):
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{sub}")
-        return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
     def snapshot_ids(self, spark: SparkSession) -> list[int]:
         """Batch ids of the complete snapshots."""
-        jvm, hpath, fs = self._fs(spark, "snapshots")
-        if not fs.exists(hpath):
-            return []
-        ids = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if name.startswith("_upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(name.split("=", 1)[1]))
-        return sorted(ids)
+        return complete_snapshots(spark, f"{self.path}/snapshots")
 
     def _fold(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         snaps = [i for i in self.snapshot_ids(spark) if upto is None or i < upto]

@@ -98,3 +98,17 @@ def test_bounded_resend_window_counts_each_send_once(spark):
     sink = R.UpsertLog(f"{base}/sink", ["window_start", "term"])
     R.run_updates(R.term_counts(R.table_stream(spark, src, 1), resend_delay="1 day"), sink, f"{base}/ck").awaitTermination()
     assert rows_of(sink.current(spark)) == rows_of(R.term_counts(spark.read.parquet(src)))
+
+
+def test_index_snapshots_give_the_same_documents(spark):
+    base = fresh_dir(spark, "index-snap")
+    for j in range(5):
+        rows = [("article_updates", 0, j * 10 + i, None, '{"id": "%d", "title": "T%d", "content": "c"}' % (i % 4, j * 10 + i),
+                 datetime(2026, 3, 1, 0, j, i, tzinfo=timezone.utc), 1, j * 10 + i) for i in range(10)]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{base}/src/part={j}")
+    plain, snapped = ArticleIndex(f"{base}/a"), ArticleIndex(f"{base}/b", snapshot_every=2)
+    sync_index(R.table_stream(spark, f"{base}/src", 1), plain, f"{base}/ck1").awaitTermination()
+    sync_index(R.table_stream(spark, f"{base}/src", 1), snapped, f"{base}/ck2").awaitTermination()
+    assert rows_of(snapped.documents(spark)) == rows_of(plain.documents(spark))
+    assert rows_of(snapped.postings(spark)) == rows_of(plain.postings(spark))
+    assert R.complete_snapshots(spark, f"{base}/b/version_snapshots") == [2, 4]

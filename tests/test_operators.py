@@ -183,3 +183,16 @@ def test_row_view_is_queryable(spark):
                                   "rowkey string, family string, qualifier string, ts long, value string")
     C.register_row_view(C.scan_cells(cells), [("age", "info", "age", "int")], "people_rows")
     assert rows_of(spark.sql("SELECT rowkey FROM people_rows WHERE age > 20")) == [("r1",)]
+
+
+def test_digit_range_pattern_matches_exact_limits():
+    import random
+    import re
+    from keelson.functions.text import digits_at_most
+    rnd = random.Random(7)
+    for limit in [1, 9, 10, 100, 2**31 - 1, 2**63 - 1]:
+        rx = re.compile(digits_at_most(limit) + r"\Z")
+        cases = [str(x) for x in range(0, 300)] + [str(limit), str(limit + 1), "000" + str(limit), str(limit * 10)]
+        cases += [str(rnd.randint(0, limit * 3)) for _ in range(2000)]
+        for c in cases:
+            assert bool(rx.match(c)) == (int(c) <= limit), (limit, c)

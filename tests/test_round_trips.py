@@ -53,3 +53,16 @@ def test_export_lines_are_ordered(spark, sf001):
     keys = [tuple(x.split("\t")[:3]) for x in lines]
     assert len(lines) == load(spark, sf001, "cells").select("rowkey", "family", "qualifier").distinct().count()
     assert keys == sorted(keys, key=lambda k: tuple(s.encode("utf-8") for s in k))
+
+
+def test_text_log_report_fails_on_short_lines(spark):
+    import os
+
+    import pytest
+    raw = fresh_dir(spark, "short-log")
+    os.makedirs(raw, exist_ok=True)
+    # Made-up log lines: one complete, one cut short after the user field.
+    with open(os.path.join(raw, "part-0.txt"), "w", encoding="utf-8") as fh:
+        fh.write("10:00:01\tu1\t[a]\t1 1\tx.example/1\n10:00:02\tu2\n")
+    with pytest.raises(Exception):
+        searchlog.hourly_top_terms_report(spark, raw, fresh_dir(spark, "short-out"))

@@ -98,7 +98,9 @@ def parse_delimited(df: DataFrame, col: str, sep: str, fields: dict[int, tuple[s
             val = raw if typ == "string" else raw.try_cast(typ)
             checks.append(val.isNotNull())
         else:
-            val = raw if typ == "string" else F.element_at(F.col("_parts"), pos + 1).cast(typ)
+            # Strict lookup: a line too short for this field raises (ANSI mode), as does a bad cast.
+            strict = F.element_at(F.col("_parts"), pos + 1)
+            val = strict if typ == "string" else strict.cast(typ)
         cols.append(val.alias(name))
     out = staged.select(*cols)
     if on_bad == "drop" and checks:

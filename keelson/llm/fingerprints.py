@@ -11,51 +11,60 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.texts import let, words
+from keelson.llm.texts import let, word_runs, words
 from keelson.operators.ranking import ordinal
 
 
+PLACE_BITS = 24
+
+
 def order_marks(text: Column, k: int = 2, minima: int = 64) -> Column:
-    """The hashed pairs of a text: at most ``minima`` 32-bit numbers, none for a text without words."""
-    def runs_of(hashes: Column) -> Column:
-        n = F.greatest(F.size(hashes) - k + 1, F.lit(1))
-        return F.transform(F.sequence(F.lit(1), n), lambda i: F.xxhash64(F.slice(hashes, i, k)))
+    """The hashed pairs of a text: at most ``minima`` 32-bit numbers, none for a text without words.
+
+    ``k`` is a power of two.  A selected run is one number: 40 bits of hash and 24 bits of place, so that
+    sorting plain numbers sorts by hash and place.  Places from 2**24 on count as that one.
+    """
+    def run(h: Column, i: Column) -> Column:
+        place = F.least(i, F.lit((1 << PLACE_BITS) - 1)).cast("long")
+        return F.shiftleft(F.shiftright(h, PLACE_BITS), PLACE_BITS).bitwiseOR(place)
+
+    def hash_of(v: Column) -> Column:
+        return F.shiftright(v, PLACE_BITS)
 
-    def place(h: Column, i: Column) -> Column:
-        return F.struct(h.alias("h"), i.cast("int").alias("i"))
+    def place_of(v: Column) -> Column:
+        return v.bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
 
-    def numbered(runs: Column) -> Column:
-        """Runs with their place, the second and later occurrences hashed with their number."""
-        ordered = F.array_sort(F.transform(runs, place))
+    def is_first(x: Column, v: Column, j: Column) -> Column:
+        return F.coalesce(hash_of(F.get(x, j - 1)) != hash_of(v), F.lit(True))
 
-        def number(s: Column) -> Column:
-            firsts = F.filter(F.sequence(F.lit(0), F.size(s) - 1),
-                              lambda j: F.coalesce(F.get(s, j - 1)["h"] != F.get(s, j)["h"], F.lit(True)))
-            counts = let(firsts, lambda f: F.flatten(F.transform(f, lambda at, t: F.sequence(
-                F.lit(0), F.coalesce(F.get(f, t + 1), F.size(s)) - at - 1))))
-            return let(counts, lambda c: F.transform(s, lambda e, j: place(
-                F.when(F.get(c, j) == 0, e["h"]).otherwise(F.xxhash64(e["h"], F.get(c, j))), e["i"])))
+    def numbered(again: Column) -> Column:
+        """Second and later occurrences, in order, hashed anew with their number."""
+        starts = F.filter(F.sequence(F.lit(0), F.size(again) - 1), lambda j: is_first(again, F.get(again, j), j))
+        numbers = let(starts, lambda s: F.flatten(F.transform(s, lambda at, t: F.sequence(
+            F.lit(1), F.coalesce(F.get(s, t + 1), F.size(again)) - at))))
+        return let(numbers, lambda n: F.transform(again, lambda v, j: run(F.xxhash64(hash_of(v), F.get(n, j)), place_of(v))))
 
-        return let(ordered, number)
+    def smallest(x: Column) -> Column:
+        def merged(again: Column) -> Column:
+            # Enough of the start to hold the smallest first occurrences.
+            start = F.slice(x, 1, F.size(again) + minima + 1)
+            firsts = F.filter(start, lambda v, j: is_first(x, v, j))
+            return F.when(F.size(again) == 0, firsts).otherwise(F.sort_array(F.concat(firsts, numbered(again))))
 
-    def smallest(runs: Column) -> Column:
-        plain = F.transform(F.slice(F.sort_array(runs), 1, minima + 1), lambda h: place(h, F.array_position(runs, h)))
-        repeats = F.size(F.array_distinct(runs)) < F.size(runs)
-        return F.when(repeats, F.slice(F.array_sort(numbered(runs)), 1, minima + 1)).otherwise(plain)
+        return F.slice(let(F.filter(x, lambda v, j: ~is_first(x, v, j)), merged), 1, minima + 1)
 
     def pairs(low: Column) -> Column:
         def pair(a: Column, j: Column) -> Column:
             b = F.get(low, j + 1)
-            return F.when(a["i"] < b["i"], F.hash(a["h"], b["h"])).otherwise(F.hash(b["h"], a["h"]))
-
-        return F.when(F.size(low) == 1, F.transform(low, lambda a: F.hash(a["h"]))).otherwise(
-            F.transform(F.slice(low, 1, F.size(low) - 1), pair))
+            return F.when(place_of(a) < place_of(b), F.hash(hash_of(a), hash_of(b))).otherwise(F.hash(hash_of(b), hash_of(a)))
 
-    def marks(hashes: Column) -> Column:
-        found = let(let(runs_of(hashes), smallest), pairs)
-        return F.when(F.size(hashes) > 0, found).otherwise(F.array().cast("array<int>"))
+        return F.when(F.size(low) == 1, F.transform(low, lambda a: F.hash(hash_of(a)))).otherwise(
+            F.transform(F.slice(low, 1, F.greatest(F.size(low) - 1, F.lit(0))), pair))
 
-    return let(F.transform(words(text), lambda w: F.xxhash64(w)), marks)
+    hashes = F.transform(words(text), lambda w: F.xxhash64(w))
+    # A text shorter than a run is taken word by word.
+    runs = let(hashes, lambda x: F.when(F.size(x) >= k, word_runs(x, k)).otherwise(x))
+    return let(let(F.sort_array(F.transform(runs, run)), smallest), pairs)
 
 
 def as_text(marks: Column) -> Column:

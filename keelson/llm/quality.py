@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.texts import SPACE, WORD, let, n_words, saved, words
+from keelson.llm.texts import SPACE, WORD, let, n_words, saved, word_runs, words
 
 SYMBOLS = "#*$%&|<>"
 
@@ -52,12 +52,12 @@ def repeated_words(text: Column, window: int = 8) -> Column:
     windows are sorted, equal neighbours found, and the words that these cover counted.
     """
     def covered(runs: Column) -> Column:
-        found = F.array_sort(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        found = F.sort_array(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
         def positions(s: Column) -> Column:
             twice = F.filter(s, lambda e, j: F.coalesce(F.get(s, j - 1)["h"] == e["h"], F.lit(False))
                              | F.coalesce(F.get(s, j + 1)["h"] == e["h"], F.lit(False)))
-            return F.array_sort(F.transform(twice, lambda e: e["i"]))
+            return F.sort_array(F.transform(twice, lambda e: e["i"]))
 
         def total(p: Column) -> Column:
             reach = F.transform(p, lambda x, j: F.least(F.coalesce(F.get(p, j + 1) - x, F.lit(window)), F.lit(window)))
@@ -65,15 +65,8 @@ def repeated_words(text: Column, window: int = 8) -> Column:
 
         return let(let(found, positions), total)
 
-    def runs_of(hashes: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(hashes) - window + 1),
-                           lambda i: F.xxhash64(F.slice(hashes, i, window)))
-
-    def count(hashes: Column) -> Column:
-        repeated = let(runs_of(hashes), lambda r: F.when(F.size(F.array_distinct(r)) < F.size(r), covered(r)).otherwise(0))
-        return F.when(F.size(hashes) > window, repeated).otherwise(0)
-
-    return let(F.transform(words(text), lambda w: F.xxhash64(w)), count).cast("long")
+    runs = word_runs(F.transform(words(text), lambda w: F.xxhash64(w)), window)
+    return let(runs, lambda r: F.when(F.size(F.array_distinct(r)) < F.size(r), covered(r)).otherwise(0)).cast("long")
 
 
 def cut_offs(docs: DataFrame, width: float, min_docs: int) -> DataFrame:

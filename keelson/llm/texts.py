@@ -35,9 +35,21 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
 
 
-def n_matches(text: Column, unit: str, rest: str) -> Column:
-    """How often ``unit`` occurs in ``text`` when everything else matches ``rest``."""
-    return F.length(F.regexp_replace(F.coalesce(text, F.lit("")), f"(?:{rest})*+(?:{unit})(?:{rest})*+", "x"))
+def word_runs(hashes: Column, size: int) -> Column:
+    """Hashes of all runs of ``size`` (a power of two) neighbours in an array of hashes.
+
+    Runs of two are hashed first, two of those make a run of four, and so on.  An array shorter than a run
+    has none.
+    """
+    def joined(half: int):
+        return lambda x: F.transform(F.slice(x, 1, F.greatest(F.size(x) - half, F.lit(0))),
+                                     lambda h, i: F.xxhash64(h, F.get(x, i + half)))
+
+    half = 1
+    while half < size:
+        hashes = let(hashes, joined(half))
+        half *= 2
+    return hashes
 
 
 def n_words(text: Column) -> Column:

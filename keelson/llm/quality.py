@@ -15,6 +15,9 @@ from keelson.llm.texts import SPACE, WORD, let, n_words, saved, word_runs, words
 
 SYMBOLS = "#*$%&|<>"
 
+# Lines added to a text's own when its share of repeated lines is taken: one repeated line of three says little.
+MORE_LINES = 3
+
 # Measures and the smallest distance from the median that can count as far.
 MEASURES = {"symbol_share": 0.04, "upper_share": 0.2, "word_length": 3.0, "dup_line_share": 0.3}
 
@@ -41,7 +44,7 @@ def with_measures(docs: DataFrame) -> DataFrame:
         "symbol_share": F.col("n_symbols") / chars,
         "upper_share": F.col("n_upper") / chars,
         "word_length": chars / F.col("n_words"),
-        "dup_line_share": F.lit(1.0) - F.col("lines.different") / F.nullif(F.col("lines.all"), F.lit(0)),
+        "dup_line_share": F.when(chars > 0, (F.col("lines.all") - F.col("lines.different")) / (F.col("lines.all") + MORE_LINES)),
     })
 
 

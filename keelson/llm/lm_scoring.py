@@ -27,6 +27,11 @@ END = b"\n"  # closes every text; no word can be equal to it
 ENDING = 3  # bytes
 
 
+def one_hot(classes: np.ndarray, size: int) -> np.ndarray:
+    """A matrix that adds up the rows of each class when multiplied with a table of rows."""
+    return (np.arange(size)[:, None] == classes).astype(np.float32)
+
+
 class LogBilinear:
     """A log-bilinear model over ``size`` classes and the start of a text (class ``size``)."""
 
@@ -48,7 +53,7 @@ class LogBilinear:
     def predicted(self, before: np.ndarray) -> np.ndarray:
         return np.einsum("tcd,cd->td", self.inputs[before], self.weights)
 
-    def train(self, texts: list[np.ndarray], noise: int = 20, batch: int = 1024, epochs: int = 2, rate: float = 0.1, seed: int = 6):
+    def train(self, texts: list[np.ndarray], noise: int = 20, batch: int = 1024, steps: int = 2000, rate: float = 0.1, seed: int = 6):
         """Noise-contrastive estimation: tell each true class from ``noise`` classes drawn by frequency (AdaGrad)."""
         rng = np.random.default_rng(seed)
         target, before = self.contexts(texts)
@@ -60,7 +65,7 @@ class LogBilinear:
         squares = {k: np.full_like(v, 1e-2) for k, v in params.items()}
         drawn_from = np.cumsum(chance)
         drawn_from[-1] = 1
-        for _ in range(epochs):
+        for _ in range(math.ceil(steps * batch / len(target)) if len(target) > batch else steps):
             order = rng.permutation(len(target))
             for i in range(0, len(order), batch):
                 pick = order[i:i + batch]
@@ -74,15 +79,14 @@ class LogBilinear:
                 s_noise = guess @ self.outputs[drawn].T + self.bias[drawn] - log_noise[drawn]
                 e_true = 1 - 1 / (1 + np.exp(-s_true))
                 e_noise = -scale / (1 + np.exp(-s_noise))
-                grads = {k: np.zeros_like(v) for k, v in params.items()}
-                np.add.at(grads["outputs"], true, e_true[:, None] * guess)
-                np.add.at(grads["outputs"], drawn, e_noise.T @ guess)
-                np.add.at(grads["bias"], true, e_true)
-                np.add.at(grads["bias"], drawn, e_noise.sum(0))
+                seen, noisy = one_hot(true, len(self.bias)), one_hot(drawn, len(self.bias))
                 back = e_true[:, None] * self.outputs[true] + e_noise @ self.outputs[drawn]
-                for c in range(self.context):
-                    grads["weights"][c] = (back * self.inputs[context[:, c]]).sum(0)
-                    np.add.at(grads["inputs"], context[:, c], back * self.weights[c])
+                grads = {
+                    "outputs": seen @ (e_true[:, None] * guess) + noisy @ (e_noise.T @ guess),
+                    "bias": seen @ e_true + noisy @ e_noise.sum(0),
+                    "weights": np.einsum("td,tcd->cd", back, self.inputs[context]),
+                    "inputs": sum(one_hot(context[:, c], len(self.inputs)) @ (back * w) for c, w in enumerate(self.weights)),
+                }
                 for k, g in grads.items():
                     g /= len(pick)
                     squares[k] += g * g
@@ -145,7 +149,23 @@ def count_words(texts: DataFrame, max_held: int = 1_000_000) -> DataFrame:
     return texts.mapInPandas(count, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
-def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", head_words: int = 300_000,
+def frequent_words(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
+    """Words above the lowest frequency that at most ``most`` words reach, and their counts, most frequent first."""
+    level = F.floor(8 * F.log2("c"))
+    allowed = None
+    total = 0
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):  # at most 8 * 63 levels
+        total += row["count"]
+        if total > most:
+            break
+        allowed = row["level"]
+    if allowed is None:
+        return []
+    found = counts.where(level >= allowed).toArrow()
+    return sorted(zip(found["word"].to_pylist(), found["c"].to_pylist()), key=lambda x: (-x[1], x[0]))
+
+
+def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", head_words: int = 200_000,
                 singles: int = 80, endings: int = 47, sample_docs: int = 3000) -> DataFrame:
     """Score every text with a model learned from those that are not ``held_out``.
 
@@ -163,7 +183,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     counts = saved(count_words(training.select("text")), "word-counts")
     n, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
 
-    head = [(bytes(r["word"]), r["c"]) for r in counts.orderBy(F.desc("c"), "word").limit(head_words).collect()]
+    head = frequent_words(counts, head_words)
     singles = min(singles, len(head))
     alone = [w for w, _ in head[:singles]]
     by_ending = (counts.where(~F.col("word").isin(alone)) if alone else counts).groupBy(

@@ -14,9 +14,16 @@ _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def parse_object(body) -> Column:
-    """VARIANT of ``body`` when it is one JSON object, else NULL."""
-    v = F.try_parse_json(F.col(body) if isinstance(body, str) else body)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """VARIANT of ``body`` when it is one JSON object, else NULL.
+
+    The parser ignores what follows the first value, so the body must also be valid inside an array
+    and inside an object: text after it, or a second object, breaks one of the two.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    v = F.try_parse_json(body)
+    alone = (F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull())
+    return F.when(F.schema_of_variant(v).startswith("OBJECT") & alone, v)
 
 
 def _at(v: Column, name: str) -> Column:

@@ -133,138 +133,71 @@ def _micros(iso: str) -> int:
     return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
-def _live_scan(as_of_us: int):
-    """Partition scan over rows sorted by key and seq: replays each key's valid commands since its
-    last set/setex/del, holding only the current key's state."""
-
-    def run(batches):
-        keys, lefts = [], []
-        cur, exists, expiry = None, False, None
-
-        def emit():
-            if cur is not None and exists and (expiry is None or expiry > as_of_us):
-                keys.append(cur)
-                lefts.append(None if expiry is None else (expiry - as_of_us) // 1_000_000)
-
-        for b in batches:
-            for key, op, t, exp_at in zip(b["key"], b["op"], b["t"], b["exp_at"]):
-                if key != cur:
-                    emit()
-                    cur, exists, expiry = key, False, None
-                if exists and expiry is not None and expiry <= t:
-                    exists, expiry = False, None
-                if op == "set":
-                    exists, expiry = True, None
-                elif op == "setex":
-                    exists, expiry = True, int(exp_at)
-                elif op == "expire":
-                    if exists:
-                        expiry = int(exp_at)
-                elif op == "del":
-                    exists, expiry = False, None
-                elif not exists:
-                    exists, expiry = True, None
-        emit()
-        yield pd.DataFrame({"key": pd.Series(keys, dtype="object"),
-                            "seconds_left": pd.array(lefts, dtype="Int64")})
-
-    return run
-
-
-def live_keys(log: DataFrame, as_of: str, replay_limit: int = 100_000) -> DataFrame:
+def live_keys(log: DataFrame, as_of: str) -> DataFrame:
     """String and counter keys alive at ``as_of`` with whole seconds left (NULL: no expiry).
 
     A command first drops its key if the expiry has passed; set clears the expiry, setex sets
     one, append/incr/... create a missing key and keep the expiry, expire moves it, del removes,
-    and a command with a bad argument does nothing.
-
-    Computed without replaying: after each key's last set/setex/del only creating commands (A)
-    and expires (X) remain.  An A leaves the key alive (reviving it with no expiry if it was
-    dead), so whether the k-th X takes effect is a boolean function of whether the previous one
-    did, fixed by local facts: the previous X's expiry, the latest A between them and this X's
-    time.  A chain of such functions reduces to its last constant one plus the parity of the
-    negations after it - two aggregates.  X and A positions come from range-partitioned
-    numbering, so a hot key is spread over many tasks.
-
-    Keys with at most ``replay_limit`` commands since their last set/setex/del are replayed
-    instead, by one scan per hash partition over rows sorted by key and seq (constant memory,
-    bounded work per key, no per-group overhead); both ways give the same result.
+    and a command with a bad argument does nothing more.
+
+    Computed without replaying.  The last set/setex/del of a key and the expires after it cut its
+    log into gaps.  Within a gap the expiry is fixed, so aggregates tell whether a key that
+    enters the gap alive leaves it alive, dead or created anew, and the same for one that enters
+    it dead.  Whether the k-th expire takes effect is then a boolean function of whether the
+    previous one did; a chain of such functions reduces to its last constant one plus the parity
+    of the negations after it.
     """
     s = of_type(log, "str", "cnt").select("key", "seq", "ts", "op", "value", "ttl_s")
     needs_int = (key_type() == "cnt") & _op("set", "incrby", "decrby")
     ttl_ok = ~_op("setex", "expire") | F.col("ttl_s").isNotNull()
     t_us = F.unix_micros(F.col("ts").cast("timestamp"))
     known = _op("set", "setex", "expire", "del", "append", "incr", "decr", "incrby", "decrby")
-    ev = (s.filter(known & (~needs_int | is_ascii_integer("value")) & ttl_ok)
-           .select("key", "seq", "op", t_us.alias("t"), (t_us + F.col("ttl_s") * 1_000_000).alias("exp_at")))
-    hard = _op("set", "setex", "del")
-    cuts = ev.groupBy("key").agg(F.max(F.when(hard, F.col("seq"))).alias("_c"))
-    tail = ev.join(cuts, "key").filter(F.col("_c").isNull() | (F.col("seq") >= F.col("_c"))).drop("_c")
-    sizes = tail.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
-    large = sizes.filter(F.col("_n") > replay_limit).select("key")
-    small_tail = tail.join(large, "key", "left_anti")
-    as_of_us = _micros(as_of)
-    n = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folded = (small_tail.repartition(n, "key").sortWithinPartitions("key", "seq")
-                        .mapInPandas(_live_scan(as_of_us), "key string, seconds_left long"))
-    if large.limit(1).count() == 0:
-        return folded
-    return _live_set_based(ev.join(large, "key", "left_semi"), as_of_us).unionByName(folded)
+    good = (~needs_int | is_ascii_integer("value")) & ttl_ok
+    ev = (s.filter(known).select("key", "seq", F.when(F.coalesce(good, F.lit(False)), F.col("op")).otherwise("bad").alias("op"),
+                                 t_us.alias("t"), (t_us + F.col("ttl_s") * 1_000_000).alias("exp_at")))
+    return _alive_at(ev, _micros(as_of))
 
 
-def _live_set_based(ev: DataFrame, as_of_us: int) -> DataFrame:
+def _alive_at(ev: DataFrame, as_of_us: int) -> DataFrame:
     hard = _op("set", "setex", "del")
     last = (ev.filter(hard).groupBy("key")
               .agg(F.max_by(F.struct("op", "exp_at", "seq"), "seq").alias("_l"))
               .select("key", F.col("_l.op").alias("l_op"), F.col("_l.exp_at").alias("l_exp"), F.col("_l.seq").alias("l_seq")))
-    keys = ev.select("key").distinct().join(last, "key", "left")
+    start = ev.select("key").distinct().join(last, "key", "left").select(
+        "key", F.when(F.col("l_op") == "setex", F.col("l_exp")).alias("e0"),
+        F.coalesce(F.col("l_op").isin("set", "setex"), F.lit(False)).alias("alive0"))
     soft = (ev.filter(~hard).join(last.select("key", "l_seq"), "key", "left")
-              .filter(F.col("l_seq").isNull() | (F.col("seq") > F.col("l_seq"))))
-    soft = soft.withColumn("is_x", _op("expire")).drop("l_seq")
+              .filter(F.col("l_seq").isNull() | (F.col("seq") > F.col("l_seq"))).drop("l_seq"))
     numbered = ordinal(soft, ["seq"], ["key"], "p_all")
-    creates = ordinal(numbered.filter(~F.col("is_x")), ["seq"], ["key"], "p_a")
-    gaps = (creates.withColumn("gap", F.col("p_all") - F.col("p_a"))
-                   .groupBy("key", "gap").agg(F.max("t").alias("la")))
-    xs = ordinal(numbered.filter(F.col("is_x")), ["seq"], ["key"], "i").select("key", "i", "t", "exp_at")
-    prev = xs.select("key", (F.col("i") + 1).alias("i"), F.col("exp_at").alias("e_prev"))
-    start = keys.select("key", F.lit(1).cast("long").alias("i"),
-                        F.when(F.col("l_op") == "setex", F.col("l_exp")).alias("e0"),
-                        F.col("l_op").isin("set", "setex").alias("alive0"))
-    steps = (xs.join(prev, ["key", "i"], "left")
-               .join(gaps.select("key", (F.col("gap") + 1).alias("i"), "la"), ["key", "i"], "left")
-               .join(start, ["key", "i"], "left")
-               .withColumn("e_before", F.when(F.col("i") == 1, F.col("e0")).otherwise(F.col("e_prev"))))
-    # Previous state alive (with expiry e_before, NULL = none): this X works when the key is still
-    # alive at its time or an A revived it; previous state dead: it works when an A revived it.
-    p_true = (F.col("e_before").isNull() | (F.col("t") < F.col("e_before"))
-              | F.coalesce(F.col("la") >= F.col("e_before"), F.lit(False)))
-    q_false = F.col("la").isNotNull()
-    steps = steps.select("key", "i", "exp_at", p_true.alias("p"), q_false.alias("q"))
+    expires = ordinal(numbered.filter(_op("expire")), ["seq"], ["key"], "i").select("key", "i", "t", "exp_at")
+    others = ordinal(numbered.filter(~_op("expire")), ["seq"], ["key"], "p_other").withColumn("gap", F.col("p_all") - F.col("p_other"))
+
+    # Gap g follows the g-th expire (0: the start) and has its expiry, if the key enters it alive.
+    bounds = (expires.select("key", F.col("i").alias("gap"), F.col("exp_at").alias("e"))
+                     .unionByName(start.select("key", F.lit(0).cast("long").alias("gap"), F.col("e0").alias("e"))))
+    gone = F.min(F.when(F.col("t") >= F.col("e"), F.col("seq")))
+    made = F.max(F.when(F.col("op") != "bad", F.col("seq")))
+    gaps = (bounds.join(others.select("key", "gap", "seq", "op", "t"), ["key", "gap"], "left")
+                  .groupBy("key", "gap", "e").agg(gone.alias("gone"), made.alias("made"))
+                  .select("key", "gap", "e", F.col("gone").isNull().alias("stays"),
+                          F.coalesce(F.col("made") >= F.col("gone"), F.lit(False)).alias("anew"),
+                          F.col("made").isNotNull().alias("created")))
+
+    # p: the expire works if the one before did; q: it works if that did not.
+    steps = gaps.withColumn("i", F.col("gap") + 1).join(expires, ["key", "i"]).select(
+        "key", "i", (F.col("anew") | (F.col("stays") & (F.col("e").isNull() | (F.col("t") < F.col("e"))))).alias("p"),
+        F.col("created").alias("q"))
     const = F.col("p") == F.col("q")
-    negate = ~F.col("p") & F.col("q")
-    chain = steps.groupBy("key").agg(
-        F.max("i").alias("n_x"),
-        F.max_by(F.struct("exp_at"), "i").alias("_lastx"),
-        F.max(F.when(const, F.col("i"))).alias("j"),
-        F.max_by(F.col("p"), F.when(const, F.col("i"))).alias("j_val"))
-    negs = (steps.join(chain.select("key", "j"), "key")
-                 .filter(negate & (F.col("i") > F.coalesce(F.col("j"), F.lit(0))))
-                 .groupBy("key").agg(F.count(F.lit(1)).alias("n_neg")))
-    tail_gap = chain.select("key", F.col("n_x").alias("gap"))
-    final = (keys.join(chain, "key", "left").join(negs, "key", "left")
-                 .join(tail_gap.join(gaps, ["key", "gap"]).select("key", F.col("la").alias("la_tail")), "key", "left")
-                 .join(gaps.filter(F.col("gap") == 0).select("key", F.col("la").alias("la0")), "key", "left"))
-    n_neg = F.coalesce(F.col("n_neg"), F.lit(0))
-    base = F.when(F.col("j").isNotNull(), F.col("j_val")).otherwise(F.coalesce(F.col("l_op").isin("set", "setex"), F.lit(False)))
-    eff_last = base != ((n_neg % 2) == 1)
-    has_x = F.coalesce(F.col("n_x"), F.lit(0)) > 0
-    alive_before = F.when(has_x, eff_last).otherwise(F.coalesce(F.col("l_op").isin("set", "setex"), F.lit(False)))
-    exp_before = F.when(has_x, F.col("_lastx.exp_at")).otherwise(F.when(F.col("l_op") == "setex", F.col("l_exp")))
-    la_after = F.when(has_x, F.col("la_tail")).otherwise(F.col("la0"))
-    revived = F.coalesce(la_after >= exp_before, F.lit(False))
-    alive = F.when(alive_before, F.lit(True)).otherwise(la_after.isNotNull())
-    exp = F.when(alive_before & ~revived, exp_before)
-    out = final.select("key", alive.alias("alive"), exp.alias("exp"))
+    chain = steps.groupBy("key").agg(F.max("i").alias("n_x"), F.max(F.when(const, F.col("i"))).alias("j"),
+                                     F.max_by("p", F.when(const, F.col("i"))).alias("j_val"))
+    flips = (steps.join(chain.select("key", "j"), "key")
+                  .filter(~F.col("p") & F.col("q") & (F.col("i") > F.coalesce(F.col("j"), F.lit(0))))
+                  .groupBy("key").agg(F.count(F.lit(1)).alias("n_flips")))
+    final = start.join(chain, "key", "left").join(flips, "key", "left").withColumn("gap", F.coalesce("n_x", F.lit(0).cast("long")))
+    entered = F.coalesce("j_val", "alive0") != (F.coalesce("n_flips", F.lit(0)) % 2 == 1)
+    out = final.join(gaps, ["key", "gap"]).select(
+        "key", F.when(entered, F.col("stays") | F.col("anew")).otherwise(F.col("created")).alias("alive"),
+        F.when(entered & F.col("stays"), F.col("e")).alias("exp"))
     return (out.filter(F.col("alive") & (F.col("exp").isNull() | (F.col("exp") > F.lit(as_of_us))))
                .select("key", F.call_function("div", F.col("exp") - F.lit(as_of_us), F.lit(1_000_000)).alias("seconds_left")))
 
@@ -380,22 +313,20 @@ def build_sequences(log: DataFrame) -> DataFrame:
     return ordinal(staged, ["_side", "_o"], ["key"], "pos", start=0).select("key", "pos", "value")
 
 
-def _list_scan(batches):
+def _list_scan(batches, rows_at_once: int = 10_000):
     """Partition scan over list commands sorted by key and seq: replays each key in turn, holding
     only the current key's list, and emits its elements when the key changes."""
-    out_k, out_p, out_v = [], [], []
-    cur, items = None, []
-
-    def emit():
-        out_k.extend([cur] * len(items))
-        out_p.extend(range(len(items)))
-        out_v.extend(items)
+    def emit(key, items):
+        for at in range(0, len(items), rows_at_once):
+            part = items[at:at + rows_at_once]
+            yield pd.DataFrame({"key": pd.Series([key] * len(part), dtype="object"), "pos": range(at, at + len(part)),
+                                "value": pd.Series(part, dtype="object")})
 
+    cur, items = None, []
     for b in batches:
         for key, op, fld, val in zip(b["key"], b["op"], b["field"], b["value"]):
             if key != cur:
-                if cur is not None:
-                    emit()
+                yield from emit(cur, items)
                 cur, items = key, []
             if op == "lpush":
                 items.insert(0, val)
@@ -408,16 +339,9 @@ def _list_scan(batches):
                 if items:
                     items.pop()
             elif op == "linsert":
-                for i, x in enumerate(items):
-                    if x == fld:
-                        items.insert(i, val)
-                        break
-            elif op == "del":
-                items = []
-    if cur is not None:
-        emit()
-    yield pd.DataFrame({"key": pd.Series(out_k, dtype="object"), "pos": pd.Series(out_p, dtype="int64"),
-                        "value": pd.Series(out_v, dtype="object")})
+                if fld in items:
+                    items.insert(items.index(fld), val)
+    yield from emit(cur, items)
 
 
 def push_pop_lists(tail: DataFrame) -> DataFrame:
@@ -447,28 +371,21 @@ def push_pop_lists(tail: DataFrame) -> DataFrame:
                   .select("key", (F.col("_slot") - F.col("_lo")).cast("long").alias("pos"), "value"))
 
 
-def list_state(log: DataFrame, replay_limit: int = 100_000) -> DataFrame:
+def list_state(log: DataFrame) -> DataFrame:
     """Final lists after lpush, rpush, lpop, rpop, linsert and del (commands since the last del).
 
-    Lists with at most ``replay_limit`` remaining commands are replayed by one scan per hash
-    partition over rows sorted by key and seq (bounded work per key, no per-group overhead).  Larger lists that only push and pop go through :func:`push_pop_lists`, which spreads
-    one list over many tasks.  Larger lists with an insert are still replayed per key, because an
-    insert looks for the first element equal to its pivot in the list as it is at that moment.
+    Lists that only push and pop go through :func:`push_pop_lists`, which spreads one list over many
+    tasks.  Lists with an insert are replayed by one scan per hash partition, because an insert looks
+    for the first element equal to its pivot in the list as it is at that moment.
     """
     l = of_type(log, "list").filter(_op("lpush", "rpush", "lpop", "rpop", "linsert", "del"))
     cut = _cut(l, _op("del"))
     tail = cut.filter(F.col("_cut").isNull() | (F.col("seq") > F.col("_cut"))).select("key", "seq", "op", "field", "value")
-    kinds = tail.groupBy("key").agg(F.max(_op("linsert")).alias("_ins"), F.count(F.lit(1)).alias("_n"))
-    set_based = ~F.col("_ins") & (F.col("_n") > replay_limit)
-    simple = tail.join(kinds.filter(set_based).select("key"), "key", "left_semi")
-    replayed = tail.join(kinds.filter(~set_based).select("key"), "key", "left_semi")
+    with_insert = tail.filter(_op("linsert")).select("key").distinct()
     n = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folded = (replayed.repartition(n, "key").sortWithinPartitions("key", "seq")
-                      .mapInPandas(_list_scan, "key string, pos long, value string"))
-    # The set-based branch costs a few jobs even on no input; skip it when no list needs it.
-    if kinds.filter(set_based).limit(1).count() == 0:
-        return folded
-    return push_pop_lists(simple.drop("field")).unionByName(folded)
+    replayed = (tail.join(with_insert, "key", "left_semi").repartition(n, "key").sortWithinPartitions("key", "seq")
+                    .mapInPandas(_list_scan, "key string, pos long, value string"))
+    return push_pop_lists(tail.join(with_insert, "key", "left_anti").drop("field")).unionByName(replayed)
 
 
 def slice_sequences(seqs: DataFrame, start: int, stop: int) -> DataFrame:

@@ -143,9 +143,14 @@ def test_small_keyed_cases(spark):
 
 def test_expiry_boundary(spark):
     log = _log(spark, [("str:k", 0, "set", None, "v", None), ("str:k", 0, "expire", None, None, 10)])
-    for limit in (0, 100):
-        assert rows_of(K.live_keys(log, "2026-03-01T00:00:09Z", limit)) == [("str:k", 1)]
-        assert rows_of(K.live_keys(log, "2026-03-01T00:00:10Z", limit)) == []
+    assert rows_of(K.live_keys(log, "2026-03-01T00:00:09Z")) == [("str:k", 1)]
+    assert rows_of(K.live_keys(log, "2026-03-01T00:00:10Z")) == []
+
+
+def test_a_bad_command_drops_an_expired_key(spark):
+    log = _log(spark, [("cnt:k", 0, "set", None, "1", None), ("cnt:k", 0, "expire", None, None, 10),
+                       ("cnt:k", 12, "incrby", None, "x1", None)])
+    assert rows_of(K.live_keys(log, "2026-03-01T00:00:05Z")) == []
 
 
 def test_sets_and_ranks(spark):
@@ -158,16 +163,3 @@ def test_sets_and_ranks(spark):
                                                             ("set:y", "b", 2), ("set:y", "c", 2)]
     assert rows_of(K.intersect_members(K.set_members(log), ["set:x", "set:y"])) == [("b",)]
     assert rows_of(K.score_rank(K.latest_scores(log)).select("member", "rank")) == [("k", 1), ("m", 2), ("z", 0)]
-
-
-def test_list_state_set_based_path_on_tables(spark, odd):
-    from keelson.plans.tables import load
-    want = sorted(((k, i, v) for k, items in brute_lists(_commands(odd)).items() for i, v in enumerate(items)), key=repr)
-    assert rows_of(K.list_state(load(spark, odd, "kv_ops"), replay_limit=0)) == want
-
-
-def test_live_keys_set_based_path_on_tables(spark, odd):
-    from keelson.plans.tables import load
-    as_of = datetime(2026, 3, 31, tzinfo=timezone.utc)
-    got = rows_of(K.live_keys(load(spark, odd, "kv_ops"), as_of.isoformat(), replay_limit=0))
-    assert got == brute_live(_commands(odd), as_of.timestamp())

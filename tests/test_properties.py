@@ -37,7 +37,6 @@ def test_live_keys_equal_replay(spark, cmds, as_of_offset):
     as_of = T0 + timedelta(seconds=as_of_offset)
     want = brute_live(plain, as_of.timestamp())
     assert rows_of(K.live_keys(df, as_of.isoformat())) == want
-    assert rows_of(K.live_keys(df, as_of.isoformat(), replay_limit=0)) == want
 
 
 @settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
@@ -49,7 +48,6 @@ def test_list_state_equal_replay(spark, cmds):
     plain = [dict(zip(["key", "seq", "ts", "op", "field", "value", "ttl_s"], r)) for r in rows]
     want = sorted(((k, i, v) for k, items in brute_lists(plain).items() for i, v in enumerate(items)), key=repr)
     assert rows_of(K.list_state(df)) == want
-    assert rows_of(K.list_state(df, replay_limit=0)) == want
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
@@ -74,5 +72,4 @@ def test_push_pop_lists_equal_replay(spark, cmds):
     df = spark.createDataFrame(rows, SCHEMA)
     plain = [dict(zip(["key", "seq", "ts", "op", "field", "value", "ttl_s"], r)) for r in rows]
     want = sorted(((k, i, v) for k, items in brute_lists(plain).items() for i, v in enumerate(items)), key=repr)
-    assert rows_of(K.list_state(df, replay_limit=0)) == want
     assert rows_of(K.list_state(df)) == want

@@ -139,11 +139,17 @@ def match_all(docs: DataFrame, size: int, id_col: str = "doc_id") -> DataFrame:
 
 
 def search_then_fetch(docs: DataFrame, cells: DataFrame, field: str, text: DataFrame, text_col: str,
-                      column: tuple[str, str], size: int = 10, id_col: str = "id") -> DataFrame:
+                      column: tuple[str, str], size: int = 10, id_col: str = "id",
+                      postings: DataFrame | None = None) -> DataFrame:
     """Rank ``field`` for the query text, then fetch cell ``column = (family, qualifier)`` of each
     hit by ``rowkey = id``; hits without that cell are dropped.  The hits side has at most
     ``size`` rows and is broadcast."""
-    hits = match_query(docs.select(id_col, field), id_col, field, text, text_col, size)
+    hits = match_query(docs.select(id_col, field), id_col, field, text, text_col, size, postings)
+    return fetch_cells(hits, cells, column, id_col)
+
+
+def fetch_cells(hits: DataFrame, cells: DataFrame, column: tuple[str, str], id_col: str = "id") -> DataFrame:
+    """Add one cell to each of a few ranked ``hits``, which are broadcast."""
     fam, qual = column
     values = cells.filter((F.col("family") == fam) & (F.col("qualifier") == qual)).select(
         F.col("rowkey").alias(id_col), F.col("value").alias(qual))

@@ -22,7 +22,6 @@ FAMILY = "article"
 IMPORT_TS = 1777593600000
 # Cell qualifier -> workbook column.
 CELL_FIELDS = {"title": "title", "from": "from", "time": "time", "readCount": "readCount", "content": "content"}
-ARTICLE_FIELDS = ["title", "source", "published", "read_count", "content"]
 
 
 def import_workbooks(spark: SparkSession, workbook_dir: str, out_dir: str) -> DataFrame:
@@ -37,9 +36,14 @@ def import_workbooks(spark: SparkSession, workbook_dir: str, out_dir: str) -> Da
     return rows
 
 
-def article_documents(articles: DataFrame) -> DataFrame:
-    """One document per id: each field the greatest of its non-NULL values."""
-    return articles.groupBy("id").agg(*[F.max(c).alias(c) for c in ARTICLE_FIELDS])
+def search_imported(spark: SparkSession, store_dir: str, text: str, size: int = 10) -> DataFrame:
+    """Search the titles that :func:`import_workbooks` indexed in ``store_dir`` and fetch the content of the best hits."""
+    cells = spark.read.parquet(f"{store_dir}/cells")
+    titles = cells.filter((F.col("family") == FAMILY) & (F.col("qualifier") == "title")).select(
+        F.col("rowkey").alias("id"), F.col("value").alias("title"))
+    asked = spark.range(1).select(F.lit(text).alias("qtext"))
+    return S.search_then_fetch(titles, cells, "title", asked, "qtext", (FAMILY, "content"), size,
+                               postings=spark.read.parquet(f"{store_dir}/title_postings"))
 
 
 def first_title_token(docs: DataFrame) -> DataFrame:
@@ -51,9 +55,15 @@ def first_title_token(docs: DataFrame) -> DataFrame:
 def search_then_fetch(spark: SparkSession, table_dir: str, size: int = 10) -> DataFrame:
     """Rank titles by BM25 for a keyword, then fetch each hit's content cell by id."""
     articles = load(spark, table_dir, "articles")
-    docs = article_documents(articles).checkpoint(eager=True)
-    cells = rows_to_cells(articles, "id", {"content": "content"}, FAMILY, IMPORT_TS)
-    return S.search_then_fetch(docs, cells, "title", first_title_token(docs), "qtext", (FAMILY, "content"), size)
+    titles = articles.groupBy("id").agg(F.max("title").alias("title")).checkpoint(eager=True)
+    hits = S.match_query(titles, "id", "title", first_title_token(titles), "qtext", size).checkpoint(eager=True)
+    return fetch_articles(articles, hits)
+
+
+def fetch_articles(articles: DataFrame, hits: DataFrame) -> DataFrame:
+    """Content of the ranked ``hits``; only their articles are turned into cells."""
+    wanted = articles.select("id", "content").join(F.broadcast(hits.select("id")), "id", "left_semi")
+    return S.fetch_cells(hits, rows_to_cells(wanted, "id", {"content": "content"}, FAMILY, IMPORT_TS), (FAMILY, "content"))
 
 
 _DOCS = "(SELECT id, max(title) AS title, max(content) AS content FROM articles GROUP BY id)"

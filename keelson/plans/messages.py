@@ -43,12 +43,16 @@ def consume_records(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def process_with_checkpoint(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Copy the log to a sink; the job is stopped after its first run and restarted from its
+    """Copy the log to a sink; the job is stopped after its first batch and restarted from its
     checkpoint, and the sink still holds every record exactly once."""
-    out = fresh_dir(spark, "copy_stream")
-    for _ in range(2):
-        stream = R.consume_records(_stream(spark, table_dir, max_files=1))
-        R.write_append(stream, f"{out}/sink", f"{out}/checkpoint").awaitTermination()
+    return copy_with_restart(spark, table_path(table_dir, "messages"), fresh_dir(spark, "copy_stream"))
+
+
+def copy_with_restart(spark: SparkSession, log_path: str, out: str) -> DataFrame:
+    """Copy one batch of a log to ``out/sink``, stop, and copy the rest in a second run."""
+    for batches in (1, None):
+        stream = R.consume_records(R.table_stream(spark, log_path, max_files_per_trigger=1))
+        R.write_append(stream, f"{out}/sink", f"{out}/checkpoint", max_batches=batches).awaitTermination()
     return spark.read.parquet(f"{out}/sink")
 
 

@@ -44,34 +44,31 @@ def hourly_term_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return hourly_counts(load(spark, table_dir, "search_log"))
 
 
-def hourly_top_terms(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Flagship report: top three queries per hour of day.
-
-    Writes the report as ``hour TAB count TAB query`` lines ordered by hour and rank, and keeps
-    rows whose time has no readable hour aside in ``bad_time`` (counted per time text by
-    :func:`unreadable_search_times`).
-    """
-    log = load(spark, table_dir, "search_log")
-    out = fresh_dir(spark, "hourly_top_terms")
-    report = top_terms_per_hour(log).checkpoint(eager=True)
-    write_delimited(report, f"{out}/report", "\t", order_by=["hour", "rnk"],
-                    columns=["hour", "cnt", "query"], files=1)
+def write_hourly_report(log: DataFrame, out: str, k: int = 3) -> DataFrame:
+    """Rank the terms of every hour and write three things below ``out``: ``report`` (``hour TAB count TAB query``
+    lines ordered by hour and rank), ``bad_time`` (rows whose time has no readable hour) and ``bad_time_count``
+    (their number, a line of text).  Returns the ranked rows."""
+    report = top_terms_per_hour(log, k).checkpoint(eager=True)
+    write_delimited(report, f"{out}/report", "\t", order_by=["hour", "rnk"], columns=["hour", "cnt", "query"], files=1)
     bad = log.filter(hour_of_day("log_time").isNull())
     bad.write.mode("overwrite").parquet(f"{out}/bad_time")
+    written = log.sparkSession.read.schema(bad.schema).parquet(f"{out}/bad_time")
+    written.agg(F.count("*").cast("string")).write.mode("overwrite").text(f"{out}/bad_time_count")
     return report
 
 
+def hourly_top_terms(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
+    """Flagship report: top three queries per hour of day, written below ``out`` (a new shared folder if not given);
+    see :func:`write_hourly_report`."""
+    return write_hourly_report(load(spark, table_dir, "search_log"), out or fresh_dir(spark, "hourly_top_terms"))
+
+
 def hourly_top_terms_report(spark: SparkSession, log_path: str, out_path: str, k: int = 3) -> DataFrame:
-    """The report job over raw text logs: read tab-separated ``time, user, query, rank click,
-    url`` lines, count rows without a readable hour (kept in ``out_path/bad_time``), write
-    ``hour TAB count TAB query`` lines ordered by hour and rank to ``out_path/report``, and return
-    the ranked rows.  Short lines fail the job, as with any malformed input."""
+    """The report job over raw text logs of tab-separated ``time, user, query, rank click, url`` lines.
+
+    Short lines fail the job, as with any malformed input.  See :func:`write_hourly_report` for the outputs."""
     from keelson.sources.text import read_delimited
-    log = read_delimited(spark, log_path, "\t", SEARCH_LOG_FIELDS, on_bad="fail")
-    report = top_terms_per_hour(log, k).checkpoint(eager=True)
-    write_delimited(report, f"{out_path}/report", "\t", order_by=["hour", "rnk"], columns=["hour", "cnt", "query"], files=1)
-    log.filter(hour_of_day("log_time").isNull()).write.mode("overwrite").parquet(f"{out_path}/bad_time")
-    return report
+    return write_hourly_report(read_delimited(spark, log_path, "\t", SEARCH_LOG_FIELDS, on_bad="fail"), out_path, k)
 
 
 def hourly_distinct_users(spark: SparkSession, table_dir: str) -> DataFrame:

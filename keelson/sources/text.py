@@ -24,11 +24,13 @@ def _strip_scheme(path: str) -> str:
     return re.sub(_SCHEME, "", path)
 
 
-def _relative_path(file_path: Column, root: str) -> Column:
-    """Path of a file relative to ``root``, from the URI in ``_metadata.file_path``."""
+def _relative_path(file_path: Column, root: str, encoded: bool = True) -> Column:
+    """Path of a file relative to ``root``; ``_metadata.file_path`` is an ``encoded`` URI."""
     root_plain = _strip_scheme(root if "://" in root or root.startswith("file:") else os.path.abspath(root))
     root_plain = root_plain.rstrip("/")
-    plain = F.url_decode(F.regexp_replace(file_path, _SCHEME, ""))
+    plain = F.regexp_replace(file_path, _SCHEME, "")
+    if encoded:  # a plus sign stands for itself in a path
+        plain = F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B")))
     return F.substring(plain, len(root_plain) + 2, 1 << 30)
 
 
@@ -79,8 +81,9 @@ def read_delimited(spark: SparkSession, path: str, sep: str, fields: dict[int, t
     """Split each line on ``sep`` and cast chosen 0-based positions.
 
     ``fields`` maps position to ``(name, spark type)``.  There is no quoting and no header.  With
-    ``on_bad="drop"`` lines that are too short or fail a cast are dropped; with ``"fail"`` a bad
-    field raises (ANSI casts).
+    ``on_bad="drop"`` lines that are too short or fail a cast are dropped; with ``"fail"`` a line
+    too short for any field raises, whichever fields are used, and so does a bad field that is used
+    (ANSI casts).
     """
     lines = read_text(spark, path)
     return parse_delimited(lines, "line", sep, fields, on_bad)
@@ -90,6 +93,9 @@ def parse_delimited(df: DataFrame, col: str, sep: str, fields: dict[int, tuple[s
                     on_bad: str = "fail") -> DataFrame:
     parts = split_fields(col, sep)
     staged = df.withColumn("_parts", parts)
+    if on_bad == "fail" and fields:  # a filter stays when columns are pruned
+        short = F.concat(F.lit(f"fewer than {max(fields) + 1} fields: "), F.col(col))
+        staged = staged.filter(F.when(F.size("_parts") > max(fields), F.lit(True)).otherwise(F.raise_error(short).cast("boolean")))
     cols = []
     checks = []
     for pos, (name, typ) in sorted(fields.items()):
@@ -98,9 +104,7 @@ def parse_delimited(df: DataFrame, col: str, sep: str, fields: dict[int, tuple[s
             val = raw if typ == "string" else raw.try_cast(typ)
             checks.append(val.isNotNull())
         else:
-            # Strict lookup: a line too short for this field raises (ANSI mode), as does a bad cast.
-            strict = F.element_at(F.col("_parts"), pos + 1)
-            val = strict if typ == "string" else strict.cast(typ)
+            val = raw if typ == "string" else raw.cast(typ)
         cols.append(val.alias(name))
     out = staged.select(*cols)
     if on_bad == "drop" and checks:
@@ -188,7 +192,7 @@ def file_inventory(spark: SparkSession, path: str, recursive: bool = True) -> Da
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     files = reader.load(path)
-    return files.select(_relative_path(F.col("path"), path).alias("file_name"),
+    return files.select(_relative_path(F.col("path"), path, encoded=False).alias("file_name"),
                         F.col("length").cast("long").alias("bytes"))
 
 

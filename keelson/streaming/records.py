@@ -14,7 +14,7 @@ stopped job resumes where it stopped.
 
 from __future__ import annotations
 
-import os
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,10 +31,11 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    src = path
-    if os.path.isfile(path):
-        src = path[:-1] + f"[{path[-1]}]"
-    return reader.parquet(src)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isFile():
+        path = path[:-1] + f"[{path[-1]}]"
+    return reader.parquet(path)
 
 
 def consume_records(stream: DataFrame, topics: Sequence[str] | None = None,
@@ -79,9 +80,22 @@ def route_records(df: DataFrame, n: int, rule: str | Column = "hash", key: str =
 
 def write_append(stream: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
                  max_batches: int | None = None) -> StreamingQuery:
-    """Append a stream to a file sink with exactly-once commits; runs over all available input."""
-    return (stream.writeStream.format(fmt).option("path", sink).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
+    """Append a stream to a file sink with exactly-once commits.
+
+    Runs over all available input.  With ``max_batches=1`` it is stopped after one micro-batch; the
+    next run with the same checkpoint goes on behind it.
+    """
+    writer = stream.writeStream.format(fmt).option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
+    if max_batches is None:
+        return writer.trigger(availableNow=True).start()
+    if max_batches != 1:
+        raise ValueError("only a single micro-batch can be asked for")
+    # The first batch starts at once, the second would start after the interval.
+    query = writer.trigger(processingTime="36500 days").start()
+    while query.isActive and not query.recentProgress:
+        time.sleep(0.1)
+    query.stop()
+    return query
 
 
 def publish_records(records: DataFrame, sink: str, checkpoint: str | None = None, fmt: str = "parquet") -> DataFrame:

@@ -183,3 +183,12 @@ INDEX_LOOKUP_SQL = f"""
 WITH cur AS {_CUR}, idx AS (SELECT value AS city, rowkey FROM cur WHERE family = 'info' AND qualifier = 'city')
 SELECT * FROM cur WHERE rowkey IN (SELECT rowkey FROM idx WHERE city IN (SELECT city FROM idx WHERE starts_with(rowkey, 't')))
 """
+
+
+def rows_by_age(spark: SparkSession, table_dir: str) -> DataFrame:
+    """People aged 20 to 24, asked for in SQL through the typed row view ``cell_rows``."""
+    C.register_row_view(_current(spark, table_dir), ROW_MAPPING, "cell_rows")
+    return spark.sql("SELECT * FROM cell_rows WHERE age >= 20 AND age < 25")
+
+
+ROWS_BY_AGE_SQL = f"SELECT * FROM ({CELLS_TO_ROWS_SQL}) WHERE age >= 20 AND age < 25"

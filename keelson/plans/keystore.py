@@ -41,6 +41,11 @@ def list_state(spark: SparkSession, table_dir: str) -> DataFrame:
     return K.list_state(_log(spark, table_dir))
 
 
+def busy_list_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Final lists of the second store, whose busiest list takes a third of all commands."""
+    return K.list_state(load(spark, table_dir, "list_ops"))
+
+
 def build_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
     return K.build_sequences(_log(spark, table_dir))
 

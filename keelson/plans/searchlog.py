@@ -17,7 +17,7 @@ from keelson.operators.ranking import top_k, top_k_per_group
 from keelson.operators.reports import distinct_count, group_count
 from keelson.plans.tables import load
 from keelson.session import fresh_dir
-from keelson.sources.text import write_delimited
+from keelson.sources.text import read_lines, write_delimited
 
 SEARCH_LOG_FIELDS = {0: ("log_time", "string"), 1: ("user_id", "string"), 2: ("query", "string"),
                      3: ("rank_click", "string"), 4: ("url", "string")}
@@ -157,3 +157,79 @@ WITH c AS ({HOURLY_TERM_COUNTS_SQL}), d AS (SELECT hour, cnt, max(query) AS quer
 SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY cnt DESC) AS INTEGER) AS rnk, query, cnt
 FROM d QUALIFY rnk <= 3
 """
+
+
+# --- published reports ------------------------------------------------------------------------
+
+# Report folder: its rows, and the column that counts searches or users.
+PUBLISHED = {"hourly_top": (hourly_top_terms, "cnt"), "hourly_users": (hourly_distinct_users, "users"),
+             "hourly_volume": (hourly_volume, "searches"), "term_counts": (search_term_counts, "cnt")}
+
+
+def on_one_line(df: DataFrame) -> DataFrame:
+    """Text columns with tabs and line breaks as spaces, so that a row is one tab-separated line."""
+    return df.select([F.regexp_replace(c, "[\t\r\n]", " ").alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
+
+
+def hourly_report_lines(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
+    """Write the hourly top list to ``out`` as ``hour TAB count TAB query`` lines, and read it back: ``line_no`` from 1
+    over the whole report, and ``line``."""
+    out = out or fresh_dir(spark, "hourly_report")
+    report = top_terms_per_hour(load(spark, table_dir, "search_log"))
+    write_delimited(on_one_line(report), out, "\t", order_by=["hour", "rnk"], columns=["hour", "cnt", "query"], files=1)
+    return read_lines(spark, out).select((F.col("line_no") + 1).alias("line_no"), "line")
+
+
+def publish_search_reports(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
+    """Replace the search-log reports below ``out``, one sub-folder each, and list what the files hold: ``report``,
+    ``lines`` and ``total`` (sum of the report's count)."""
+    out = out or fresh_dir(spark, "search_reports")
+    catalogue = None
+    for name, (job, counted) in PUBLISHED.items():
+        report = job(spark, table_dir)
+        write_delimited(on_one_line(report), f"{out}/{name}")
+        count = F.split("value", "\t")[report.columns.index(counted)].cast("long")
+        found = spark.read.option("lineSep", "\n").text(f"{out}/{name}").agg(
+            F.lit(name).alias("report"), F.count("*").alias("lines"), F.coalesce(F.sum(count), F.lit(0)).alias("total"))
+        catalogue = found if catalogue is None else catalogue.unionByName(found)
+    return catalogue
+
+
+def query_click_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per query: searches, distinct users, the site clicked most (ties: the smallest) with its clicks, and the mean
+    rank of the clicked results.  Rows are counted per query and site first, so a busy query is no single task's load."""
+    log = load(spark, table_dir, "search_log").select(
+        "query", "user_id", F.substring_index("url", "/", 1).alias("site"),
+        F.when(F.col("rank_click").rlike("^[0-9]+ [0-9]+\\z"), F.substring_index("rank_click", " ", 1).cast("double")).alias("rank"))
+    sites = log.groupBy("query", "site").agg(F.count("*").alias("n"), F.sum("rank").alias("ranks"), F.count("rank").alias("n_ranks"))
+    top = F.min(F.struct((-F.col("n")).alias("less"), "site"))
+    per_query = sites.groupBy("query").agg(F.sum("n").alias("searches"), top.alias("top"),
+                                           (F.sum("ranks") / F.nullif(F.sum("n_ranks"), F.lit(0))).alias("avg_rank"))
+    users = log.select("query", "user_id").distinct().groupBy("query").agg(F.count("user_id").alias("users"))
+    return per_query.join(users, "query").select("query", "searches", "users", F.col("top.site").alias("top_site"),
+                                                 (-F.col("top.less")).alias("top_clicks"), "avg_rank")
+
+
+HOURLY_REPORT_LINES_SQL = f"""
+SELECT row_number() OVER (ORDER BY hour, rnk) AS line_no,
+       hour || chr(9) || cnt || chr(9) || regexp_replace(query, '[\t\r\n]', ' ', 'g') AS line
+FROM ({HOURLY_TOP_TERMS_SQL})
+"""
+
+PUBLISH_SEARCH_REPORTS_SQL = f"""
+SELECT 'hourly_top' AS report, count(*) AS lines, CAST(coalesce(sum(cnt), 0) AS BIGINT) AS total FROM ({HOURLY_TOP_TERMS_SQL})
+UNION ALL SELECT 'hourly_users', count(*), CAST(coalesce(sum(users), 0) AS BIGINT) FROM ({HOURLY_DISTINCT_USERS_SQL})
+UNION ALL SELECT 'hourly_volume', count(*), CAST(coalesce(sum(searches), 0) AS BIGINT) FROM ({HOURLY_VOLUME_SQL})
+UNION ALL SELECT 'term_counts', count(*), CAST(coalesce(sum(cnt), 0) AS BIGINT) FROM ({SEARCH_TERM_COUNTS_SQL})
+"""
+
+QUERY_CLICK_REPORT_SQL = """
+WITH s AS (SELECT query, user_id, split_part(url, '/', 1) AS site,
+                  CASE WHEN regexp_full_match(rank_click, '[0-9]+ [0-9]+') THEN CAST(split_part(rank_click, ' ', 1) AS DOUBLE) END AS r
+           FROM search_log),
+b AS (SELECT query, site, count(*) AS n FROM s GROUP BY query, site
+      QUALIFY row_number() OVER (PARTITION BY query ORDER BY count(*) DESC, site) = 1)
+SELECT query, count(*) AS searches, count(DISTINCT user_id) AS users, any_value(b.site) AS top_site,
+       any_value(b.n) AS top_clicks, avg(r) AS avg_rank
+FROM s JOIN b USING (query) GROUP BY query
+"""

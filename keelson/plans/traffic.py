@@ -168,3 +168,32 @@ WITH p AS ({PARSE_FLOW_LINES_SQL})
 SELECT a.file_name, a.line_no, a.line, CASE WHEN len(a.f) = 11 THEN 'values' ELSE 'fields' END AS reason
 FROM ({_FIELDS_SQL}) a ANTI JOIN p ON a.file_name = p.file_name AND a.line_no = p.line_no
 """
+
+
+def site_activity(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per web host: clicks from the search log, page views from the message log (a resent record counts once) and
+    bytes from the phone traffic.  Each log is summed on its own, so none multiplies another."""
+    clicks = load(spark, table_dir, "search_log").select(F.substring_index("url", "/", 1).alias("host"))
+    views = (load(spark, table_dir, "messages").filter(F.col("topic") == "page_views")
+             .select(F.get(F.split("value", "\t", -1), 3).alias("host"), "producer_id", "producer_seq").distinct())
+    traffic = good_traffic(load(spark, table_dir, "flow_lines")).filter("_ok").select(_f(4).alias("host"), "up_bytes", "down_bytes")
+    none = F.lit(0).cast("long")
+    parts = [clicks.groupBy("host").agg(F.count("*").alias("clicks"), none.alias("page_views"), none.alias("up_bytes"), none.alias("down_bytes")),
+             views.groupBy("host").agg(none.alias("clicks"), F.count("*").alias("page_views"), none.alias("up_bytes"), none.alias("down_bytes")),
+             traffic.groupBy("host").agg(none.alias("clicks"), none.alias("page_views"), F.sum("up_bytes").alias("up_bytes"),
+                                         F.sum("down_bytes").alias("down_bytes"))]
+    together = parts[0].unionByName(parts[1]).unionByName(parts[2]).filter(F.col("host") != "")
+    return together.groupBy("host").agg(*[F.sum(c).alias(c) for c in ("clicks", "page_views", "up_bytes", "down_bytes")])
+
+
+SITE_ACTIVITY_SQL = f"""
+WITH c AS (SELECT split_part(url, '/', 1) AS host, count(*) AS n FROM search_log GROUP BY 1),
+v AS (SELECT host, count(*) AS n FROM (SELECT DISTINCT string_split(value, chr(9))[4] AS host, producer_id, producer_seq
+                                       FROM messages WHERE topic = 'page_views') GROUP BY host),
+t AS (SELECT f[5] AS host, sum(CAST(f[9] AS BIGINT)) AS up, sum(CAST(f[10] AS BIGINT)) AS down FROM ({_FIELDS_SQL})
+      WHERE len(f) = 11 AND {_DIG.format(c='f[7]')} AND {_DIG.format(c='f[8]')} AND {_DIG.format(c='f[9]')}
+        AND {_DIG.format(c='f[10]')} GROUP BY f[5])
+SELECT host, coalesce(c.n, 0) AS clicks, coalesce(v.n, 0) AS page_views, CAST(coalesce(t.up, 0) AS BIGINT) AS up_bytes,
+       CAST(coalesce(t.down, 0) AS BIGINT) AS down_bytes
+FROM c FULL JOIN v USING (host) FULL JOIN t USING (host) WHERE host <> ''
+"""

@@ -14,6 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,9 +42,12 @@ def learn(docs: DataFrame, label: Column, per_language: int = 5000, max_words: i
     frequent words and ``max_grams`` most frequent n-grams of each length, per language.
     """
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), label.alias("lang")).where("lang is not null and text is not null")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n")).withColumnRenamed("lang", "of")
+    sizes = labelled.groupBy("lang").count().collect()  # one row per language
+    if not sizes:
+        return {"langs": [], "units": {}}
     share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
-    sample = labelled.join(sizes, F.col("lang") == F.col("of")).where(share < per_language / F.col("n")).select("lang", "text")
+    wanted = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], per_language / r["count"])])
+    sample = labelled.where(share < wanted[F.col("lang")]).select("lang", "text")
 
     def count_words(batches: Iterator[pd.DataFrame]):
         counts: dict[str, Counter] = {}
@@ -67,17 +72,16 @@ def learn(docs: DataFrame, label: Column, per_language: int = 5000, max_words: i
     rank = F.row_number().over(Window.partitionBy("lang", "n").orderBy(F.desc("c"), "unit"))
     most = F.when(F.col("n") == 0, max_words).otherwise(max_grams)
     top = by_word.unionByName(by_gram).withColumn("rank", rank).where(F.col("rank") <= max(max_words, max_grams)).where(F.col("rank") <= most)
-    found = top.select("lang", "n", "unit", "c").toPandas()  # bounded by max_words and max_grams per language
-
-    langs = sorted(found["lang"].unique())
-    units: dict[int, dict[str, np.ndarray]] = {n: {} for n in (0, *ORDERS)}
-    for lang, n, unit, c in found.itertuples(index=False):
-        units[n].setdefault(unit, np.zeros(len(langs), np.float32))[langs.index(lang)] = c
-    for table in units.values():
-        if table:
-            counts = np.array(list(table.values()), np.float32)
-            logs = np.log((counts + 0.1) / (counts.sum(axis=0) + 0.1 * len(counts)))
-            table.update(zip(table, logs.astype(np.float32)))
+    found = top.select("lang", "n", "unit", "c").toArrow()  # bounded by max_words and max_grams per language
+
+    langs = sorted(r["lang"] for r in sizes)
+    units = {}
+    for n in (0, *ORDERS):
+        part = found.filter(pc.equal(found["n"], n)).combine_chunks()
+        names = pc.unique(part["unit"])
+        counts = np.zeros((len(names), len(langs)), np.float32)
+        counts[pc.index_in(part["unit"], names).to_numpy(), pc.index_in(part["lang"], pa.array(langs, pa.string())).to_numpy()] = part["c"].to_numpy()
+        units[n] = names, np.log((counts + 0.1) / (counts.sum(axis=0) + 0.1 * len(counts)))
     return {"langs": langs, "units": units}
 
 
@@ -85,9 +89,9 @@ class LanguageScorer:
     """Scores texts; remembers the scores of up to ``max_seen`` unseen words."""
 
     def __init__(self, model: dict, discount: float = 0.4, max_seen: int = 500_000):
-        self.langs, self.units = model["langs"], model["units"]
+        self.langs = model["langs"]
+        self.units = {n: (dict(zip(names.to_pylist(), range(len(names)))), logs) for n, (names, logs) in model["units"].items()}
         self.step, self.max_seen = math.log(discount), max_seen
-        self.known = self.units[0]
         self.seen: dict[str, np.ndarray] = {}
 
     def back_off(self, word: str) -> np.ndarray:
@@ -95,9 +99,10 @@ class LanguageScorer:
         if score is None:
             score = np.zeros(len(self.langs), np.float32)
             for depth, n in enumerate(ORDERS, 1):
-                found = [self.units[n][g] for g in grams(word, n) if g in self.units[n]]
+                places, logs = self.units[n]
+                found = [places[g] for g in grams(word, n) if g in places]
                 if found:
-                    score = np.mean(found, axis=0) + self.step * depth
+                    score = logs[found].mean(axis=0) + self.step * depth
                     break
             if len(self.seen) >= self.max_seen:
                 self.seen.clear()
@@ -108,9 +113,13 @@ class LanguageScorer:
         counts = Counter(letter_words(text)) if text else None
         if not counts or not self.langs:
             return UNKNOWN, 0.0
-        known, back_off = self.known, self.back_off
-        scores = [known[w] if w in known else back_off(w) for w in counts]
-        total = np.fromiter(counts.values(), np.float32, len(counts)) @ np.array(scores)
+        places, logs = self.units[0]
+        at = np.fromiter((places.get(w, -1) for w in counts), np.int64, len(counts))
+        times = np.fromiter(counts.values(), np.float32, len(counts))
+        total = times[at >= 0] @ logs[at[at >= 0]]
+        for word, i in zip(counts, at.tolist()):
+            if i < 0:
+                total = total + counts[word] * self.back_off(word)
         chances = np.exp(total - total.max())
         best = int(total.argmax())
         return self.langs[best], float(chances[best] / chances.sum())

@@ -54,10 +54,20 @@ def _after(a: Column, b: Column) -> Column:
     return a.isNotNull() & (b.isNull() | (a > b))
 
 
+def with_key_facts(log: DataFrame, facts: DataFrame, parts: int = 16) -> DataFrame:
+    """Add the columns of ``facts`` (at most one row per key) to the commands.
+
+    The facts are repeated ``parts`` times and each command meets one of the copies, so the commands
+    of a busy key are joined in that many tasks and not in one.
+    """
+    copies = facts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = log.withColumn("_part", F.pmod(F.xxhash64("seq"), F.lit(parts)).cast("int"))
+    return dealt.join(copies, ["key", "_part"], "left").drop("_part")
+
+
 def _cut(log: DataFrame, reset: Column, name: str = "_cut") -> DataFrame:
     """Add ``name``: the seq of each key's last command matching ``reset`` (NULL if none)."""
-    cuts = log.groupBy("key").agg(_last_seq(reset).alias(name))
-    return log.join(cuts, "key")
+    return with_key_facts(log, log.filter(reset).groupBy("key").agg(F.max("seq").alias(name)))
 
 
 # --- strings and counters -------------------------------------------------------------------
@@ -166,7 +176,7 @@ def _alive_at(ev: DataFrame, as_of_us: int) -> DataFrame:
     start = ev.select("key").distinct().join(last, "key", "left").select(
         "key", F.when(F.col("l_op") == "setex", F.col("l_exp")).alias("e0"),
         F.coalesce(F.col("l_op").isin("set", "setex"), F.lit(False)).alias("alive0"))
-    soft = (ev.filter(~hard).join(last.select("key", "l_seq"), "key", "left")
+    soft = (with_key_facts(ev.filter(~hard), last.select("key", "l_seq"))
               .filter(F.col("l_seq").isNull() | (F.col("seq") > F.col("l_seq"))).drop("l_seq"))
     numbered = ordinal(soft, ["seq"], ["key"], "p_all")
     expires = ordinal(numbered.filter(_op("expire")), ["seq"], ["key"], "i").select("key", "i", "t", "exp_at")

@@ -45,7 +45,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, rep
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, repeats: float = 2,
                 keep: Sequence[str] = (), id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                block: int = 32, shard_words: int = 4_000_000, shard_docs: int = 100_000, seed: int = 17) -> DataFrame:
+                block: int = 32, shard_words: int = 200_000, shard_docs: int = 2000, seed: int = 17) -> DataFrame:
     """How many words the mix takes of every document.
 
     Returns the id, ``size`` (words), ``source_size``, ``target`` (of its source) and ``taken``: whole

@@ -40,12 +40,12 @@ def test_counts_combine_before_shuffle(spark, sf001):
     assert "partial_count" in plan(searchlog.search_term_counts(spark, sf001))
 
 
-@pytest.mark.parametrize("job", [searchlog.hourly_top_terms, listings.secondary_sort, traffic.flow_totals,
-                                 corpus.word_count, celltable.cells_to_rows, docindex.match_query,
+@pytest.mark.parametrize("job", [searchlog.query_click_report, listings.price_summary, traffic.site_activity,
+                                 corpus.explode_tokens, celltable.cells_to_rows, docindex.match_query,
                                  keystore.counter_totals, keystore.live_keys, keystore.score_rank])
 def test_no_python_in_builtin_jobs(spark, sf001, job):
     p = plan(job(spark, sf001))
-    assert "Python" not in p and "ArrowEval" not in p
+    assert not any(x in p for x in ("Python", "Pandas", "Arrow"))
 
 
 def test_user_code_runs_as_arrow_batches(spark, sf001):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -29,24 +29,68 @@ SIDE_WORDS = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|co
     footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|search|share|sharing|
     sidebar|signup|site-header|social|sponsor\w*|subscribe|widgets?)(?:$|[\s_-])""", re.I | re.X)
 
+# Elements nest this deep at most, as in browsers; what is nested deeper counts as being beside.
+MAX_DEPTH = 500
+
+MARKUP = re.compile(r"<(?:(/?)([a-zA-Z][^\s/>]*)|[!?/])")
+# The rest of a start tag; a ">" in a quoted value does not end it.
+TAG_REST = re.compile(r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|))*+>""")
+ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
+RAW_TEXT = {t: re.compile(f"</{t}(?=[\\s/>])", re.I) for t in ("script", "style", "textarea", "title")}
+
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "points", "length", "linked", "side")
+    __slots__ = ("tag", "parent", "parts", "points", "length", "linked", "side", "depth")
 
     def __init__(self, tag: str, parent: Node | None, side: bool = False):
         self.tag, self.parent, self.side = tag, parent, side
+        self.depth = parent.depth + 1 if parent else 0
         self.parts: list = []  # strings and nodes in page order
         self.points = 0.0
         self.length = self.linked = 0
 
 
-class TreeBuilder(HTMLParser):
+class TreeBuilder:
     """Builds the tree as browsers do for the common slips: unclosed paragraphs, items and cells."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
 
+    def read(self, html: str) -> None:
+        """Add a page.  Markup that never ends is skipped alone, so that the text behind it counts."""
+        at = 0
+        unended = set()
+        while found := MARKUP.search(html, at):
+            self.add_text(html[at:found.start()])
+            closing, tag = found.groups()
+            if tag and not closing:
+                rest = TAG_REST.match(html, found.end())
+                at = rest.end() if rest else html.find(">", found.end()) + 1
+                if not at:  # no tag ends from here on
+                    at = found.start()
+                    break
+                tag = tag.lower()
+                inside = html[found.end():at - 1]
+                self.start(tag, {k.lower(): unescape(v.strip("\"'")) for k, v in ATTRIBUTE.findall(inside)}, inside.endswith("/"))
+                if tag in RAW_TEXT:
+                    end = RAW_TEXT[tag].search(html, at)
+                    at = end.start() if end else len(html)
+                continue
+            ends_with = next((e for s, e in (("<!--", "-->"), ("<![CDATA[", "]]>")) if html.startswith(s, found.start())), ">")
+            end = -1 if ends_with in unended else html.find(ends_with, found.start() + 2)
+            if end < 0:
+                unended.add(ends_with)
+                at = found.start() + (4 if ends_with == "-->" else 2)
+            else:
+                at = end + len(ends_with)
+                if tag:
+                    self.end(tag.lower())
+        self.add_text(html[at:])
+
+    def add_text(self, text: str) -> None:
+        if text:
+            self.at.parts.append(unescape(text))
+
     def close_until(self, names: set[str], scopes: set[str]) -> None:
         node = self.at
         while node.parent and node.tag not in scopes:
@@ -55,25 +99,20 @@ class TreeBuilder(HTMLParser):
                 return
             node = node.parent
 
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag: str, attributes: dict[str, str], closed: bool) -> None:
         if tag in BLOCKS:
             self.close_until({"p"}, SCOPES)
         if tag in CLOSES:
             self.close_until(CLOSES[tag], SCOPES - CLOSES[tag] - {"td", "th"})
-        marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
+        marks = " ".join(attributes[k] for k in ("class", "id", "role") if attributes.get(k))
+        hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         side = tag in DROPPED or hidden or tag not in ("html", "body", "main") and bool(marks and SIDE_WORDS.search(marks))
         node = Node(tag, self.at, side)
         self.at.parts.append(node)
-        if tag not in VOID:
+        if tag not in VOID and not (closed and tag not in BLOCKS) and (side or node.depth < MAX_DEPTH):
             self.at = node
 
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID and tag not in BLOCKS and self.at.parent and self.at.tag == tag:
-            self.at = self.at.parent
-
-    def handle_endtag(self, tag):
+    def end(self, tag: str) -> None:
         node = self.at
         while node.parent and node.tag != tag:
             if node.tag in SCOPES and tag not in SCOPES and tag not in BLOCKS:
@@ -82,9 +121,6 @@ class TreeBuilder(HTMLParser):
         if node.parent:
             self.at = node.parent
 
-    def handle_data(self, data):
-        self.at.parts.append(data)
-
 
 def in_article(node: Node) -> bool:
     while node:
@@ -140,11 +176,7 @@ def blocks(root: Node) -> list[tuple[Node, str, int]]:
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one per line."""
     builder = TreeBuilder()
-    try:
-        builder.feed(html or "")
-        builder.close()
-    except AssertionError:  # a malformed declaration; what was read before it counts
-        pass
+    builder.read(html or "")
     found = blocks(builder.root)
     containers: dict[int, Node] = {}
     for block, text, linked in found:

@@ -111,7 +111,8 @@ class LanguageScorer:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         counts = Counter(letter_words(text)) if text else None
-        if not counts or not self.langs:
+        # Words may also be made of number signs such as fractions.
+        if not counts or not self.langs or not any(c.isalpha() for w in counts for c in w):
             return UNKNOWN, 0.0
         places, logs = self.units[0]
         at = np.fromiter((places.get(w, -1) for w in counts), np.int64, len(counts))

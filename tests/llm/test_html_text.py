@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -42,3 +44,17 @@ def test_odd_rows(spark):
     found = sorted(extract_text(pages).collect(), key=lambda r: r.n_chars)
     assert [(r.text, r.n_chars) for r in found] == [("", 0), ("", 0), (LONG, len(LONG)), (LONG, len(LONG))]
     assert extract_text(pages.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("slip", ["<![foo[bar]]>", "<![if IE]>", "<![", "<!-- never closed ", "<!>", "</>", "<?php x ?>", "<![CDATA[x]]>", "<a title='x"])
+def test_malformed_markup_does_not_cost_the_rest_of_the_page(slip):
+    long = "Some sentences, with commas, that are long enough to count as an article of their own. " * 2
+    text = main_text(f"<body><article><p>First. {long}</p>{slip}<p>Second. {long}</p></article></body>")
+    assert "First." in text and "Second." in text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a b='", "<!--", "<div>", "<", "</b", "<script>", "<div><p>word, "])
+def test_endless_slips_take_time_in_proportion_to_the_page(part):
+    start = time.process_time()
+    main_text(part * 20_000)
+    assert time.process_time() - start < 20

@@ -38,3 +38,9 @@ def test_a_bounded_model_still_tells_languages(spark):
     assert all(len(names) <= 180 for names, _ in model["units"].values())
     found = identify_languages(docs, model)
     assert found.where("lang_pred = lang").count() == len(rows)
+
+
+def test_numbers_and_fractions_have_no_language(spark):
+    docs = spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(TEXTS.items())], "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([("½ ² 12 _ !",), ("½ a",)], "text string")
+    assert [r.lang_pred == "und" for r in identify_languages(asked, learn(docs, F.col("lang"))).collect()] == [True, False]

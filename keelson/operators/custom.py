@@ -1,9 +1,8 @@
 """User code over records and groups, run as Arrow-batched pandas on the executors.
 
 * :func:`flat_map_rows` - user code turns each record into zero or more records (``mapInPandas``).
-* :func:`reduce_groups` - user code sees all values of one group, optionally ordered
-  (``groupBy().applyInPandas``).  One group must fit in a task's memory; pre-aggregate with
-  built-in functions first when a group can be very large.
+* :func:`reduce_groups` - user code sees all values of one group, optionally ordered, batch by
+  batch (``groupBy().applyInPandas``), so a group may be larger than a task's memory.
 """
 
 from __future__ import annotations
@@ -35,14 +34,16 @@ def flat_map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
     return df.mapInPandas(run, schema)
 
 
-def reduce_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+def reduce_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[Iterator[pd.DataFrame]], Iterable[pd.DataFrame]],
                   schema: str, order_by: Sequence[str] = ()) -> DataFrame:
-    """Apply ``fn`` to each group's rows (sorted by ``order_by`` when given)."""
-    order = list(order_by)
+    """Apply ``fn`` to the batches of each group's rows, in the order of ``order_by`` when given.
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        if order:
-            pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        return fn(pdf)
+    Spark sorts the rows, spilling to disk where needed.  One task works through a group; sum up with
+    built-in functions first where most rows share a key.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from fn(batches)
 
+    if order_by:  # the grouping keeps an order that begins with its keys
+        df = df.repartition(*keys).sortWithinPartitions(*keys, *order_by)
     return df.groupBy(*keys).applyInPandas(run, schema)

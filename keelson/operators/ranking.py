@@ -80,6 +80,21 @@ def ordinal(df: DataFrame, order: Sequence, partition_by: Sequence[str] = (), na
                         *[f"_ord_k_{i}" for i in range(len(keys))]))
 
 
+def sort_values(df: DataFrame, order: Sequence, name: str = "pos", block: int = 100_000) -> DataFrame:
+    """Every row with its 1-based position in ``order``, for tables of nothing but ordering columns.
+
+    Equal rows are counted before the shuffle, only the distinct ones are sorted, and each gives its
+    copies back in blocks that are dealt out evenly.  So a value that makes up a large part of the
+    table burdens no task.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = running_sum(df.groupBy(*df.columns).agg(F.count("*").alias("_n")), {"_last": F.col("_n")}, order)
+    starts = F.sequence(F.col("_last") - F.col("_n") + 1, F.col("_last"), F.lit(block).cast("long"))
+    blocks = placed.withColumn("_from", F.explode(starts)).repartition(n, "_from")
+    places = F.sequence("_from", F.least(F.col("_from") + (block - 1), F.col("_last")))
+    return blocks.withColumn(name, F.explode(places)).select(name, *df.columns)
+
+
 def paginate(df: DataFrame, order: Sequence, offset: int, size: int, name: str = "pos") -> DataFrame:
     """One page (``offset``, ``size``) of a total order, with 1-based positions in that order."""
     page = df.orderBy(*_cols(order)).offset(offset).limit(size) if offset else \

@@ -7,22 +7,29 @@ are left out; price statistics use rows with a price.  Repeated rows count each
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.report import format_report
 from keelson.operators.custom import reduce_groups as run_per_group
-from keelson.operators.ranking import ordinal
+from keelson.operators.ranking import ordinal, sort_values
 from keelson.operators.reports import group_count, value_summary
 from keelson.plans.tables import load
 from keelson.session import fresh_dir
-from keelson.sources.text import write_delimited, write_routed
+from keelson.sources.text import read_text, write_delimited, write_routed
 
 # Labels of the per-district price report line: district, listings, total, average, highest,
 # lowest price.
 REPORT_LABELS = ("地区:", "总房数:", "总价:", "平均价:", "最高价:", "最低价:")
 
+# Fields of a line of raw listing text, in order.
+LISTING_TYPES = {"listing_id": "long", "title": "string", "community": "string", "district": "string", "layout": "string",
+                 "area_sqm": "double", "price": "int", "unit_price": "int", "floor_level": "string", "built_year": "int",
+                 "listed_on": "date"}
+
 
 def _listings(spark, table_dir, *cols) -> DataFrame:
     return load(spark, table_dir, "listings").select(*cols).filter(F.col("district").isNotNull())
@@ -81,12 +88,12 @@ def _pairs(spark, table_dir) -> DataFrame:
 
 def secondary_sort(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every (district, price) pair by district, then price; positions over the whole sort."""
-    return ordinal(_pairs(spark, table_dir), [F.asc("district"), F.asc("price")]).select("pos", "district", "price")
+    return sort_values(_pairs(spark, table_dir), [F.asc("district"), F.asc("price")])
 
 
 def secondary_sort_desc(spark: SparkSession, table_dir: str) -> DataFrame:
     """District descending, then price ascending."""
-    return ordinal(_pairs(spark, table_dir), [F.desc("district"), F.asc("price")]).select("pos", "district", "price")
+    return sort_values(_pairs(spark, table_dir), [F.desc("district"), F.asc("price")])
 
 
 def format_price_report(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -97,14 +104,19 @@ def format_price_report(spark: SparkSession, table_dir: str) -> DataFrame:
     return report
 
 
-def _summary_of_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    prices = pdf["price"].dropna().astype("int64")
-    if prices.empty:
-        return pd.DataFrame(columns=["district", "cnt", "sum_price", "avg_price", "max_price", "min_price"])
-    total = int(prices.sum())
-    return pd.DataFrame([{"district": pdf["district"].iloc[0], "cnt": len(prices), "sum_price": total,
-                          "avg_price": total // len(prices), "max_price": int(prices.max()),
-                          "min_price": int(prices.min())}])
+def _summary_of_group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Price summary of one district whose rows come in the order of their prices."""
+    count = total = 0
+    for batch in batches:
+        prices = batch["price"].dropna().astype("int64")
+        if len(prices):
+            lowest = lowest if count else int(prices.iloc[0])
+            highest = int(prices.iloc[-1])
+            count, total = count + len(prices), total + int(prices.sum())
+            district = batch["district"].iloc[0]
+    if count:
+        yield pd.DataFrame([{"district": district, "cnt": count, "sum_price": total, "avg_price": total // count,
+                             "max_price": highest, "min_price": lowest}])
 
 
 def reduce_groups(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -115,6 +127,31 @@ def reduce_groups(spark: SparkSession, table_dir: str) -> DataFrame:
                          order_by=["price"])
 
 
+def load_listing_text(spark: SparkSession, text_dir: str, table: str, quarantine: str | None) -> DataFrame:
+    """Load comma-separated listings, eleven fields a line and no quoting, into the new Parquet folder ``table``.
+
+    An empty field is null.  Lines with another number of fields, or a number or date that does not read as
+    one, go unchanged to the new text folder ``quarantine``; without one, the first such line fails the load.
+    """
+    lines = read_text(spark, text_dir).withColumn("fields", F.split("line", ",", -1))
+    values = {}
+    fits = F.size("fields") == len(LISTING_TYPES)
+    for i, (name, kind) in enumerate(LISTING_TYPES.items()):
+        raw = F.nullif(F.get("fields", F.lit(i)), F.lit(""))
+        values[name] = raw if kind == "string" else raw.try_cast(kind)
+        if kind != "string":
+            fits &= raw.isNull() | values[name].isNotNull()
+    if quarantine is None:
+        bad = F.concat(F.lit("not a listing: "), F.col("line"))
+        good = lines.filter(F.when(fits, F.lit(True)).otherwise(F.raise_error(bad).cast("boolean")))
+    else:
+        good = lines.filter(fits)
+        lines.filter(~fits).select("line").write.text(quarantine)
+    loaded = good.select(*[v.alias(name) for name, v in values.items()])
+    loaded.write.parquet(table)
+    return spark.read.schema(loaded.schema).parquet(table)
+
+
 _PRICED = "SELECT district, price FROM listings WHERE district IS NOT NULL AND price IS NOT NULL"
 
 LISTING_COUNTS_SQL = "SELECT district, count(*) AS listings FROM listings WHERE district IS NOT NULL GROUP BY district"

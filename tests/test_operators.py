@@ -1,9 +1,11 @@
 """Small made-up inputs for the general operators, with hand-worked expected results."""
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from keelson.functions.report import format_report
 from keelson.operators import cells as C
+from keelson.operators import custom as CU
 from keelson.operators import documents as D
 from keelson.operators import keyed as K
 from keelson.operators import ranking as RK
@@ -196,3 +198,26 @@ def test_digit_range_pattern_matches_exact_limits():
         cases += [str(rnd.randint(0, limit * 3)) for _ in range(2000)]
         for c in cases:
             assert bool(rx.match(c)) == (int(c) <= limit), (limit, c)
+
+
+def test_equal_values_are_sorted_without_meeting_in_one_task(spark):
+    values = spark.range(3000).select(F.when(F.col("id") % 3 > 0, 5).otherwise(F.col("id") % 11).alias("v"))
+    placed = RK.sort_values(values, [F.desc("v")], block=100)
+    assert [(r.pos, r.v) for r in placed.orderBy("pos").collect()] == list(enumerate(sorted((r.v for r in values.collect()), reverse=True), 1))
+    shares = [r["count"] for r in placed.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(shares) < 1500
+
+
+def test_groups_come_in_order_and_in_batches(spark):
+    def gaps(batches):
+        last, n, batch_count = None, 0, 0
+        for batch in batches:
+            values = ([] if last is None else [last]) + batch["v"].tolist()
+            assert values == sorted(values)
+            last, n, batch_count = values[-1], n + len(batch), batch_count + 1
+            key = batch["g"].iloc[0]
+        yield pd.DataFrame({"g": [key], "n": [n], "batches": [batch_count]})
+
+    df = spark.range(30_000).select((F.col("id") % 2).alias("g"), (F.col("id") * 7 % 30_011).alias("v"))
+    found = CU.reduce_groups(df, ["g"], gaps, "g long, n long, batches long", order_by=["v"]).collect()
+    assert sorted((r.g, r.n) for r in found) == [(0, 15_000), (1, 15_000)] and all(r.batches > 1 for r in found)

@@ -1,3 +1,5 @@
+import datetime
+
 import pytest
 
 from keelson.plans import listings as L
@@ -40,3 +42,18 @@ def test_split_fields_drops_trailing_empties(spark):
     df = spark.createDataFrame([("a  b ",), ("",), ("  ",), ("x\t\r",)], "s string")
     got = [r[0] for r in df.select(split_fields("s", " ")).collect()]
     assert got == [["a", "", "b"], [""], [], ["x\t\r"]]
+
+
+def test_listing_text_is_loaded_or_set_aside(spark, tmp_path):
+    good = ["1,flat, Elm ,north,2-1,80.5,300,37267,,1999,2026-03-01", ",,,,,,,,,,", ",,,,,,,,,,"]
+    bad = ["2,flat, with a comma,Elm,north,2-1,80.5,300,37267,,1999,2026-03-01", "3,flat,Elm,north,2-1,large,300,37267,,1999,2026-03-01",
+           "4,flat", "", "5,a,b,c,d,1,1,1,e,1999,2026-13-01"]
+    (tmp_path / "text").mkdir()
+    (tmp_path / "text" / "a.csv").write_text("\n".join(good + bad) + "\n")
+    table, aside = str(tmp_path / "table"), str(tmp_path / "aside")
+    rows = L.load_listing_text(spark, str(tmp_path / "text"), table, aside).collect()
+    first = (1, "flat", " Elm ", "north", "2-1", 80.5, 300, 37267, None, 1999, datetime.date(2026, 3, 1))
+    assert sorted(map(tuple, rows), key=repr) == sorted([first, (None,) * 11, (None,) * 11], key=repr)
+    assert sorted(r.value for r in spark.read.text(aside).collect()) == sorted(bad)
+    with pytest.raises(Exception, match="not a listing"):
+        L.load_listing_text(spark, str(tmp_path / "text"), str(tmp_path / "strict"), None)

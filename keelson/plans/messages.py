@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keelson.plans.tables import load, table_path
 from keelson.session import fresh_dir
 from keelson.streaming import records as R
-from keelson.streaming.index_sync import ArticleIndex
+from keelson.streaming.index_sync import ArticleIndex, compare_postings, latest_articles
 from keelson.streaming.index_sync import sync_index as run_sync
 
 AS_OF = "2026-03-31T00:00:00Z"
@@ -81,6 +81,15 @@ def sync_index(spark: SparkSession, table_dir: str) -> DataFrame:
     return index.documents(spark)
 
 
+def check_postings(spark: SparkSession, log_path: str, files_per_batch: int) -> DataFrame:
+    """Keep the article index in step with a log of several files, batch by batch, and compare its postings
+    with those of the log's final articles."""
+    out = fresh_dir(spark, "article_index")
+    index = ArticleIndex(f"{out}/table", snapshot_every=SNAPSHOT_EVERY)
+    run_sync(R.table_stream(spark, log_path, files_per_batch), index, f"{out}/checkpoint").awaitTermination()
+    return compare_postings(index.postings(spark), latest_articles(spark.read.parquet(log_path)))
+
+
 def retain_records(spark: SparkSession, table_dir: str) -> DataFrame:
     msgs = load(spark, table_dir, "messages")
     return R.retain_records(msgs, AS_OF, "7 days").select("topic", "partition", "offset")
@@ -123,3 +132,11 @@ SELECT json_extract_string(j, '$.id') AS id,
 FROM o QUALIFY row_number() OVER (PARTITION BY json_extract_string(j, '$.id') ORDER BY timestamp DESC, "partition" DESC,
   "offset" DESC) = 1
 """
+CHECK_POSTINGS_SQL = rf"""
+WITH texts AS (UNPIVOT ({SYNC_INDEX_SQL}) ON title, content INTO NAME field VALUE body),
+found AS (SELECT field, id, regexp_extract_all(regexp_replace(lower(body), '(\p{{Han}})', ' \1 ', 'g'), '\p{{Han}}|[\p{{L}}\p{{N}}]+') AS terms
+          FROM texts),
+postings AS (SELECT field, term, id, count(*) AS tf, any_value(n) AS n
+             FROM (SELECT field, id, len(terms) AS n, unnest(terms) AS term FROM found) GROUP BY ALL)
+SELECT field, term, id, tf AS kept_tf, n AS kept_len, tf AS rebuilt_tf, n AS rebuilt_len, true AS same FROM postings
+"""

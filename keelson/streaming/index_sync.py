@@ -104,6 +104,25 @@ class ArticleIndex:
                  .select("field", "term", "id", "tf", "doc_len").distinct())
 
 
+def compare_postings(kept: DataFrame, articles: DataFrame) -> DataFrame:
+    """Postings ``kept`` up to date beside those built afresh from the current ``articles``.
+
+    One row per posting of either side: ``field, term, id``, the counts of both (null where a side lacks
+    the posting) and ``same``.
+    """
+    def named(postings: DataFrame, side: str) -> DataFrame:
+        return postings.select("field", "term", "id", F.col("tf").alias(f"{side}_tf"), F.col("doc_len").alias(f"{side}_len"))
+
+    both = named(kept, "kept").join(named(build_postings(articles, "id", ["title", "content"]), "rebuilt"), ["field", "term", "id"], "full")
+    same = (F.col("kept_tf") == F.col("rebuilt_tf")) & (F.col("kept_len") == F.col("rebuilt_len"))
+    return both.withColumn("same", F.coalesce(same, F.lit(False)))
+
+
+def latest_articles(records: DataFrame, topic: str = "article_updates") -> DataFrame:
+    """Current ``id, title, content`` of a whole log, read at once."""
+    return _winners(parse_updates(records.filter(F.col("topic") == topic))).select("id", "title", "content")
+
+
 def sync_index(stream: DataFrame, index: ArticleIndex, checkpoint: str, topic: str = "article_updates") -> StreamingQuery:
     """Run the update stream into ``index`` over all available input."""
     updates = stream.filter(F.col("topic") == topic)

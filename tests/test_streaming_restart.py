@@ -6,9 +6,10 @@ from datetime import datetime, timezone
 
 import pytest
 
+from keelson.plans.messages import check_postings
 from keelson.session import fresh_dir
 from keelson.streaming import records as R
-from keelson.streaming.index_sync import ArticleIndex, sync_index
+from keelson.streaming.index_sync import ArticleIndex, compare_postings, sync_index
 from tests.conftest import rows_of
 
 SCHEMA = ("topic string, partition int, offset long, key string, value string, timestamp timestamp, "
@@ -112,3 +113,21 @@ def test_index_snapshots_give_the_same_documents(spark):
     assert rows_of(snapped.documents(spark)) == rows_of(plain.documents(spark))
     assert rows_of(snapped.postings(spark)) == rows_of(plain.postings(spark))
     assert R.complete_snapshots(spark, f"{base}/b/version_snapshots") == [2, 4]
+
+
+def test_kept_postings_equal_rebuilt_ones_after_an_update(spark, tmp_path):
+    # Made-up updates: the second file replaces an article of the first.
+    log = str(tmp_path / "log")
+    for i, body in enumerate(['{"id":"a","title":"old fox","content":"fox fox"}', '{"id":"a","title":"new fox"}']):
+        ts = datetime(2026, 3, 1, i, tzinfo=timezone.utc)
+        rows = [("article_updates", 0, i, "a", body, ts, 1, i)]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(log)
+    found = rows_of(check_postings(spark, log, 1))
+    assert found == [("title", "fox", "a", 1, 2, 1, 2, True), ("title", "new", "a", 1, 2, 1, 2, True)]
+
+
+def test_postings_that_differ_are_told(spark):
+    kept = spark.createDataFrame([("title", "fox", "a", 2, 2), ("title", "old", "a", 1, 2)], "field string, term string, id string, tf long, doc_len long")
+    articles = spark.createDataFrame([("a", "new fox", None)], "id string, title string, content string")
+    assert {(r.term, r.same, r.kept_tf, r.rebuilt_tf) for r in compare_postings(kept, articles).collect()} == {
+        ("fox", False, 2, 1), ("old", False, 1, None), ("new", False, None, 1)}

@@ -3,10 +3,12 @@
 The vocabulary of a large corpus has no bound, so a word is predicted in two steps: its class from the classes
 before it, and the word within the class from its count.  The most frequent words are classes of their own; the
 others share one by their ending.  The class model is log-bilinear: the vectors of the last classes, each weighted by
-its position, add up to a prediction that is compared with the vector of every class.  It is trained in numpy by
-noise-contrastive estimation on a bounded sample, and normalised over all classes when it scores.
+its position, add up to a prediction that is compared with the vector of every class.  The number of classes grows with
+the vocabulary.  The model is trained in numpy by noise-contrastive estimation, and normalised over all classes when it
+scores.
 
-Counts cover all training texts.  Frequent words are looked up where the text is; the long tail of rare words is
+Counts and class model cover all training texts.  Every task trains a copy of the model on the texts of its partition; the
+copies are averaged and trained on in a few rounds.  Frequent words are looked up where the text is; the long tail of rare words is
 joined with the table of counts.
 """
 
@@ -18,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,82 +30,119 @@ END = b"\n"  # closes every text; no word can be equal to it
 ENDING = 3  # bytes
 
 
-def one_hot(classes: np.ndarray, size: int) -> np.ndarray:
-    """A matrix that adds up the rows of each class when multiplied with a table of rows."""
-    return (np.arange(size)[:, None] == classes).astype(np.float32)
+def sums(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """A table of ``size`` rows: each the sum of the rows with its index."""
+    order = np.argsort(index, kind="stable")
+    index = index[order]
+    starts = np.flatnonzero(np.diff(index, prepend=-1))
+    out = np.zeros((size, rows.shape[1]), np.float32)
+    out[index[starts]] = np.add.reduceat(rows[order], starts, axis=0)
+    return out
 
 
 class LogBilinear:
-    """A log-bilinear model over ``size`` classes and the start of a text (class ``size``)."""
+    """A log-bilinear model over classes that occur in proportion to ``counts``, and the start of a text (the class after them).
 
-    def __init__(self, size: int, context: int = 4, dim: int = 24, seed: int = 5):
+    All parameters lie in one array, ``numbers``, and their sums of squared gradients in ``squares``, so that models
+    trained on different texts can be averaged.
+    """
+
+    STRIP = 64  # neighbouring tokens that are worked on together
+
+    def __init__(self, counts: np.ndarray, context: int = 4, dim: int = 24, seed: int = 5):
+        self.size, self.context, self.dim = len(counts), context, dim
+        chance = (counts + 1.0) / (counts + 1.0).sum()
+        self.drawn_from = np.cumsum(chance)
+        self.drawn_from[-1] = 1
+        self.log_chance = np.log(chance).astype(np.float32)
         rng = np.random.default_rng(seed)
-        self.context = context
-        self.inputs = rng.normal(0, 0.1, (size + 1, dim)).astype(np.float32)
-        self.outputs = rng.normal(0, 0.1, (size, dim)).astype(np.float32)
-        self.weights = np.full((context, dim), 1 / context, np.float32)  # diagonal context matrices
-        self.bias = np.zeros(size, np.float32)
-
-    def contexts(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """All tokens of some texts, and the ``context`` classes before each, nearest first."""
-        start = np.full(self.context, len(self.inputs) - 1, np.int32)
+        self.set_numbers(rng.normal(0, 0.1, (2 * self.size + 1 + context) * dim + self.size).astype(np.float32))
+        self.weights[:] = 1 / context  # diagonal context matrices
+        self.bias[:] = self.log_chance
+        self.squares = np.full_like(self.numbers, 1e-2)
+
+    def set_numbers(self, numbers: np.ndarray) -> None:
+        self.numbers = numbers
+        self.inputs, self.outputs, self.weights, self.bias = self.tables(numbers)
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self.set_numbers(self.numbers)  # a pickled view is a copy
+
+    def tables(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Views of an array like ``numbers``: inputs, outputs, context weights and bias."""
+        k, d = self.size, self.dim
+        inputs, outputs, weights, bias = np.split(numbers, np.cumsum([(k + 1) * d, k * d, self.context * d]))
+        return inputs.reshape(-1, d), outputs.reshape(-1, d), weights.reshape(-1, d), bias
+
+    def strips(self, texts: list[np.ndarray]) -> np.ndarray:
+        """The tokens of some texts in rows of ``STRIP``, each after the ``context`` tokens before it; starts fill the gaps."""
+        start = np.full(self.context, self.size, np.int32)
         line = np.concatenate([x for t in texts for x in (start, t)])
-        at = np.concatenate([np.arange(len(t)) + o for t, o in zip(texts, np.cumsum([self.context] + [len(t) + self.context for t in texts[:-1]]))])
-        return line[at], np.stack([line[at - i] for i in range(1, self.context + 1)], axis=1)
+        line = np.concatenate([line, np.full(-(len(line) - self.context) % self.STRIP, self.size, np.int32)])
+        return np.lib.stride_tricks.sliding_window_view(line, self.STRIP + self.context)[::self.STRIP]
+
+    def predicted(self, strips: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Vectors of all tokens in some strips, and what the context predicts for all but the first ones."""
+        vectors = self.inputs[strips]
+        guess = sum(vectors[:, self.context - i:-i] * w for i, w in enumerate(self.weights, 1))
+        return vectors, guess.reshape(-1, self.dim)
 
-    def predicted(self, before: np.ndarray) -> np.ndarray:
-        return np.einsum("tcd,cd->td", self.inputs[before], self.weights)
+    def train(self, texts: list[np.ndarray], least: int = 2_000_000, noise: int = 20, batch: int = 2048, rate: float = 0.1, seed: int = 6):
+        """Noise-contrastive estimation: tell each true class from ``noise`` classes drawn by frequency (AdaGrad).
 
-    def train(self, texts: list[np.ndarray], noise: int = 20, batch: int = 1024, steps: int = 2000, rate: float = 0.1, seed: int = 6):
-        """Noise-contrastive estimation: tell each true class from ``noise`` classes drawn by frequency (AdaGrad)."""
+        The texts are gone through once, or as often as it takes to see ``least`` tokens.
+        """
         rng = np.random.default_rng(seed)
-        target, before = self.contexts(texts)
-        chance = np.bincount(target, minlength=len(self.bias)) + 1.0
-        chance /= chance.sum()
-        self.bias[:] = np.log(chance)
-        log_noise = np.log(noise * chance).astype(np.float32)
-        params = {"inputs": self.inputs, "outputs": self.outputs, "weights": self.weights, "bias": self.bias}
-        squares = {k: np.full_like(v, 1e-2) for k, v in params.items()}
-        drawn_from = np.cumsum(chance)
-        drawn_from[-1] = 1
-        for _ in range(math.ceil(steps * batch / len(target)) if len(target) > batch else steps):
-            order = rng.permutation(len(target))
-            for i in range(0, len(order), batch):
-                pick = order[i:i + batch]
-                context = before[pick]
-                guess = self.predicted(context)
+        strips = self.strips(texts)
+        log_noise = self.log_chance + np.float32(math.log(noise))
+        grads = np.empty_like(self.numbers)
+        g_inputs, g_outputs, g_weights, g_bias = self.tables(grads)
+        step = max(batch // self.STRIP, 1)
+        passes = math.ceil(least / max(strips.size, batch))
+        for _ in range(max(passes, 1)):
+            order = rng.permutation(len(strips))
+            for i in range(0, len(order), step):
+                part = strips[order[i:i + step]]
+                vectors, guess = self.predicted(part)
+                true = part[:, self.context:].ravel()
+                real = true < self.size
+                true = np.where(real, true, 0)
                 # The same noise serves the whole batch, so both sides are matrix products.
-                drawn = np.searchsorted(drawn_from, rng.random(noise * 4))
-                scale = 1 / 4
-                true = target[pick]
-                s_true = (guess * self.outputs[true]).sum(1) + self.bias[true] - log_noise[true]
-                s_noise = guess @ self.outputs[drawn].T + self.bias[drawn] - log_noise[drawn]
-                e_true = 1 - 1 / (1 + np.exp(-s_true))
-                e_noise = -scale / (1 + np.exp(-s_noise))
-                seen, noisy = one_hot(true, len(self.bias)), one_hot(drawn, len(self.bias))
-                back = e_true[:, None] * self.outputs[true] + e_noise @ self.outputs[drawn]
-                grads = {
-                    "outputs": seen @ (e_true[:, None] * guess) + noisy @ (e_noise.T @ guess),
-                    "bias": seen @ e_true + noisy @ e_noise.sum(0),
-                    "weights": np.einsum("td,tcd->cd", back, self.inputs[context]),
-                    "inputs": sum(one_hot(context[:, c], len(self.inputs)) @ (back * w) for c, w in enumerate(self.weights)),
-                }
-                for k, g in grads.items():
-                    g /= len(pick)
-                    squares[k] += g * g
-                    params[k] += rate * g / np.sqrt(squares[k])
-
-    def log10_probabilities(self, texts: list[np.ndarray], block: int = 4096) -> np.ndarray:
+                drawn = np.searchsorted(self.drawn_from, rng.random(noise * 4))
+                scale = np.float32(1 / 4)
+                own = self.outputs[true]
+                s_true = np.einsum("td,td->t", guess, own) + self.bias[true] - log_noise[true]
+                s_noise = guess @ self.outputs[drawn].T + (self.bias[drawn] - log_noise[drawn])
+                e_true = real / (1 + np.exp(s_true))
+                e_noise = -scale * real[:, None] / (1 + np.exp(-s_noise))
+                e_true, e_noise = e_true.astype(np.float32), e_noise.astype(np.float32)
+                back = (e_true[:, None] * own + e_noise @ self.outputs[drawn]).reshape(len(part), -1, self.dim)
+                g_outputs[:] = sums(true, e_true[:, None] * guess, self.size) + sums(drawn, e_noise.T @ guess, self.size)
+                g_bias[:] = np.bincount(true, e_true, self.size) + np.bincount(drawn, e_noise.sum(0), self.size)
+                passed = np.zeros_like(vectors)
+                for c, w in enumerate(self.weights, 1):
+                    g_weights[c - 1] = np.einsum("std,std->d", back, vectors[:, self.context - c:-c])
+                    passed[:, self.context - c:-c] += back * w
+                g_inputs[:] = sums(part.ravel(), passed.reshape(-1, self.dim), self.size + 1)
+                grads /= max(real.sum(), 1)
+                self.squares += grads * grads
+                self.numbers += np.float32(rate) * grads / np.sqrt(self.squares)
+
+    def log10_probabilities(self, texts: list[np.ndarray], block: int = 16) -> np.ndarray:
         """Normalised log10 probability of every token of some texts, one after the other."""
-        target, before = self.contexts(texts)
-        out = np.empty(len(target), np.float32)
-        for i in range(0, len(target), block):
-            scores = self.predicted(before[i:i + block]) @ self.outputs.T
+        strips = self.strips(texts)
+        out = []
+        for i in range(0, len(strips), block):
+            part = strips[i:i + block]
+            target = part[:, self.context:].ravel()
+            real = np.flatnonzero(target < self.size)
+            scores = self.predicted(part)[1][real] @ self.outputs.T
             scores += self.bias
-            own = scores[np.arange(len(scores)), target[i:i + block]]
+            own = scores[np.arange(len(scores)), target[real]]
             np.exp(scores, out=scores)
-            out[i:i + block] = own - np.log(scores.sum(1))
-        return out / np.float32(math.log(10))
+            out.append(own - np.log(scores.sum(1)))
+        return np.concatenate(out) / np.float32(math.log(10))
 
 
 class Vocabulary:
@@ -165,17 +205,66 @@ def frequent_words(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
     return sorted(zip(found["word"].to_pylist(), found["c"].to_pylist()), key=lambda x: (-x[1], x[0]))
 
 
+def n_classes(words: int) -> int:
+    """Number of classes for a vocabulary: twice its cube root, as every token is compared with all classes."""
+    return max(128, round(2 * words ** (1 / 3)))
+
+
+def train_on_all(training: DataFrame, n: int, model: LogBilinear, vocabulary: Broadcast, rounds: int,
+                 least: int = 500_000, held: int = 1_000_000) -> None:
+    """Train ``model`` on all texts of a table (``id``, ``text``) of ``n`` tokens.
+
+    In every round each task trains a copy on its texts, ``held`` tokens at a time, and the copies are averaged by their
+    tokens.  The texts are dealt over the rounds; where that leaves less than ``least`` tokens a round, rounds share texts.
+    """
+    slices = max(1, min(rounds, n // least))
+    tasks = max(1, n // slices // least)
+
+    def train(batches: Iterator[pd.DataFrame]):
+        texts, waiting, seen = [], 0, 0
+        for batch in batches:
+            for text in batch["text"]:
+                texts.append(vocabulary.value.look_up(text)[1])
+                waiting += len(texts[-1])
+                if waiting >= held:
+                    model.train(texts, least=0)
+                    texts, waiting, seen = [], 0, seen + waiting
+        if texts:
+            # A task with few texts goes through them several times.
+            model.train(texts, least=0 if seen else least)
+            seen += waiting
+        if seen:
+            yield pd.DataFrame({"tokens": [seen], "numbers": [(np.stack([model.numbers, model.squares]) * np.float64(seen)).tobytes()]})
+
+    def add_up(batches: Iterator[pd.DataFrame]):
+        tokens, total = 0, 0
+        for batch in batches:
+            for more, numbers in zip(batch["tokens"], batch["numbers"]):
+                tokens, total = tokens + more, total + np.frombuffer(numbers)
+        if tokens:
+            yield pd.DataFrame({"tokens": [tokens], "numbers": [total.tobytes()]})
+
+    schema = "tokens long, numbers binary"
+    for i in range(rounds):
+        turn = F.pmod(F.xxhash64(F.lit(3), "id"), F.lit(slices)) == i % slices
+        copies = training.where(turn).coalesce(tasks).mapInPandas(train, schema)
+        sums_of_copies = copies.repartition(math.isqrt(tasks)).mapInPandas(add_up, schema).collect()
+        if sums_of_copies:
+            total = sum(np.frombuffer(r["numbers"]) for r in sums_of_copies) / sum(r["tokens"] for r in sums_of_copies)
+            numbers, model.squares = np.split(total.astype(np.float32), 2)
+            model.set_numbers(numbers)
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", head_words: int = 200_000,
-                singles: int = 80, endings: int = 47, sample_docs: int = 3000) -> DataFrame:
+                rounds: int = 3) -> DataFrame:
     """Score every text with a model learned from those that are not ``held_out``.
 
     Tokens are the words with A-Z lower-cased and one end.  Returns the id, ``held_out``, ``n_tokens``, ``n_known``
     (tokens seen in training), ``train_tokens``, ``base_score`` (log10 probability under add-one unigram frequencies) and
     ``score`` (log10 probability under the model).
 
-    The class model learns from about ``sample_docs`` whole training texts; the counts cover all of them.  A null text
-    counts as empty and is just its end; repeated rows count as often as they occur; without any training text the
-    scores are 0.
+    Counts and class model learn from all training texts, the model in ``rounds``.  A null text counts as empty and is
+    just its end; repeated rows count as often as they occur; without any training text the scores are 0.
     """
     flag = F.coalesce(held_out, F.lit(False))
     rows = docs.select(F.col(id_col).alias("id"), flag.alias("held_out"), F.col(text_col).alias("text"))
@@ -184,7 +273,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     n, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
 
     head = frequent_words(counts, head_words)
-    singles = min(singles, len(head))
+    size = n_classes(v)
+    singles = min(size * 5 // 8, len(head))
+    endings = size - size * 5 // 8 - 1
     alone = [w for w, _ in head[:singles]]
     by_ending = (counts.where(~F.col("word").isin(alone)) if alone else counts).groupBy(
         F.expr(f"substring(word, greatest(length(word) - {ENDING - 1}, 1))").alias("ending")).agg(F.sum("c").alias("c"), F.count("*").alias("v"))
@@ -194,15 +285,13 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     sizes = np.array([1.0] * singles + [r["c"] + r["v"] + 1 for r in shared] + [rest_c + rest_v + 1])
     vocabulary = Vocabulary(head, singles, {bytes(r["ending"]): singles + i for i, r in enumerate(shared)}, np.log10(sizes))
 
-    model = LogBilinear(len(sizes))
-    n_training = training.count()
-    picked = F.pmod(F.xxhash64("id", F.lit(3)), F.lit(1_000_000)) < 1_000_000 * sample_docs / max(n_training, 1)
-    sample = training.where(F.coalesce(picked, F.lit(False))).select("text").limit(2 * sample_docs).collect()
-    if sample:
-        model.train([vocabulary.look_up(r["text"])[1] for r in sample])
+    model = LogBilinear(np.array([c for _, c in head[:singles]] + [r["c"] for r in shared] + [rest_c], np.float64))
+    shared_vocabulary = docs.sparkSession.sparkContext.broadcast(vocabulary)  # head_words entries
+    if n:
+        train_on_all(training.select("id", "text"), n, model, shared_vocabulary, rounds)
 
-    # Shipped with the task: head_words entries and a few thousand numbers.
     def score(batches: Iterator[pd.DataFrame]):
+        vocabulary = shared_vocabulary.value
         for batch in batches:
             for i in range(0, len(batch), 64):
                 part = batch.iloc[i:i + 64]

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keelson.llm.lm_scoring import LogBilinear, score_texts
+from keelson.llm.lm_scoring import LogBilinear, Vocabulary, n_classes, score_texts, train_on_all
 
 
 def tokens(text):
@@ -57,9 +57,27 @@ def test_odd_rows(odd_documents, no_documents):
 
 
 def test_probabilities_of_all_classes_add_up_to_one():
-    model = LogBilinear(12)
+    model = LogBilinear(np.ones(12))
     rng = np.random.default_rng(0)
     model.train([rng.integers(0, 12, 50) for _ in range(20)])
     start = rng.integers(0, 12, 6)
     last = [model.log10_probabilities([np.append(start, c)])[-1] for c in range(12)]
     assert sum(10.0 ** x for x in last) == pytest.approx(1, abs=1e-4)
+
+
+def test_every_training_text_changes_the_model(spark):
+    """One text among thousands holds the only pairs of two classes."""
+    vocabulary = Vocabulary([(b"a", 9), (b"b", 9), (b"c", 9), (b"\n", 9)], 4, {}, np.zeros(5))
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    def trained(last):
+        rows = [(i, "a c " * 4) for i in range(6000)] + [(6000, last)]
+        model = LogBilinear(np.ones(5))
+        train_on_all(spark.createDataFrame(rows, "id long, text string").coalesce(1), 54_000, model, shared, rounds=1)
+        return model.log10_probabilities([np.array([0, 1] * 20)]).sum()
+
+    assert trained("a b " * 500) > trained("a c " * 500) + 1
+
+
+def test_classes_grow_with_the_vocabulary():
+    assert n_classes(1000) < n_classes(10 ** 6) < n_classes(10 ** 8)

@@ -29,6 +29,8 @@ SIDE_WORDS = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|co
     footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|search|share|sharing|
     sidebar|signup|site-header|social|sponsor\w*|subscribe|widgets?)(?:$|[\s_-])""", re.I | re.X)
 
+NAMED = "named"  # a side part by its class, id or role only
+
 # Elements nest this deep at most, as in browsers; what is nested deeper counts as being beside.
 MAX_DEPTH = 500
 
@@ -42,7 +44,7 @@ RAW_TEXT = {t: re.compile(f"</{t}(?=[\\s/>])", re.I) for t in ("script", "style"
 class Node:
     __slots__ = ("tag", "parent", "parts", "points", "length", "linked", "side", "depth")
 
-    def __init__(self, tag: str, parent: Node | None, side: bool = False):
+    def __init__(self, tag: str, parent: Node | None, side: bool | str = False):
         self.tag, self.parent, self.side = tag, parent, side
         self.depth = parent.depth + 1 if parent else 0
         self.parts: list = []  # strings and nodes in page order
@@ -51,10 +53,15 @@ class Node:
 
 
 class TreeBuilder:
-    """Builds the tree as browsers do for the common slips: unclosed paragraphs, items and cells."""
+    """Builds the tree as browsers do for the common slips: unclosed paragraphs, items and cells.
+
+    With ``by_name``, elements whose class, id or role sounds like a side part count as one.
+    """
 
-    def __init__(self):
+    def __init__(self, by_name: bool = True):
         self.root = self.at = Node("html", None)
+        self.by_name = by_name
+        self.named = False  # whether there are such elements
 
     def read(self, html: str) -> None:
         """Add a page.  Markup that never ends is skipped alone, so that the text behind it counts."""
@@ -106,7 +113,9 @@ class TreeBuilder:
             self.close_until(CLOSES[tag], SCOPES - CLOSES[tag] - {"td", "th"})
         marks = " ".join(attributes[k] for k in ("class", "id", "role") if attributes.get(k))
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-        side = tag in DROPPED or hidden or tag not in ("html", "body", "main") and bool(marks and SIDE_WORDS.search(marks))
+        side = tag in DROPPED or hidden
+        if not side and self.by_name and marks and tag not in ("html", "body", "main") and SIDE_WORDS.search(marks):
+            side, self.named = NAMED, True
         node = Node(tag, self.at, side)
         self.at.parts.append(node)
         if tag not in VOID and not (closed and tag not in BLOCKS) and (side or node.depth < MAX_DEPTH):
@@ -122,6 +131,45 @@ class TreeBuilder:
             self.at = node.parent
 
 
+def keep_wrappers(root: Node) -> None:
+    """Take back the mark of elements that sound like a side part but hold the article, as ``<div class="has-sidebar">``.
+
+    The article is the article or main element with the most text of its own: comments and teasers can be articles too.
+    On a page without one, an element with two thirds of the text in paragraphs holds it.
+    """
+    nodes, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        nodes.append(node)
+        stack.extend(p for p in node.parts if isinstance(p, Node) and p.side in (False, NAMED))
+    # Length of all text in an element, of that outside articles within, and of that in paragraphs.
+    sizes = {id(n): [0, 0, 0] for n in nodes}
+    article, most = None, 0
+    for node in reversed(nodes):  # inner elements come first
+        size = sizes[id(node)]
+        own = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        size[0] += own
+        size[1] += own
+        if node.tag == "p":
+            size[2] = size[0]
+        is_article = node.tag in ("article", "main")
+        if is_article and size[1] > most:
+            article, most = node, size[1]
+        if node.parent:
+            outer = sizes[id(node.parent)]
+            outer[0] += size[0]
+            outer[1] += 0 if is_article else size[1]
+            outer[2] += size[2]
+    if article:
+        while article:
+            article.side = False
+            article = article.parent
+        return
+    for node in nodes:
+        if node.side == NAMED and node.depth < MAX_DEPTH and 3 * sizes[id(node)][2] > 2 * sizes[id(root)][2]:
+            node.side = False
+
+
 def in_article(node: Node) -> bool:
     while node:
         if node.tag in ("article", "main"):
@@ -173,11 +221,20 @@ def blocks(root: Node) -> list[tuple[Node, str, int]]:
     return found
 
 
-def main_text(html: str | None) -> str:
-    """The article of a page: its blocks in page order, one per line."""
-    builder = TreeBuilder()
+def main_text(html: str | None, by_name: bool = True) -> str:
+    """The article of a page: its blocks in page order, one per line.
+
+    Where nothing is left without the parts that sound like side parts (``by_name``), they are read too.
+    """
+    builder = TreeBuilder(by_name)
     builder.read(html or "")
-    found = blocks(builder.root)
+    if builder.named:
+        keep_wrappers(builder.root)
+    return article_text(builder.root) or (main_text(html, by_name=False) if builder.named else "")
+
+
+def article_text(root: Node) -> str:
+    found = blocks(root)
     containers: dict[int, Node] = {}
     for block, text, linked in found:
         points = 0 if block.tag in HEADINGS else 1 + text.count(",") + min(len(text) / 100, 10)

@@ -27,6 +27,26 @@ def test_the_article_is_kept_and_the_rest_left_out(article, text):
     assert main_text(AROUND.replace("{}", article, 1)) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><article>{}</article></div>",
+    "<article class='post comments-open'>{}</article>",
+    "<div class='layout has-sidebar'><div>{}</div></div>",
+    "<div class='share'><article class='post comments-open'>{}</article></div><div class=related><article>A teaser</article></div>",
+])
+def test_wrappers_that_sound_like_side_parts_keep_their_article(page):
+    text = f"<p>{LONG}</p>" * 4
+    assert main_text(AROUND.replace("{}", page.replace("{}", text), 1)) == "\n".join([LONG] * 4)
+
+
+def test_comments_longer_than_the_article_stay_out():
+    comments = f"<div class=comments>{f'<article class=comment><p>{LONG}</p></article>' * 9}</div>"
+    assert main_text(f"<body><article><p>{LONG}</p><p>The end.</p></article>{comments}</body>") == f"{LONG}\nThe end."
+
+
+def test_a_page_of_nothing_but_side_names_is_read():
+    assert main_text("<div class=notice>The office is closed.</div>") == "The office is closed."
+
+
 @given(st.lists(st.sampled_from(["<p>", "</p>", "<div>", "</div>", "<b>", "</a>", "<a href=x>", "text, ", "<li>", "</ul>", "<table>", "<td>", "<!", "<![x", "&#x;", "&", "<", "\0", "<script>"]))
        .map("".join))
 def test_broken_markup_gives_some_text(html):

@@ -2,7 +2,7 @@
 
 Paragraphs earn points for their length and commas and pass them on to their ancestors, less with every level.  Text
 in links discounts what a container has earned.  The container with the most points is the article; siblings that
-look alike are kept with it.  Parts that never belong to an article are left out of the tree.
+are not mostly links are kept with it, or beside an article element those that look alike.  Parts that never belong to an article are left out of the tree.
 """
 
 from __future__ import annotations
@@ -258,23 +258,29 @@ def article_text(root: Node) -> str:
             best = node
             break
         node = node.parent
-    kept = {id(best)}
-    if best.parent:
-        for part in best.parent.parts:
-            if isinstance(part, Node) and score(part) >= max(2, score(best) / 5):
-                kept.add(id(part))
-    chosen = []
+    whole = best.tag in ("article", "main")
+    while not whole and best.parent and best.parent.length == best.length:
+        best = best.parent  # nothing stands beside it
+    # Every block belongs to the best container, to an element beside it, or to loose text between these.
+    tops, links = [], {}
     for block, text, linked in found:
-        node = block
-        while node and id(node) not in kept:
-            # A paragraph or heading beside the container.
-            if node.parent is best.parent and best.parent and linked < len(text) / 4 and (
-                    node.tag in HEADINGS or node.tag == "p" and len(text) > 80):
-                break
-            node = node.parent
-        if node:
-            chosen.append(text)
-    return "\n".join(chosen)
+        top = block
+        while top and top is not best.parent and top.parent is not best.parent:
+            top = top.parent
+        tops.append(top)
+        length, in_links = links.get(id(top), (0, 0))
+        links[id(top)] = length + len(text), in_links + linked
+
+    def belongs(top: Node | None, text: str, linked: int) -> bool:
+        if top is None or top is best:
+            return top is best
+        if whole:  # what stands beside an article element must be strong
+            return top is not best.parent and (score(top) >= max(2, score(best) / 5) or linked < len(text) / 4 and (
+                top.tag in HEADINGS or top.tag == "p" and len(text) > 80))
+        length, in_links = (len(text), linked) if top is best.parent else links[id(top)]
+        return in_links < length / 4
+
+    return "\n".join(text for top, (_, text, linked) in zip(tops, found) if belongs(top, text, linked))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

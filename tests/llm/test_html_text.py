@@ -38,6 +38,13 @@ def test_wrappers_that_sound_like_side_parts_keep_their_article(page):
     assert main_text(AROUND.replace("{}", page.replace("{}", text), 1)) == "\n".join([LONG] * 4)
 
 
+@pytest.mark.parametrize("end", ["<div><p>Short end.</p></div>", "<ul><li>Short end.</ul>", "<blockquote>Short end.</blockquote>", "<pre>Short end.</pre>", "<p>Short end.</p>", "Short end."])
+def test_short_parts_beside_the_best_container_stay(end):
+    links = "<ul><li><a href=/a>Read this</a><li><a href=/b>Read that</a></ul>"
+    page = f"<div><div>{f'<p>{LONG}</p>' * 4}</div>{end}{links}</div>"
+    assert main_text(AROUND.replace("{}", page, 1)) == "\n".join([LONG] * 4 + ["Short end."])
+
+
 def test_comments_longer_than_the_article_stay_out():
     comments = f"<div class=comments>{f'<article class=comment><p>{LONG}</p></article>' * 9}</div>"
     assert main_text(f"<body><article><p>{LONG}</p><p>The end.</p></article>{comments}</body>") == f"{LONG}\nThe end."

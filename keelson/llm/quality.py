@@ -3,7 +3,8 @@
 Measures such as the share of symbols differ between languages and sources, so no fixed cut-off suits all.
 Quantile sketches (KLL) summarise every measure per language and source.  Sketches merge: groups too small to
 judge take the cut-offs of their language, or of all documents.  A document is rejected when a measure lies
-far outside the usual range of its group.
+far outside the usual range of its group.  How far is told by the quartile on the other side of the median, which
+junk on this side does not move.
 """
 
 from __future__ import annotations
@@ -82,20 +83,27 @@ def cut_offs(docs: DataFrame, width: float, min_docs: int) -> DataFrame:
         return groups.where("n > 0").groupBy(*keys).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
 
     def limits(df, name):
-        def around(m, least):
+        def around(m):
             low, mid, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.25, 0.5, 0.75))
-            far = F.greatest((high - low) * width, F.lit(least))
-            return F.struct((mid - far).alias("low"), (mid + far).alias("high"))
+            return F.struct(mid.alias("mid"), (mid - low).alias("below"), (high - mid).alias("above"))
 
         return df.where("n > 0").select(*[c for c in ("lang", "source") if c in df.columns], (F.col("n") >= min_docs).alias(f"{name}_enough"),
-                         F.struct(*[around(m, least).alias(m) for m, least in MEASURES.items()]).alias(name))
+                         F.struct(*[around(m).alias(m) for m in MEASURES]).alias(name))
 
     own, by_lang, overall = limits(groups, "own"), limits(merged("lang"), "by_lang"), limits(merged(), "overall")
     by_lang = by_lang.withColumnRenamed("lang", "l")
     # One row per language and source on either side.
     both = own.join(by_lang, own["lang"].eqNullSafe(by_lang["l"])).crossJoin(F.broadcast(overall))
     chosen = F.when(F.col("own_enough"), F.col("own")).when(F.col("by_lang_enough"), F.col("by_lang")).otherwise(F.col("overall"))
-    return both.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), chosen.alias("limits"))
+
+    def far(m, side, least):
+        # No group is wider than its language.  Half a quartile range counts twice.
+        of_lang = F.when(F.col("by_lang_enough"), F.col("by_lang")[m][side])
+        return F.greatest(F.least(F.col("chosen")[m][side], of_lang) * 2 * width, F.lit(least))
+
+    limits = F.struct(*[F.struct((F.col("chosen")[m]["mid"] - far(m, "above", least)).alias("low"),
+                                 (F.col("chosen")[m]["mid"] + far(m, "below", least)).alias("high")).alias(m) for m, least in MEASURES.items()])
+    return both.withColumn("chosen", chosen).select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), limits.alias("limits"))
 
 
 def judge_quality(docs: DataFrame, keep: list[str] | None = None, id_col: str = "doc_id", text_col: str = "text",
@@ -106,8 +114,8 @@ def judge_quality(docs: DataFrame, keep: list[str] | None = None, id_col: str =
     Returns the id, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
     ``base_failed`` and ``kept``; ``keep`` names further columns to pass on as ``passed``.  Documents with fewer
     than ``min_words`` words, or more than ``max_repeated`` percent of them in repeated windows, fail the base
-    rules.  The others are kept unless a measure is more than ``width`` quartile ranges away from the median of
-    their language and source, for groups of ``min_docs`` documents or more.
+    rules.  The others are kept unless a measure is more than ``width`` quartile ranges (twice the distance from the
+    median to the quartile on its other side) away from the median of their language and source, for groups of ``min_docs`` documents or more.
 
     The documents are read twice: for the sketches, and to be judged.  A null text counts as empty and fails;
     null languages and sources form groups of their own; repeated rows are judged alike; an empty table gives

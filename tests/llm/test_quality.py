@@ -48,6 +48,19 @@ def test_counts_of_random_texts(spark):
     assert found_counts(judge_quality(docs)) == [(False, i, *counts(t)) for i, t in enumerate(texts)]
 
 
+def test_junk_in_a_third_of_a_group_does_not_widen_its_limits(spark):
+    rng = random.Random(8)
+
+    def text(mark=""):
+        return " ".join(rng.choice(["river", "house", "green", "of", "the"]) + str(rng.randrange(99)) + mark for _ in range(50))
+
+    junk = text("###")
+    rows = [(i, text(), "en", "web") for i in range(400)] + [(i, text("###"), "en", "web") for i in range(400, 500)]
+    rows += [(i, junk, "en", "web") for i in range(500, 600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert sorted(r.doc_id for r in judge_quality(docs).where("kept").collect()) == list(range(400))
+
+
 def test_outliers_of_their_group_go_and_clean_documents_stay(spark):
     rng = random.Random(4)
 

@@ -19,8 +19,11 @@ SYMBOLS = "#*$%&|<>"
 # Lines added to a text's own when its share of repeated lines is taken: one repeated line of three says little.
 MORE_LINES = 3
 
+# A word that the next one repeats.
+SAME_WORD = rf"(?<!{WORD[:-1]})({WORD}+)(?={SPACE}+\1(?!{WORD[:-1]}))"
+
 # Measures and the smallest distance from the median that can count as far.
-MEASURES = {"symbol_share": 0.04, "upper_share": 0.2, "word_length": 3.0, "dup_line_share": 0.3}
+MEASURES = {"symbol_share": 0.04, "upper_share": 0.2, "word_length": 3.0, "dup_line_share": 0.3, "same_word_share": 0.2}
 
 
 def text_counts(text: Column) -> dict[str, Column]:
@@ -33,6 +36,7 @@ def text_counts(text: Column) -> dict[str, Column]:
         "word_chars": F.length(F.regexp_replace(text, SPACE, "")).cast("long"),
         "n_symbols": F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long"),
         "n_upper": F.length(F.regexp_replace(text, r"\P{Lu}+", "")).cast("long"),
+        "n_same_words": F.regexp_count(text, F.lit(SAME_WORD)).cast("long"),
         "lines": n_lines,
     }
 
@@ -45,6 +49,7 @@ def with_measures(docs: DataFrame) -> DataFrame:
         "symbol_share": F.col("n_symbols") / chars,
         "upper_share": F.col("n_upper") / chars,
         "word_length": chars / F.col("n_words"),
+        "same_word_share": F.when(chars > 0, F.col("n_same_words") / F.col("n_words")),
         "dup_line_share": F.when(chars > 0, (F.col("lines.all") - F.col("lines.different")) / (F.col("lines.all") + MORE_LINES)),
     })
 

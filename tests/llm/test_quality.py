@@ -61,6 +61,17 @@ def test_junk_in_a_third_of_a_group_does_not_widen_its_limits(spark):
     assert sorted(r.doc_id for r in judge_quality(docs).where("kept").collect()) == list(range(400))
 
 
+def test_texts_that_repeat_each_word_go(spark):
+    rng = random.Random(3)
+
+    def text(times):
+        return " ".join(f"{w} " * times for w in (f"word{rng.randrange(9999)}" for _ in range(60 // times)))
+
+    rows = [(i, text(1), "en", "web") for i in range(300)] + [(300, text(5), "en", "web"), (301, "a aa b bb " + text(1), "en", "web")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert [r.doc_id for r in judge_quality(docs).where("not kept").collect()] == [300]
+
+
 def test_outliers_of_their_group_go_and_clean_documents_stay(spark):
     rng = random.Random(4)
 

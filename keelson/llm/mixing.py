@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.llm.texts import SPACE, WORD, n_words, saved
+from keelson.llm.texts import n_words, saved
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, repeats: float) -> DataFrame:
@@ -77,22 +77,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     return out if keep else out.drop("kept")
 
 
-def mixed_documents(docs: DataFrame, text_col: str = "text", length_col: str = "n_chars", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself, with the columns of ``docs``: each document as often as it is taken.
 
-    A part of a copy is the document's beginning up to the last word taken; ``length_col``, where the
-    table has it, is brought up to date.  ``options`` are those of :func:`mix_sources`.
+    Texts stay whole: a copy of which only a part is taken counts if that is at least half of it.  ``options`` are those
+    of :func:`mix_sources`.
     """
-    mix = mix_sources(docs, keep=docs.columns, text_col=text_col, **options).where("taken > 0")
-    copies = F.floor(F.col("taken") / F.col("size")).cast("int")
-    rest = (F.col("taken") % F.col("size")).cast("int")
-    # -1 stands for a whole copy, another number for a part of so many words.
-    parts = F.concat(F.array_repeat(F.lit(-1), copies), F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<int>")))
-    rows = mix.select("kept", F.explode(parts).alias("part"))
-    text = F.col("kept")[text_col]
-    # Cut behind each word, so that joining the first pieces restores the text as it was.
-    pieces = F.split(text, f"(?<={WORD[:-1]})(?={SPACE[:-1]})")
-    cut = F.when(F.col("part") < 0, text).otherwise(F.array_join(F.slice(pieces, 1, F.abs("part")), ""))
-    rows = rows.withColumn("cut", cut)
-    changed = {text_col: F.col("cut"), length_col: F.length("cut").cast("long")}
-    return rows.select([changed.get(c, F.col("kept")[c]).alias(c) for c in docs.columns])
+    mix = mix_sources(docs, keep=docs.columns, **options).where("taken > 0")
+    copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    return mix.select("kept", F.explode(F.array_repeat(F.lit(0), copies))).select("kept.*")

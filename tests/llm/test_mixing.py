@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from keelson.llm.mixing import mix_sources, mixed_documents
 
@@ -44,14 +44,14 @@ def test_sources_come_near_their_targets(spark):
     assert sorted(again.collect()) == sorted(found)
 
 
-def test_the_mix_holds_the_words_taken(spark):
+def test_the_mix_holds_whole_documents(spark):
     docs = spark.createDataFrame([(i, f"  one{i}\ttwo\n three four  five " * 9, "ab"[i % 2], 1, "x") for i in range(50)], SCHEMA)
-    taken = {r.doc_id: r.taken for r in mix_sources(docs).collect()}
-    words, texts = defaultdict(int), {r.doc_id: r.text for r in docs.collect()}
-    for r in mixed_documents(docs).collect():
-        assert texts[r.doc_id].startswith(r.text) and r.size == "x"
-        words[r.doc_id] += len(r.text.split())
-    assert words == {i: n for i, n in taken.items() if n}
+    rows = {r.doc_id: r for r in docs.collect()}
+    mix = mix_sources(docs).collect()
+    assert any(r.taken % r.size for r in mix)  # some quota ends inside a document
+    found = mixed_documents(docs).collect()
+    assert all(r == rows[r.doc_id] for r in found)
+    assert Counter(r.doc_id for r in found) == {r.doc_id: n for r in mix if (n := (2 * r.taken + r.size) // (2 * r.size))}
 
 
 def test_odd_rows(odd_documents, no_documents):

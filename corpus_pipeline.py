@@ -13,6 +13,10 @@ from keelson.llm.texts import saved
 from keelson.plans.tables import load
 
 
+# Texts in one language have a greater share of words that no other language explains better; halves of two have less.
+LEAST_AGREEMENT = 0.68
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return quality.judge_quality(docs, keep=docs.columns).where("kept").select("passed.*")
@@ -20,8 +24,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame
 
 def keep_identified(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents in one of the languages learned: not those without letters, nor those torn between languages."""
-    found = jobs.with_language(docs, docs)
-    return found.where("lang_pred != 'und' and score >= 0.5").select(docs.columns)
+    found = jobs.with_language(docs, docs, agreement=True)
+    return found.where((F.col("lang_pred") != "und") & (F.col("agreement") >= LEAST_AGREEMENT)).select(docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

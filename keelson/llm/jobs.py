@@ -42,10 +42,10 @@ def page_texts(spark: SparkSession, table_dir: str) -> DataFrame:
     return html_text.extract_text(load(spark, table_dir, "pages"))
 
 
-def with_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def with_language(docs: DataFrame, labelled: DataFrame, **options) -> DataFrame:
     """``docs`` with their predicted language, learned from ``labelled`` documents outside the held-out fold."""
     model = language_id.learn(labelled, F.when(~in_fold(4), F.col("lang")))
-    return language_id.identify_languages(docs, model)
+    return language_id.identify_languages(docs, model, **options)
 
 
 def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:

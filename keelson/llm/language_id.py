@@ -109,36 +109,42 @@ class LanguageScorer:
             self.seen[word] = score
         return score
 
-    def predict(self, text: str | None) -> tuple[str, float]:
+    def predict(self, text: str | None) -> tuple[str, float, float]:
         counts = Counter(letter_words(text)) if text else None
         # Words may also be made of number signs such as fractions.
         if not counts or not self.langs or not any(c.isalpha() for w in counts for c in w):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         places, logs = self.units[0]
         at = np.fromiter((places.get(w, -1) for w in counts), np.int64, len(counts))
         times = np.fromiter(counts.values(), np.float32, len(counts))
-        total = times[at >= 0] @ logs[at[at >= 0]]
-        for word, i in zip(counts, at.tolist()):
+        each = logs[at]
+        for j, (word, i) in enumerate(zip(counts, at.tolist())):
             if i < 0:
-                total = total + counts[word] * self.back_off(word)
+                each[j] = self.back_off(word)
+        total = times @ each
         chances = np.exp(total - total.max())
         best = int(total.argmax())
-        return self.langs[best], float(chances[best] / chances.sum())
+        agreeing = times @ (each[:, best] >= each.max(axis=1)) / times.sum()
+        return self.langs[best], float(chances[best] / chances.sum()), float(agreeing)
 
 
-def identify_languages(docs: DataFrame, model: dict, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (the language's probability among those learned) to ``docs``.
+def identify_languages(docs: DataFrame, model: dict, text_col: str = "text", agreement: bool = False) -> DataFrame:
+    """Add ``lang_pred``, ``score`` (the language's probability among those learned) to ``docs``.
 
-    Whole texts are read.  A text that is null or has no letter is ``und`` with score 0.  Columns of ``docs`` with the
+    The score is near 1 for all but the shortest texts, as it weighs all words together.  With ``agreement``, a column of
+    that name has the share of words that no other language explains better; it is low for texts in several languages.
+
+    Whole texts are read.  A text that is null or has no letter is ``und`` with score and agreement 0.  Columns of ``docs`` with the
     names of the results are replaced.
     """
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    added = ["lang_pred", "score"] + ["agreement"] * agreement
+    kept = [c for c in docs.columns if c not in added]
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the limits in learn()
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, agreement double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = LanguageScorer(shared.value)
         for batch in batches:
-            yield pd.DataFrame([scorer.predict(t) for t in batch], columns=["lang_pred", "score"])
+            yield pd.DataFrame([scorer.predict(t) for t in batch], columns=["lang_pred", "score", "agreement"])
 
-    return docs.select(*kept, predict(F.col(text_col)).alias("_found")).select(*kept, "_found.lang_pred", "_found.score")
+    return docs.select(*kept, predict(F.col(text_col)).alias("_found")).select(*kept, *[f"_found.{c}" for c in added])

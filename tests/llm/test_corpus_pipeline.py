@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.conftest import SCHEMA, document
@@ -35,6 +36,13 @@ def test_every_stage_takes_what_the_one_before_kept(spark, corpus, tmp_path):
     assert mixed <= distinct and packed == mixed
 
 
+def test_texts_half_in_another_language_go(spark, corpus):
+    texts = {r.doc_id: r.text for r in corpus.where("doc_id between 100 and 219").collect()}
+    mixed = [document(1000 + i, texts[100 + i] + " " + texts[160 + i]) for i in range(20)]
+    docs = corpus.where("doc_id between 100 and 219").unionByName(spark.createDataFrame(mixed, SCHEMA).withColumn("lang", F.lit(None).cast("string")))
+    assert {r.doc_id for r in corpus_pipeline.keep_identified(spark, docs, None).collect()} == set(texts)
+
+
 def test_no_documents(spark, no_documents):
     docs = no_documents
     for _, stage in corpus_pipeline.STAGES:

@@ -10,6 +10,9 @@
 * ``url_filters``    - block and allow lists in a Bloom filter cascade
 * ``near_dedup``     - near duplicates by MinHash, banding and connected components
 * ``fingerprints``   - order-sensitive document fingerprints
+* ``periodic_runs``  - stretches in which a text repeats a phrase (dictionary of basic factors)
+* ``simhash_dedup``  - near duplicates by SimHash fingerprints, indexed in Gray order
+* ``fill_in_middle`` - texts with their middle moved to the end
 * ``jobs``           - the operators applied to the tables ``documents`` and ``pages``
 
 Every operator takes and returns DataFrames.  It reads only the columns named in its arguments, so

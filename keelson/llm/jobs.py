@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import (fingerprints, html_text, language_id, lm_scoring, mixing, near_dedup, packing, quality,
-                         token_counts, url_filters)
+from keelson.llm import (fill_in_middle, fingerprints, html_text, language_id, lm_scoring, mixing, near_dedup, packing,
+                         periodic_runs, quality, simhash_dedup, token_counts, url_filters)
 from keelson.plans.tables import load
 
 BLOCKED = ("net/", "example.com/de/")
@@ -89,3 +89,28 @@ def near_duplicate_groups(spark: SparkSession, table_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, table_dir: str) -> DataFrame:
     """Order-sensitive fingerprints of all documents, compared with an edited form and the next document."""
     return fingerprints.compare_with_edits(load(spark, table_dir, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the longest one and digests of all runs and of the collapsed text."""
+    found = periodic_runs.find_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("finer"))))
+    found = found.withColumns({"longest": longest, "lines": F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))})
+    length, start, period = (F.col("longest")[c] for c in ("length", "before", "finer"))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-start).alias("start"), length.alias("length"),
+                        (-period).alias("period"), F.floor(1000 * length / -period).alias("exponent_milli"),
+                        F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents by fingerprints of runs of three words."""
+    return simhash_dedup.simhash_groups(load(spark, table_dir, "documents"), shingle=3, distance=2)
+
+
+def middle_moved(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document prepared for fill-in-the-middle training, as digests of the output and of the text rebuilt from it."""
+    moved = fill_in_middle.fill_in_middle(load(spark, table_dir, "documents"))
+    rebuilt = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(rebuilt, 256).alias("restored_sha256"))

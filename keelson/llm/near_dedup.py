@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.texts import saved, shingle_set
+from keelson.llm.texts import join_each, saved, shingle_set
 
 # A pair is compared in full unless its signatures agree this much less than the threshold asks.  With 224 hashes
 # that is more than four standard deviations.
@@ -80,9 +80,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     its smaller ones.  The number of rounds grows with the logarithm of the graph's size.  Neighbours are joined
     with their minimum and never gathered, so a node may have any number of them.
     """
-    def starred(edges: DataFrame) -> DataFrame:
-        low = edges.groupBy("u").agg(F.min("v").alias("m")).withColumnRenamed("u", "of")
-        return edges.join(low, F.col("u") == F.col("of")).select("u", "v", F.least("u", "m").alias("m"))
+    def starred(edges: DataFrame, total: int) -> DataFrame:
+        low = edges.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+        return join_each(edges, low, "u", total).withColumn("m", F.least("u", "m"))
 
     def state(df: DataFrame):
         return df.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
@@ -92,8 +92,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     now = state(edges)
     while now[0]:
         both_ways = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = starred(both_ways).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        small = starred(large).select(F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")),
+        large = starred(both_ways, 2 * now[0]).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = saved(large, "links")
+        small = starred(large, now[0]).select(F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")),
                                                         F.struct("u", F.col("m").alias("v")))).alias("e"))
         edges = saved(small.select("e.u", "e.v").where("u != v").distinct(), "links")
         before, now = now, state(edges)

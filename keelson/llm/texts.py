@@ -25,6 +25,18 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_each(rows: DataFrame, facts: DataFrame, key: str, total: int | None = None) -> DataFrame:
+    """Inner join of ``rows`` with ``facts``, which has one row per ``key`` and their number ``n`` in ``rows``.
+
+    A key that holds more than a thousandth of all ``rows`` (``total``) would burden one task.  There are at most a
+    thousand such keys, so their facts are broadcast; all others meet by a shuffle.  Null keys match nothing.
+    """
+    total = facts.agg(F.sum("n")).first()[0] or 0 if total is None else total
+    busy = F.broadcast(facts.where(F.col("n") * 1000 > total))
+    others = rows.join(busy.select(key), key, "left_anti").join(facts.where(F.col("n") * 1000 <= total), key)
+    return rows.join(busy, key).unionByName(others).drop("n")
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, also where ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), body)[0]

@@ -79,18 +79,23 @@ def find_runs(docs: DataFrame, least: int = 6, times: int = 4, id_col: str = "do
     if times < 4:
         raise ValueError("runs of fewer than 4 periods are not found")
 
-    @F.pandas_udf("runs array<struct<start: long, length: long, period: long>>, collapsed string")
-    def run_table(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            words = text.encode().split() if text else []
-            runs = runs_of(words, least, times)
-            if runs:
-                kept = np.ones(len(words), bool)
-                for start, length, period in runs:
-                    kept[start + period:start + length] = False
-                words = [words[i] for i in np.flatnonzero(kept)]
-            rows.append(([dict(zip(("start", "length", "period"), run)) for run in runs], b" ".join(words).decode()))
-        return pd.DataFrame(rows, columns=["runs", "collapsed"])
-
-    return docs.select(F.col(id_col), run_table(F.col(text_col)).alias("found")).select(id_col, "found.runs", "found.collapsed")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+
+    def run_table(batches: Iterator[pd.DataFrame]):
+        for batch in batches:
+            found = []
+            for text in batch["text"]:
+                words = text.encode().split() if text else []
+                runs = runs_of(words, least, times)
+                if runs:
+                    kept = np.ones(len(words), bool)
+                    for start, length, period in runs:
+                        kept[start + period:start + length] = False
+                    words = [words[i] for i in np.flatnonzero(kept)]
+                found.append(([dict(zip(("start", "length", "period"), run)) for run in runs], b" ".join(words).decode()))
+            out = pd.DataFrame(found, columns=["runs", "collapsed"])
+            out.insert(0, id_col, batch["id"].array)
+            yield out
+
+    return rows.mapInPandas(run_table, f"`{id_col}` {rows.schema['id'].dataType.simpleString()}, "
+                                       "runs array<struct<start: long, length: long, period: long>>, collapsed string")

@@ -139,11 +139,13 @@ def simhash_groups(docs: DataFrame, shingle: int = 5, distance: int = 2, leaf_si
     text, or an id and text, share their group.  A null id is the smallest only where all ids of a group are null.  An
     empty table gives an empty result.
     """
-    @F.pandas_udf("long")
-    def code_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([simhash(text, shingle) for text in texts], dtype="int64")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
-    coded = saved(docs.select(F.col(id_col).alias("id"), code_of(F.col(text_col)).alias("code")), "simhashes")
+    def code(batches: Iterator[pd.DataFrame]):
+        for batch in batches:
+            yield pd.DataFrame({"id": batch["id"], "code": [simhash(text, shingle) for text in batch["text"]]})
+
+    coded = saved(rows.mapInPandas(code, f"id {rows.schema['id'].dataType.simpleString()}, code long"), "simhashes")
     codes = saved(coded.groupBy("code").agg(F.min("id").alias("first"), F.count("*").alias("n")), "codes")
     found = saved(connected_components(close_links(codes, distance, leaf_size)), "simhash-components")
     member = codes.join(found.withColumnRenamed("id", "code"), "code", "left").withColumn("component", F.coalesce("component", "code"))

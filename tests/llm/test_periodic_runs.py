@@ -17,8 +17,8 @@ def runs_by_search(words, least=6, times=4):
             if stop == len(words) - period or words[stop] != words[stop + period]:
                 length = stop + period - start
                 part = words[start:start + length]
-                smaller = any(part[p:] == part[:-p] for p in range(1, period))
-                if stop > start and length >= max(least, times * period) and not smaller:
+                if (stop > start and length >= max(least, times * period)
+                        and not any(part[p:] == part[:-p] for p in range(1, period))):
                     found.append((start, length, period))
                 start = stop + 1
     return sorted(found, key=lambda run: (run[0], run[2]))

@@ -13,20 +13,20 @@ queries ordered by ``seq``, never by replaying commands one at a time:
 
 Lists that only push and pop are computed from running sums (:func:`push_pop_lists`).  Lists
 with inserts are an order-dependent fold (an insert looks for the first element equal to a pivot
-in the list as it is then); they run per key in pandas after the log has been cut to the commands
-since each key's last del, so only that tail of such a key's history has to fit one task.  Expiry tracking (:func:`live_keys`) looks sequential too but reduces
-to aggregates (see there).
+in the list as it is then); they run per key after the log has been cut to the commands since the
+list was last deleted or surely empty, so only that tail of such a key's history has to fit one task.
+Expiry tracking (:func:`live_keys`) looks sequential too but reduces to aggregates (see there).
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.text import is_ascii_integer
+from keelson.operators.blocked_list import replay_lists
 from keelson.operators.ranking import ordinal, running_sum, running_sum_and_low, top_k_per_group
 
 COMMAND_COLUMNS = ["key", "seq", "ts", "op", "field", "value", "ttl_s"]
@@ -178,9 +178,10 @@ def _alive_at(ev: DataFrame, as_of_us: int) -> DataFrame:
         F.coalesce(F.col("l_op").isin("set", "setex"), F.lit(False)).alias("alive0"))
     soft = (with_key_facts(ev.filter(~hard), last.select("key", "l_seq"))
               .filter(F.col("l_seq").isNull() | (F.col("seq") > F.col("l_seq"))).drop("l_seq"))
-    numbered = ordinal(soft, ["seq"], ["key"], "p_all")
-    expires = ordinal(numbered.filter(_op("expire")), ["seq"], ["key"], "i").select("key", "i", "t", "exp_at")
-    others = ordinal(numbered.filter(~_op("expire")), ["seq"], ["key"], "p_other").withColumn("gap", F.col("p_all") - F.col("p_other"))
+    # The number of expires so far is an expire's own number, and the gap of any other command.
+    numbered = running_sum(soft, {"n": F.when(_op("expire"), 1).otherwise(0)}, ["seq"], ["key"]).withColumn("n", F.col("n").cast("long"))
+    expires = numbered.filter(_op("expire")).select("key", F.col("n").alias("i"), "t", "exp_at")
+    others = numbered.filter(~_op("expire")).withColumnRenamed("n", "gap")
 
     # Gap g follows the g-th expire (0: the start) and has its expiry, if the key enters it alive.
     bounds = (expires.select("key", F.col("i").alias("gap"), F.col("exp_at").alias("e"))
@@ -323,51 +324,16 @@ def build_sequences(log: DataFrame) -> DataFrame:
     return ordinal(staged, ["_side", "_o"], ["key"], "pos", start=0).select("key", "pos", "value")
 
 
-def _list_scan(batches, rows_at_once: int = 10_000):
-    """Partition scan over list commands sorted by key and seq: replays each key in turn, holding
-    only the current key's list, and emits its elements when the key changes."""
-    def emit(key, items):
-        for at in range(0, len(items), rows_at_once):
-            part = items[at:at + rows_at_once]
-            yield pd.DataFrame({"key": pd.Series([key] * len(part), dtype="object"), "pos": range(at, at + len(part)),
-                                "value": pd.Series(part, dtype="object")})
-
-    cur, items = None, []
-    for b in batches:
-        for key, op, fld, val in zip(b["key"], b["op"], b["field"], b["value"]):
-            if key != cur:
-                yield from emit(cur, items)
-                cur, items = key, []
-            if op == "lpush":
-                items.insert(0, val)
-            elif op == "rpush":
-                items.append(val)
-            elif op == "lpop":
-                if items:
-                    items.pop(0)
-            elif op == "rpop":
-                if items:
-                    items.pop()
-            elif op == "linsert":
-                if fld in items:
-                    items.insert(items.index(fld), val)
-    yield from emit(cur, items)
-
-
-def push_pop_lists(tail: DataFrame) -> DataFrame:
+def push_pop_lists(sized: DataFrame) -> DataFrame:
     """Final lists from lpush, rpush, lpop and rpop alone, computed without replaying.
 
-    The size is a prefix sum of +1 (push) and -1 (pop) clamped at zero, so a pop takes effect
-    exactly when the size before it, ``prefix - min(0, lowest prefix so far)``, is positive.  The
+    ``size_before`` is the list's size before each command; a pop takes effect when it is positive.  The
     head and tail pointers are then prefix sums of the effective steps; every push writes one slot
     (the new head, or the old tail), the final list is the slots between the end pointers, and
     each holds its last write.  All of it is running sums over range partitions and aggregates,
     so one busy list is spread over many tasks.
     """
-    delta = F.when(_op("lpush", "rpush"), 1).otherwise(-1)
-    sized = running_sum_and_low(tail.withColumn("_d", delta), F.col("_d"), ["seq"], ["key"], prefix="_sz")
-    size_before = (F.col("_sz_sum") - F.col("_d")) - F.least(F.lit(0), F.coalesce(F.col("_sz_low_before"), F.lit(0)))
-    works = _op("lpush", "rpush") | (size_before > 0)
+    works = _op("lpush", "rpush") | (F.col("size_before") > 0)
     steps = sized.select(
         "key", "seq", "op", "value",
         F.when(_op("lpush"), -1).when(_op("lpop") & works, 1).otherwise(0).alias("_dl"),
@@ -381,21 +347,43 @@ def push_pop_lists(tail: DataFrame) -> DataFrame:
                   .select("key", (F.col("_slot") - F.col("_lo")).cast("long").alias("pos"), "value"))
 
 
+def _since_empty(tail: DataFrame) -> DataFrame:
+    """The commands after the last moment at which each list was surely empty, with ``size_before``.
+
+    The size is a prefix sum of +1 (push, insert) and -1 (pop) clamped at zero: ``prefix - min(0, lowest prefix so
+    far)``.  An insert whose pivot is absent adds nothing, so this is the size of a list without inserts, and the
+    most that any other can have.  What happened before that is zero leaves no trace.
+    """
+    sized = running_sum_and_low(tail.withColumn("_d", F.when(_op("lpop", "rpop"), -1).otherwise(1)), F.col("_d"), ["seq"], ["key"], prefix="_sz")
+    low_before = F.least(F.lit(0), F.coalesce(F.col("_sz_low_before"), F.lit(0)))
+    sized = sized.select(*tail.columns, (F.col("_sz_sum") - F.col("_d") - low_before).alias("size_before"),
+                         (F.col("_sz_sum") - F.least(F.lit(0), F.col("_sz_low"))).alias("_size"))
+    emptied = sized.filter("_size = 0").groupBy("key").agg(F.max("seq").alias("_empty"))
+    return (with_key_facts(sized, emptied).filter(F.col("_empty").isNull() | (F.col("seq") > F.col("_empty")))
+            .select(*tail.columns, "size_before").checkpoint(eager=True))
+
+
 def list_state(log: DataFrame) -> DataFrame:
-    """Final lists after lpush, rpush, lpop, rpop, linsert and del (commands since the last del).
+    """Final lists after lpush, rpush, lpop, rpop, linsert and del.
 
-    Lists that only push and pop go through :func:`push_pop_lists`, which spreads one list over many
-    tasks.  Lists with an insert are replayed by one scan per hash partition, because an insert looks
-    for the first element equal to its pivot in the list as it is at that moment.
+    Only commands since a list was last deleted or surely empty count.  Lists that only push and pop since then go
+    through :func:`push_pop_lists`, which spreads one list over many tasks.  An insert looks for the first element equal
+    to its pivot in the list as it is at that moment, so a list with inserts is replayed in order by one task, in
+    time that grows in proportion to its commands (see :mod:`keelson.operators.blocked_list`).
     """
     l = of_type(log, "list").filter(_op("lpush", "rpush", "lpop", "rpop", "linsert", "del"))
     cut = _cut(l, _op("del"))
     tail = cut.filter(F.col("_cut").isNull() | (F.col("seq") > F.col("_cut"))).select("key", "seq", "op", "field", "value")
-    with_insert = tail.filter(_op("linsert")).select("key").distinct()
+    recent = _since_empty(tail)
+    pivots = recent.filter(_op("linsert")).select("key", F.col("field").alias("pivot"), F.lit(True).alias("watch")).distinct()
+    with_insert = pivots.select("key").distinct()
     n = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    replayed = (tail.join(with_insert, "key", "left_semi").repartition(n, "key").sortWithinPartitions("key", "seq")
-                    .mapInPandas(_list_scan, "key string, pos long, value string"))
-    return push_pop_lists(tail.join(with_insert, "key", "left_anti").drop("field")).unionByName(replayed)
+    pivots = pivots.withColumnRenamed("key", "of")
+    watched = recent.join(with_insert, "key", "left_semi").join(
+        pivots, (F.col("key") == F.col("of")) & F.col("value").eqNullSafe(F.col("pivot")), "left")
+    replayed = (watched.select("key", "seq", "op", "field", "value", F.coalesce("watch", F.lit(False)).alias("watch"))
+                .repartition(n, "key").sortWithinPartitions("key", "seq").mapInPandas(replay_lists, "key string, pos long, value string"))
+    return push_pop_lists(recent.join(with_insert, "key", "left_anti")).unionByName(replayed)
 
 
 def slice_sequences(seqs: DataFrame, start: int, stop: int) -> DataFrame:

@@ -179,7 +179,8 @@ def _alive_at(ev: DataFrame, as_of_us: int) -> DataFrame:
     soft = (with_key_facts(ev.filter(~hard), last.select("key", "l_seq"))
               .filter(F.col("l_seq").isNull() | (F.col("seq") > F.col("l_seq"))).drop("l_seq"))
     # The number of expires so far is an expire's own number, and the gap of any other command.
-    numbered = running_sum(soft, {"n": F.when(_op("expire"), 1).otherwise(0)}, ["seq"], ["key"]).withColumn("n", F.col("n").cast("long"))
+    numbered = (running_sum(soft, {"n": F.when(_op("expire"), 1).otherwise(0)}, ["seq"], ["key"])
+                .withColumn("n", F.col("n").cast("long")).checkpoint(eager=True))
     expires = numbered.filter(_op("expire")).select("key", F.col("n").alias("i"), "t", "exp_at")
     others = numbered.filter(~_op("expire")).withColumnRenamed("n", "gap")
 
@@ -192,7 +193,8 @@ def _alive_at(ev: DataFrame, as_of_us: int) -> DataFrame:
                   .groupBy("key", "gap", "e").agg(gone.alias("gone"), made.alias("made"))
                   .select("key", "gap", "e", F.col("gone").isNull().alias("stays"),
                           F.coalesce(F.col("made") >= F.col("gone"), F.lit(False)).alias("anew"),
-                          F.col("made").isNotNull().alias("created")))
+                          F.col("made").isNotNull().alias("created"))
+                  .checkpoint(eager=True))
 
     # p: the expire works if the one before did; q: it works if that did not.
     steps = gaps.withColumn("i", F.col("gap") + 1).join(expires, ["key", "i"]).select(

@@ -13,8 +13,9 @@ of at most the query's tokens), corpus statistics are one aggregated row, and th
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.text import tokens, wildcard_to_like
@@ -90,19 +91,67 @@ def query_terms(text: DataFrame, col: str) -> DataFrame:
     return text.select(F.explode(tokens(F.col(col))).alias("term")).distinct()
 
 
-def bm25(postings: DataFrame, id_col: str, field: str, terms: DataFrame, docs: DataFrame | None = None) -> DataFrame:
+def field_lengths(docs: DataFrame, field: str) -> DataFrame:
+    """One row: ``n_docs`` with a non-NULL ``field`` and their mean number of tokens ``avgdl``."""
+    return (docs.filter(F.col(field).isNotNull()).select(F.size(tokens(F.col(field))).alias("dl"))
+            .agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl")))
+
+
+def write_index(docs: DataFrame, id_col: str, fields: Sequence[str], path: str, buckets: int = 256) -> None:
+    """Store the postings of ``fields`` in ``path``, laid out by term, so that a search reads only its own terms.
+
+    Every field has ``buckets`` folders, and a term's hash tells its folder.  Rows are sorted by term, so within a
+    folder the Parquet statistics rule out most of the rest.  Range partitions cut the postings of a frequent term
+    into several files.
+    """
+    term_bucket = F.pmod(F.xxhash64("term"), F.lit(buckets)).cast("int")
+    order = ["field", "bucket", "term", id_col]
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (build_postings(docs, id_col, fields).withColumn("bucket", term_bucket)
+     .repartitionByRange(n, *order).sortWithinPartitions(*order)
+     .write.mode("overwrite").partitionBy("field", "bucket").parquet(f"{path}/postings"))
+    lengths = [field_lengths(docs, f).select(F.lit(f).alias("field"), "n_docs", "avgdl", F.lit(buckets).alias("buckets"),
+                                             F.lit(id_col).alias("id_col"), F.lit(docs.schema[id_col].dataType.simpleString()).alias("id_type"))
+               for f in fields]
+    reduce(DataFrame.unionByName, lengths).write.mode("overwrite").parquet(f"{path}/fields")
+
+
+def stored_postings(spark: SparkSession, path: str, field: str, text: str) -> DataFrame:
+    """Postings of the tokens of ``text`` in ``field``, from an index written by :func:`write_index`.
+
+    The tokens are known before the postings are read, so only their folders are listed and scanned.
+    """
+    about = spark.read.parquet(f"{path}/fields").filter(F.col("field") == field).first()
+    asked = (spark.range(1).select(F.explode(F.array_distinct(tokens(F.lit(text)))).alias("term"))
+             .withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(about["buckets"])).cast("int")).collect())
+    schema = f"term string, `{about['id_col']}` {about['id_type']}, tf long, doc_len long, field string, bucket int"
+    return spark.read.schema(schema).parquet(f"{path}/postings").filter(
+        (F.col("field") == field) & F.col("bucket").isin(sorted({r.bucket for r in asked}))
+        & F.col("term").isin([r.term for r in asked]))
+
+
+def search_index(spark: SparkSession, path: str, id_col: str, field: str, text: str, size: int = 10) -> DataFrame:
+    """Ranked full-text search of ``field`` for ``text`` in an index written by :func:`write_index`."""
+    postings = stored_postings(spark, path, field, text)
+    lengths = spark.read.parquet(f"{path}/fields").filter(F.col("field") == field).select("n_docs", "avgdl")
+    return top_hits(bm25(postings, id_col, field, postings.select("term"), corpus=lengths), id_col, size)
+
+
+def bm25(postings: DataFrame, id_col: str, field: str, terms: DataFrame, docs: DataFrame | None = None,
+         corpus: DataFrame | None = None) -> DataFrame:
     """BM25 score (``k1=1.2``, ``b=0.75``) of every document sharing a term with ``terms``.
 
     ``idf = ln(1 + (N - df + 0.5) / (df + 0.5))``; ``N`` and the mean length count every document
-    with a non-NULL field (from ``docs`` when given, which also counts documents without tokens).
+    with a non-NULL field (from ``docs`` or their :func:`field_lengths` ``corpus`` when given, which also counts
+    documents without tokens).
     Scores are rounded to 6 places so ties compare exactly.
     """
     p = postings.filter(F.col("field") == field)
-    if docs is not None:
-        lengths = docs.filter(F.col(field).isNotNull()).select(F.size(tokens(F.col(field))).alias("dl"))
-    else:
+    if corpus is None and docs is not None:
+        corpus = field_lengths(docs, field)
+    elif corpus is None:
         lengths = p.select(id_col, F.col("doc_len").alias("dl")).distinct()
-    corpus = lengths.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
+        corpus = lengths.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
     hits = p.join(F.broadcast(terms.select("term").distinct()), "term", "left_semi")
     df = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     # corpus is one row; df has at most one row per query term.

@@ -25,25 +25,23 @@ CELL_FIELDS = {"title": "title", "from": "from", "time": "time", "readCount": "r
 
 
 def import_workbooks(spark: SparkSession, workbook_dir: str, out_dir: str) -> DataFrame:
-    """Read every data row of the workbooks, write the title postings and the article cells.
+    """Read every data row of the workbooks, write a title index and the article cells.
 
+    Rows that share an id are one article, each field the greatest of theirs; rows without an id are left out.
     Returns the rows read (one per data row, empty cells as NULL).
     """
     rows = read_workbooks(spark, workbook_dir, WORKBOOK_COLUMNS).checkpoint(eager=True)
-    S.build_postings(rows.filter(F.col("id").isNotNull()), "id", ["title"]).write.mode("overwrite") \
-        .parquet(f"{out_dir}/title_postings")
-    cellstore.write_cells(rows_to_cells(rows, "id", CELL_FIELDS, FAMILY, IMPORT_TS), f"{out_dir}/cells")
+    merged = (rows.filter(F.col("id").isNotNull()).groupBy("id")
+              .agg(*[F.max(c).alias(c) for c in WORKBOOK_COLUMNS if c != "id"]).checkpoint(eager=True))
+    S.write_index(merged, "id", ["title"], f"{out_dir}/title_index")
+    cellstore.write_cells(rows_to_cells(merged, "id", CELL_FIELDS, FAMILY, IMPORT_TS), f"{out_dir}/cells")
     return rows
 
 
 def search_imported(spark: SparkSession, store_dir: str, text: str, size: int = 10) -> DataFrame:
     """Search the titles that :func:`import_workbooks` indexed in ``store_dir`` and fetch the content of the best hits."""
-    cells = spark.read.parquet(f"{store_dir}/cells")
-    titles = cells.filter((F.col("family") == FAMILY) & (F.col("qualifier") == "title")).select(
-        F.col("rowkey").alias("id"), F.col("value").alias("title"))
-    asked = spark.range(1).select(F.lit(text).alias("qtext"))
-    return S.search_then_fetch(titles, cells, "title", asked, "qtext", (FAMILY, "content"), size,
-                               postings=spark.read.parquet(f"{store_dir}/title_postings"))
+    hits = S.search_index(spark, f"{store_dir}/title_index", "id", "title", text, size)
+    return S.fetch_cells(hits, spark.read.parquet(f"{store_dir}/cells"), (FAMILY, "content"))
 
 
 def first_title_token(docs: DataFrame) -> DataFrame:
@@ -66,14 +64,12 @@ def fetch_articles(articles: DataFrame, hits: DataFrame) -> DataFrame:
     return S.fetch_cells(hits, rows_to_cells(wanted, "id", {"content": "content"}, FAMILY, IMPORT_TS), (FAMILY, "content"))
 
 
-_DOCS = "(SELECT id, max(title) AS title, max(content) AS content FROM articles GROUP BY id)"
-_KEYWORD = f"""SELECT t[1] AS qtext FROM (SELECT id, {{tok}} AS t FROM {_DOCS}) WHERE len(t) > 0 ORDER BY id LIMIT 1"""
-
-
-def _search_then_fetch_sql() -> str:
+def search_sql(docs: str) -> str:
+    """The search as SQL over the table expression ``docs`` (id, title, content)."""
     from keelson.plans.docindex import TOKENS_SQL, bm25_sql
-    hits = bm25_sql(_DOCS, "id", "title", _KEYWORD.format(tok=TOKENS_SQL.format(c="title")))
-    return f"SELECT h.rnk, h.id, h.score, d.content FROM ({hits}) h JOIN {_DOCS} d USING (id) WHERE d.content IS NOT NULL"
+    keyword = f"SELECT t[1] AS qtext FROM (SELECT id, {TOKENS_SQL.format(c='title')} AS t FROM {docs}) WHERE len(t) > 0 ORDER BY id LIMIT 1"
+    hits = bm25_sql(docs, "id", "title", keyword)
+    return f"SELECT h.rnk, h.id, h.score, d.content FROM ({hits}) h JOIN {docs} d USING (id) WHERE d.content IS NOT NULL"
 
 
-SEARCH_THEN_FETCH_SQL = _search_then_fetch_sql()
+SEARCH_THEN_FETCH_SQL = search_sql("(SELECT id, max(title) AS title, max(content) AS content FROM articles GROUP BY id)")

@@ -103,14 +103,14 @@ def most_common_name_term(docs: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("n"), F.asc("term")).limit(1).select("term")
 
 
-def indexed_documents(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current documents materialised once (checkpointed) for searches that read them several times."""
-    return current_documents(spark, table_dir).checkpoint(eager=True)
+def document_names(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Names of the current documents, materialised once (checkpointed) for searches that read them several times."""
+    return current_documents(spark, table_dir).select("doc_id", "name").checkpoint(eager=True)
 
 
 def term_query(spark: SparkSession, table_dir: str) -> DataFrame:
     """Documents whose name has the token shared by the most documents."""
-    docs = indexed_documents(spark, table_dir).select("doc_id", "name")
+    docs = document_names(spark, table_dir)
     term = most_common_name_term(docs)
     hits = docs.select("doc_id", F.explode(F.array_distinct(tokens(F.col("name")))).alias("term"))
     # The term table has exactly one row.
@@ -124,7 +124,7 @@ def wildcard_query(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def match_query(spark: SparkSession, table_dir: str) -> DataFrame:
     """Top ten documents for the name of the first named document (smallest id), by BM25."""
-    docs = indexed_documents(spark, table_dir).select("doc_id", "name")
+    docs = document_names(spark, table_dir)
     query = docs.filter(F.col("name").isNotNull()).orderBy("doc_id").limit(1)
     return S.match_query(docs, "doc_id", "name", query, "name", 10)
 

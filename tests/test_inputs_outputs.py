@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.json import parse_object
 from keelson.operators.cells import rows_to_cells
-from keelson.operators.search import build_postings
+from keelson.operators.search import write_index
 from keelson.plans import articles, messages, searchlog
 from keelson.sources.text import file_inventory, read_delimited, read_lines
 from tests.conftest import rows_of
@@ -61,7 +61,7 @@ def test_the_hourly_report_counts_rows_without_an_hour(spark, odd, tmp_path):
 def test_search_over_an_imported_store(spark, tmp_path):
     rows = spark.createDataFrame([("1", "red boat", "one"), ("2", "green house", "two"), ("3", "boat boat", None)],
                                  "id string, title string, content string")
-    build_postings(rows, "id", ["title"]).write.parquet(str(tmp_path / "title_postings"))
+    write_index(rows, "id", ["title"], str(tmp_path / "title_index"))
     rows_to_cells(rows, "id", {"title": "title", "content": "content"}, articles.FAMILY, 1).write.parquet(str(tmp_path / "cells"))
     assert [(r.id, r.content) for r in articles.search_imported(spark, str(tmp_path), "boat").collect()] == [("1", "one")]
 

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-DROPPED = set("""aside audio button canvas datalist dialog fieldset footer form head iframe input label map menu nav noscript
+DROPPED = set("""aside audio button canvas datalist dialog footer head iframe input label map menu nav noscript
     object option script select style svg template textarea title video""".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-BLOCKS = HEADINGS | set("""address article blockquote body center dd details div dl dt figcaption figure header hgroup hr html li
+BLOCKS = HEADINGS | set("""address article blockquote body center dd details div dl dt fieldset figcaption figure form header hgroup hr html li
     main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 # A start tag of the key closes open elements of these names, back to the nearest element in SCOPES.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -29,7 +29,11 @@ SIDE_WORDS = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|co
     footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|search|share|sharing|
     sidebar|signup|site-header|social|sponsor\w*|subscribe|widgets?)(?:$|[\s_-])""", re.I | re.X)
 
-NAMED = "named"  # a side part by its class, id or role only
+# Those that mark even a single paragraph; the others are too common in names like "share-price".
+NOTICE_WORDS = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|consent|cookies?|newsletter|notice|promo\w*|signup|sponsor\w*|subscribe)(?:$|[\s_-])""", re.I)
+
+NAMED = "named"  # a side part by its class, id or role only, or a form: it stays if it holds the article
+LINKED = "linked"  # a paragraph that sounds like a side part: it is one if most of it is links
 
 # Elements nest this deep at most, as in browsers; what is nested deeper counts as being beside.
 MAX_DEPTH = 500
@@ -115,10 +119,13 @@ class TreeBuilder:
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         side = tag in DROPPED or hidden
         if not side and self.by_name and marks and tag not in ("html", "body", "main") and SIDE_WORDS.search(marks):
-            side, self.named = NAMED, True
+            side = LINKED if tag == "p" and not NOTICE_WORDS.search(marks) else NAMED
+        if not side and tag in ("form", "fieldset"):
+            side = NAMED
+        self.named |= side == NAMED
         node = Node(tag, self.at, side)
         self.at.parts.append(node)
-        if tag not in VOID and not (closed and tag not in BLOCKS) and (side or node.depth < MAX_DEPTH):
+        if tag not in VOID and not (closed and tag not in BLOCKS) and (side not in (False, LINKED) or node.depth < MAX_DEPTH):
             self.at = node
 
     def end(self, tag: str) -> None:
@@ -132,7 +139,8 @@ class TreeBuilder:
 
 
 def keep_wrappers(root: Node) -> None:
-    """Take back the mark of elements that sound like a side part but hold the article, as ``<div class="has-sidebar">``.
+    """Take back the mark of elements that sound like a side part but hold the article, as ``<div class="has-sidebar">``,
+    and of forms around it.
 
     The article is the article or main element with the most text of its own: comments and teasers can be articles too.
     On a page without one, an element with two thirds of the text in paragraphs holds it.
@@ -141,7 +149,7 @@ def keep_wrappers(root: Node) -> None:
     while stack:
         node = stack.pop()
         nodes.append(node)
-        stack.extend(p for p in node.parts if isinstance(p, Node) and p.side in (False, NAMED))
+        stack.extend(p for p in node.parts if isinstance(p, Node) and p.side in (False, NAMED, LINKED))
     # Length of all text in an element, of that outside articles within, and of that in paragraphs.
     sizes = {id(n): [0, 0, 0] for n in nodes}
     article, most = None, 0
@@ -160,14 +168,15 @@ def keep_wrappers(root: Node) -> None:
             outer[0] += size[0]
             outer[1] += 0 if is_article else size[1]
             outer[2] += size[2]
-    if article:
-        while article:
-            article.side = False
-            article = article.parent
-        return
+    whole = article or root
     for node in nodes:
-        if node.side == NAMED and node.depth < MAX_DEPTH and 3 * sizes[id(node)][2] > 2 * sizes[id(root)][2]:
+        # Long comments may outweigh an article that they lie in; a form does so only if it holds the text.
+        if (node.side == NAMED and node.depth < MAX_DEPTH and (not article or node.tag == "form")
+                and 3 * sizes[id(node)][2] > 2 * sizes[id(whole)][2]):
             node.side = False
+    while article:
+        article.side = False
+        article = article.parent
 
 
 def in_article(node: Node) -> bool:
@@ -187,7 +196,7 @@ def walk(root: Node) -> Iterator[tuple[Node, str | None]]:
         for part in parts:
             if isinstance(part, str):
                 yield node, part
-            elif not part.side and (part.tag != "header" or in_article(part)):
+            elif part.side in (False, LINKED) and (part.tag != "header" or in_article(part)):
                 yield part, None
                 stack.append((part, iter(part.parts)))
                 break
@@ -202,7 +211,7 @@ def blocks(root: Node) -> list[tuple[Node, str, int]]:
 
     def close():
         text = " ".join("".join(run).split())
-        if text:
+        if text and not (holder.side == LINKED and 2 * linked > len(text)):
             found.append((holder, text, min(linked, len(text))))
 
     for node, text in walk(root):
@@ -230,7 +239,7 @@ def main_text(html: str | None, by_name: bool = True) -> str:
     builder.read(html or "")
     if builder.named:
         keep_wrappers(builder.root)
-    return article_text(builder.root) or (main_text(html, by_name=False) if builder.named else "")
+    return article_text(builder.root) or (main_text(html, by_name=False) if builder.named and by_name else "")
 
 
 def article_text(root: Node) -> str:

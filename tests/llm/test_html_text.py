@@ -45,6 +45,25 @@ def test_short_parts_beside_the_best_container_stay(end):
     assert main_text(AROUND.replace("{}", page, 1)) == "\n".join([LONG] * 4 + ["Short end."])
 
 
+@pytest.mark.parametrize("page", [
+    "<form action=/post><div id=content><article>{}</article></div></form>",
+    "<form action=/post><div>{}</div></form>",
+    "<article><form>{}</form></article>",
+])
+def test_forms_around_the_article_keep_it_and_others_stay_out(page):
+    search = "<form role=search><p>Search this site, or ask us</p><input></form>"
+    text = f"<p>{LONG}</p>" * 4
+    assert main_text(AROUND.replace("{}", search + page.replace("{}", text), 1)) == "\n".join([LONG] * 4)
+    whole = f"<body><form action=/post>{search.replace('form', 'div')}{page.replace('{}', text)}<p class=notice>Cookies</p></form></body>"
+    assert main_text(whole) == "\n".join([LONG] * 4)
+
+
+def test_paragraphs_named_like_side_parts_go_if_they_are_links():
+    page = ("<article><p>{0}</p><p class='share-price'>Shares fell by a tenth.</p><p class=share><a href=/x>Share this</a></p>"
+            "<p class='ad-note'>Buy two, get one.</p><p>{0}</p></article>").replace("{0}", LONG)
+    assert main_text(AROUND.replace("{}", page, 1)) == f"{LONG}\nShares fell by a tenth.\n{LONG}"
+
+
 def test_comments_longer_than_the_article_stay_out():
     comments = f"<div class=comments>{f'<article class=comment><p>{LONG}</p></article>' * 9}</div>"
     assert main_text(f"<body><article><p>{LONG}</p><p>The end.</p></article>{comments}</body>") == f"{LONG}\nThe end."

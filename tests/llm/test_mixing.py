@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
-from keelson.llm.mixing import mix_sources, mixed_documents
+from keelson.llm.mixing import apportion, mix_sources, mixed_documents
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, size string"
 
@@ -44,6 +44,24 @@ def test_sources_come_near_their_targets(spark):
     assert sorted(again.collect()) == sorted(found)
 
 
+def test_blocks_go_to_the_highest_quotients(spark):
+    rng = random.Random(9)
+    for n, block in ((1, 32), (7, 32), (60, 32), (60, 5000)):
+        shares = {(rng.choice(["a", "b", None]), i): rng.choice([0.0, 3.5, 40.0, rng.random() * 9000]) for i in range(n)}
+        table = spark.createDataFrame([(s, i, share) for (s, i), share in shares.items()], "source string, shard long, share double")
+        found = {(r.source, r.shard): r.blocks for r in apportion(table, block).collect()}
+        expected = dict.fromkeys(shares, 0)
+        for _ in range(int(sum(shares.values()) / block + 0.5)):
+            expected[max(shares, key=lambda x: (shares[x] / (2 * expected[x] + 1), x[0] is None, [-ord(c) for c in x[0] or ""], -x[1]))] += 1
+        assert found == expected
+
+
+def test_small_sources_come_near_their_targets(spark):
+    rows = [(i, "five words are in here", f"s{i}", 1, "x") for i in range(5)] + [(9, "w " * 33, "t", 1, "x"), (10, "w " * 9000, "u", 1, "x")]
+    for r in mix_sources(spark.createDataFrame(rows, SCHEMA)).collect():
+        assert abs(r.taken - r.target) <= max(1, 0.05 * r.target)
+
+
 def test_the_mix_holds_whole_documents(spark):
     docs = spark.createDataFrame([(i, f"  one{i}\ttwo\n three four  five " * 9, "ab"[i % 2], 1, "x") for i in range(50)], SCHEMA)
     rows = {r.doc_id: r for r in docs.collect()}

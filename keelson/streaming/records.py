@@ -14,9 +14,12 @@ stopped job resumes where it stopped.
 
 from __future__ import annotations
 
+import json
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -78,14 +81,15 @@ def route_records(df: DataFrame, n: int, rule: str | Column = "hash", key: str =
     return df.withColumn("partition", part.cast("int"))
 
 
-def write_append(stream: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
-                 max_batches: int | None = None) -> StreamingQuery:
-    """Append a stream to a file sink with exactly-once commits.
+def write_append(stream: DataFrame, sink: str | None, checkpoint: str, fmt: str = "parquet",
+                 max_batches: int | None = None, options: Mapping[str, str] | None = None) -> StreamingQuery:
+    """Append a stream to a file sink with exactly-once commits, or to another sink that ``options`` describe.
 
     Runs over all available input.  With ``max_batches=1`` it is stopped after one micro-batch; the
     next run with the same checkpoint goes on behind it.
     """
-    writer = stream.writeStream.format(fmt).option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
+    writer = (stream.writeStream.format(fmt).options(**({"path": sink} if sink else {}), **(options or {}))
+              .option("checkpointLocation", checkpoint).outputMode("append"))
     if max_batches is None:
         return writer.trigger(availableNow=True).start()
     if max_batches != 1:
@@ -98,19 +102,23 @@ def write_append(stream: DataFrame, sink: str, checkpoint: str, fmt: str = "parq
     return query
 
 
-def publish_records(records: DataFrame, sink: str, checkpoint: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Write ``topic, key, value`` records to ``sink`` exactly once and return what the sink holds.
+def publish_records(records: DataFrame, sink: str | None, checkpoint: str | None = None, fmt: str = "parquet",
+                    options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``topic, key, value`` records to ``sink`` and return what the sink holds.
 
-    A streaming input runs with a checkpoint; a batch input is one atomic write.  With
-    ``fmt="kafka"`` (and the connector on the classpath) the sink options name the brokers.
+    A streaming input runs with a checkpoint; a batch input is one write.  A file sink holds every record exactly once.
+    For a broker (with its connector on the classpath) there is no path: pass ``sink=None``, ``fmt="kafka"``, a
+    ``checkpoint`` for streams, and ``options`` with ``kafka.bootstrap.servers``, other producer settings such as
+    ``kafka.acks``, and ``subscribe``, the topics to read back.  A broker may hold a record twice after a retry.
     """
-    spark = records.sparkSession
+    spark, options = records.sparkSession, dict(options or {})
     recs = records.select("topic", "key", "value")
     if recs.isStreaming:
-        write_append(recs, sink, checkpoint or f"{sink}/_checkpoint", fmt).awaitTermination()
+        write_append(recs, sink, checkpoint or f"{sink}/_checkpoint", fmt, options=options).awaitTermination()
     else:
-        recs.write.mode("errorifexists").format(fmt).save(sink)
-    return spark.read.format(fmt).load(sink)
+        # A broker's topics may exist; a folder must be new.
+        recs.write.mode("errorifexists" if sink else "append").format(fmt).options(**options).save(sink)
+    return spark.read.format(fmt).options(**options).load(sink)
 
 
 def complete_snapshots(spark: SparkSession, folder: str) -> list[int]:
@@ -186,6 +194,34 @@ def partition_progress(records: DataFrame) -> DataFrame:
     return records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
 
 
+def not_yet_read(offsets: DataFrame) -> Column:
+    """Records at or after the saved ``next`` offset of their partition, and all of partitions without one.
+
+    The offsets, one row per topic partition, become plain comparisons.  File sources take them into the scan and skip
+    the row groups that were read before.
+    """
+    keep = F.lit(True)
+    for topic, partition, after in offsets.select("topic", "partition", "next").collect():
+        keep &= (F.col("topic") != topic) | (F.col("partition") != partition) | (F.col("offset") >= after)
+    return keep
+
+
+def starting_offsets(offsets: DataFrame, partitions: DataFrame, reset: str = "earliest") -> str:
+    """The option ``startingOffsets`` of a broker source: it then delivers nothing before the saved offsets.
+
+    ``partitions`` lists every ``topic`` and ``partition`` to be read, as a broker asks for; those without a saved
+    ``next`` offset start at the ``earliest`` or ``latest`` record.
+    """
+    if reset not in ("earliest", "latest"):
+        raise ValueError(f"unknown reset policy {reset!r}")
+    unsaved = {"earliest": -2, "latest": -1}[reset]
+    found: dict[str, dict[str, int]] = {}
+    for topic, partition, after in (partitions.select("topic", "partition").distinct().join(offsets, ["topic", "partition"], "left")
+                                    .select("topic", "partition", "next").orderBy("topic", "partition").collect()):
+        found.setdefault(topic, {})[str(partition)] = unsaved if after is None else after
+    return json.dumps(found)
+
+
 def resume_from_offsets(records: DataFrame, offsets: DataFrame, reset: str = "earliest",
                         log_end: DataFrame | None = None) -> DataFrame:
     """Records at or after the saved ``next`` offset of their partition.
@@ -193,25 +229,25 @@ def resume_from_offsets(records: DataFrame, offsets: DataFrame, reset: str = "ea
     Partitions without a saved offset start at the earliest record (``reset="earliest"``), at
     the end of the log as it was when the job started (``"latest"``: pass ``log_end`` with the
     next offset per partition at start-up; without it those partitions are skipped), or make the
-    job fail (``"none"``).  ``offsets`` and ``log_end`` have one row per topic partition, so they
-    are broadcast.
+    job fail (``"none"``).  ``offsets`` and ``log_end`` have one row per topic partition; they become filters of
+    the scan (:func:`not_yet_read`).  For a broker source, pass :func:`starting_offsets` to the reader instead.
     """
-    saved = offsets.select("topic", "partition", F.col("next").alias("_next"))
+    if reset not in ("earliest", "latest", "none"):
+        raise ValueError(f"unknown reset policy {reset!r}")
+    saved = offsets.select("topic", "partition", "next")
     if reset == "latest" and log_end is not None:
         ends = log_end.select("topic", "partition", F.col("next").alias("_end"))
         saved = (saved.join(ends, ["topic", "partition"], "full")
-                      .select("topic", "partition", F.coalesce("_next", "_end").alias("_next")))
-    joined = records.join(F.broadcast(saved), ["topic", "partition"], "left")
+                      .select("topic", "partition", F.coalesce("next", "_end").alias("next")))
+    resumed = records.filter(not_yet_read(saved))
     if reset == "earliest":
-        keep = F.col("_next").isNull() | (F.col("offset") >= F.col("_next"))
-    elif reset == "latest":
-        keep = F.col("_next").isNotNull() & (F.col("offset") >= F.col("_next"))
-    elif reset == "none":
-        keep = F.when(F.col("_next").isNull(), F.raise_error(F.lit("no saved offset for a partition"))) \
-                .otherwise(F.col("offset") >= F.col("_next"))
-    else:
-        raise ValueError(f"unknown reset policy {reset!r}")
-    return joined.filter(keep).drop("_next")
+        return resumed
+    known = F.broadcast(saved.select("topic", "partition", F.lit(True).alias("_saved")))
+    resumed = resumed.join(known, ["topic", "partition"], "left")
+    if reset == "none":
+        missing = F.raise_error(F.lit("no saved offset for a partition")).cast("boolean")
+        return resumed.filter(F.coalesce("_saved", missing)).drop("_saved")
+    return resumed.filter("_saved").drop("_saved")
 
 
 def first_sends(records: DataFrame, id_cols: Sequence[str] = ("producer_id", "producer_seq")) -> DataFrame:
@@ -231,6 +267,39 @@ def dedupe_within(records: DataFrame, id_cols: Sequence[str], event_time: str, d
                    .withWatermark(event_time, delay).dropDuplicatesWithinWatermark(list(id_cols)))
 
 
+def _unseen(ranges: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the ``numbers`` outside ``ranges`` (rows of first and last, ascending), each once, and the ranges with them."""
+    values, first = np.unique(numbers, return_index=True)
+    at = np.searchsorted(ranges[:, 0], values, side="right") - 1
+    new = (at < 0) | (values > ranges[at, 1]) if len(ranges) else np.ones(len(values), bool)
+    both = np.concatenate([ranges, np.stack([values[new]] * 2, axis=1)])
+    both = both[np.argsort(both[:, 0])]
+    apart = both[1:, 0] > both[:-1, 1] + 1
+    edge = np.ones(min(1, len(both)), bool)
+    return first[new], np.stack([both[np.concatenate([edge, apart])][:, 0], both[np.concatenate([apart, edge])][:, 1]], axis=1)
+
+
+def drop_resends(records: DataFrame, block: int = 4096) -> DataFrame:
+    """The first copy of every send (``producer_id``, ``producer_seq``) of a stream, however late a copy comes.
+
+    Producers number their sends, so the state holds ranges of the numbers seen: one range per ``block`` of them, and one
+    more for every gap.  It does not grow with each send.  A busy producer's blocks are separate groups and so run in
+    separate tasks.
+    """
+    columns = records.schema
+    of_block = F.floor(F.col("producer_seq") / block)
+
+    def unseen(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        ranges = np.frombuffer(state.get[0], np.int64).reshape(-1, 2) if state.exists else np.empty((0, 2), np.int64)
+        for batch in batches:
+            new, ranges = _unseen(ranges, batch["producer_seq"].to_numpy(np.int64))
+            yield batch.iloc[new][columns.names]
+        state.update((ranges.tobytes(),))
+
+    return (records.withColumn("_block", of_block).groupBy("producer_id", "_block")
+            .applyInPandasWithState(unseen, columns, "ranges binary", "append", "NoTimeout"))
+
+
 def retain_records(records: DataFrame, as_of: str, retention: str) -> DataFrame:
     """Records with ``timestamp >= as_of - retention`` (e.g. ``"7 days"``)."""
     cutoff = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {retention}")
@@ -265,7 +334,7 @@ def page_view_terms(records: DataFrame) -> DataFrame:
 def term_counts(records: DataFrame, resend_delay: str | None = None) -> DataFrame:
     """Distinct sends per ``(window_start, term)``; resends are dropped before counting.
 
-    By default every send id is remembered, so late records count in full.  With
+    By default late records count in full; a stream remembers the sends as ranges (:func:`drop_resends`).  With
     ``resend_delay`` (e.g. ``"6 hours"``) resends are matched only within that delay of their
     event time, which bounds the streaming state; records later than the watermark are dropped.
     """
@@ -273,6 +342,10 @@ def term_counts(records: DataFrame, resend_delay: str | None = None) -> DataFram
     if resend_delay:
         views = (views.withColumn("_event", F.col("window_start")).withWatermark("_event", resend_delay)
                       .dropDuplicatesWithinWatermark(["producer_id", "producer_seq"]).drop("_event"))
+    elif views.isStreaming:
+        # Hours travel as numbers, which no time zone changes.
+        views = drop_resends(views.withColumn("window_start", F.unix_seconds("window_start")))
+        views = views.withColumn("window_start", F.timestamp_seconds("window_start"))
     else:
         views = views.dropDuplicates(["producer_id", "producer_seq"])
     return views.groupBy("window_start", "term").agg(F.count(F.lit(1)).alias("cnt"))

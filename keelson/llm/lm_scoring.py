@@ -20,7 +20,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -206,13 +205,12 @@ def frequent_words(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
 
 
 def n_classes(words: int) -> int:
-    """Number of classes for a vocabulary: twice its cube root, as every token is compared with all classes."""
-    return max(128, round(2 * words ** (1 / 3)))
+    """Number of classes for a vocabulary: twice its cube root, as every token is compared with all classes; two bytes hold them."""
+    return min(max(128, round(2 * words ** (1 / 3))), 2**16)
 
 
-def train_on_all(training: DataFrame, n: int, model: LogBilinear, vocabulary: Broadcast, rounds: int,
-                 least: int = 500_000, held: int = 1_000_000) -> None:
-    """Train ``model`` on all texts of a table (``id``, ``text``) of ``n`` tokens.
+def train_on_all(training: DataFrame, n: int, model: LogBilinear, rounds: int, least: int = 500_000, held: int = 1_000_000) -> None:
+    """Train ``model`` on all texts of a table (``row``, ``classes``) of ``n`` tokens.
 
     In every round each task trains a copy on its texts, ``held`` tokens at a time, and the copies are averaged by their
     tokens.  The texts are dealt over the rounds; where that leaves less than ``least`` tokens a round, rounds share texts.
@@ -223,8 +221,8 @@ def train_on_all(training: DataFrame, n: int, model: LogBilinear, vocabulary: Br
     def train(batches: Iterator[pd.DataFrame]):
         texts, waiting, seen = [], 0, 0
         for batch in batches:
-            for text in batch["text"]:
-                texts.append(vocabulary.value.look_up(text)[1])
+            for classes in batch["classes"]:
+                texts.append(np.frombuffer(classes, np.uint16).astype(np.int32))
                 waiting += len(texts[-1])
                 if waiting >= held:
                     model.train(texts, least=0)
@@ -246,11 +244,14 @@ def train_on_all(training: DataFrame, n: int, model: LogBilinear, vocabulary: Br
 
     schema = "tokens long, numbers binary"
     for i in range(rounds):
-        turn = F.pmod(F.xxhash64(F.lit(3), "id"), F.lit(slices)) == i % slices
+        turn = F.pmod(F.xxhash64(F.lit(3), "row"), F.lit(slices)) == i % slices
         copies = training.where(turn).coalesce(tasks).mapInPandas(train, schema)
-        sums_of_copies = copies.repartition(math.isqrt(tasks)).mapInPandas(add_up, schema).collect()
-        if sums_of_copies:
-            total = sum(np.frombuffer(r["numbers"]) for r in sums_of_copies) / sum(r["tokens"] for r in sums_of_copies)
+        # Two steps add up the copies, so that no task reads many of them and the driver one sum.
+        for parts in (math.isqrt(tasks), 1):
+            copies = copies.repartition(parts).mapInPandas(add_up, schema)
+        found = copies.first()
+        if found:
+            total = np.frombuffer(found["numbers"]) / found["tokens"]
             numbers, model.squares = np.split(total.astype(np.float32), 2)
             model.set_numbers(numbers)
 
@@ -287,34 +288,42 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     model = LogBilinear(np.array([c for _, c in head[:singles]] + [r["c"] for r in shared] + [rest_c], np.float64))
     shared_vocabulary = docs.sparkSession.sparkContext.broadcast(vocabulary)  # head_words entries
-    if n:
-        train_on_all(training.select("id", "text"), n, model, shared_vocabulary, rounds)
+    id_type = rows.schema["id"].dataType.simpleString()
 
-    def score(batches: Iterator[pd.DataFrame]):
+    def look_up(batches: Iterator[pd.DataFrame]):
         vocabulary = shared_vocabulary.value
         for batch in batches:
-            for i in range(0, len(batch), 64):
-                part = batch.iloc[i:i + 64]
-                found = [vocabulary.look_up(t) for t in part["text"]]
-                chances = model.log10_probabilities([c for _, c, _ in found]).astype(np.float64)
-                borders = np.cumsum([0] + [len(at) for at, _, _ in found])[:-1]
-                at = np.concatenate([a for a, _, _ in found])
-                classes = np.concatenate([c for _, c, _ in found])
+            out = []
+            for text in batch["text"]:
+                at, classes, rare = vocabulary.look_up(text)
                 logs = vocabulary.log_count[at]
-                within = np.where(classes < vocabulary.singles, 0, logs - vocabulary.sizes[classes])
-                yield pd.DataFrame({
-                    "row": part["row"], "id": part["id"], "held_out": part["held_out"], "n_tokens": [len(a) for a, _, _ in found],
-                    "known": np.add.reduceat((at >= 0).astype(np.int64), borders), "base": np.add.reduceat(logs, borders),
-                    "model": np.add.reduceat(chances + within, borders), "rare": [r for _, _, r in found]})
+                within = np.where(classes < vocabulary.singles, 0, logs - vocabulary.sizes[classes]).sum()
+                out.append((len(at), int((at >= 0).sum()), logs.sum(), within, rare, classes.astype(np.uint16).tobytes()))
+            found = pd.DataFrame(out, columns=["n_tokens", "known", "base", "within", "rare", "classes"])
+            yield pd.concat([batch[["row", "id", "held_out"]].reset_index(drop=True), found], axis=1)
+
+    # Every word is looked up once; training and scoring read its class, two bytes a token.
+    found = saved(rows.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
+        look_up, f"row long, id {id_type}, held_out boolean, n_tokens long, known long, base double, within double, "
+                 "rare array<binary>, classes binary"), "classes")
+    if n:
+        train_on_all(found.where("not held_out").select("row", "classes"), n, model, rounds)
 
-    id_type = rows.schema["id"].dataType.simpleString()
-    scored = saved(rows.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
-        score, f"row long, id {id_type}, held_out boolean, n_tokens long, known long, base double, model double, rare array<binary>"), "scored")
+    @F.pandas_udf("double")
+    def score(classes: pd.Series) -> pd.Series:
+        out = []
+        for i in range(0, len(classes), 64):
+            part = [np.frombuffer(c, np.uint16).astype(np.int32) for c in classes.iloc[i:i + 64]]
+            borders = np.cumsum([0] + [len(c) for c in part])[:-1]
+            out.append(np.add.reduceat(model.log10_probabilities(part).astype(np.float64), borders))
+        return pd.Series(np.concatenate(out) if out else [], dtype="float64")
+
+    scored = found.withColumn("model", F.col("within") + score("classes")).drop("within", "classes", "rare")
     # Words outside the table are rare, so no key is hot here.
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
+    rare = (found.select("row", F.explode("rare").alias("word")).join(counts, "word")
             .groupBy("row").agg(F.sum(F.log10(F.col("c") + 1)).alias("more"), F.count("*").alias("seen")))
     more = F.coalesce("more", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"), (F.col("base") + more - F.col("n_tokens") * math.log10(n + v + 1)).alias("base_score"),
         (F.col("model") + more).alias("score") if n else F.lit(0.0).alias("score"))

@@ -3,8 +3,8 @@
 Measures such as the share of symbols differ between languages and sources, so no fixed cut-off suits all.
 Quantile sketches (KLL) summarise every measure per language and source.  Sketches merge: groups too small to
 judge take the cut-offs of their language, or of all documents.  A document is rejected when a measure lies
-far outside the usual range of its group.  How far is told by the quartile on the other side of the median, which
-junk on this side does not move.
+far outside the usual range of its group.  How far is told by the outer quantile on the other side of the median, which
+junk on this side does not reach.
 """
 
 from __future__ import annotations
@@ -22,8 +22,11 @@ MORE_LINES = 3
 # A word that the next one repeats.
 SAME_WORD = rf"(?<!{WORD[:-1]})({WORD}+)(?={SPACE}+\1(?!{WORD[:-1]}))"
 
-# Measures and the smallest distance from the median that can count as far.
-MEASURES = {"symbol_share": 0.04, "upper_share": 0.2, "word_length": 3.0, "dup_line_share": 0.3, "same_word_share": 0.2}
+# Measures, and the distance from the median that a single word or line of a short text can make.
+MEASURES = {"symbol_share": 0.04, "upper_share": 0.01, "word_length": 0.5, "dup_line_share": 0.3, "same_word_share": 0.05}
+
+# Quantiles this far from the ends tell how much the documents of a group differ.
+OUTER = 0.1
 
 
 def text_counts(text: Column) -> dict[str, Column]:
@@ -89,7 +92,7 @@ def cut_offs(docs: DataFrame, width: float, min_docs: int) -> DataFrame:
 
     def limits(df, name):
         def around(m):
-            low, mid, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.25, 0.5, 0.75))
+            low, mid, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (OUTER, 0.5, 1 - OUTER))
             return F.struct(mid.alias("mid"), (mid - low).alias("below"), (high - mid).alias("above"))
 
         return df.where("n > 0").select(*[c for c in ("lang", "source") if c in df.columns], (F.col("n") >= min_docs).alias(f"{name}_enough"),
@@ -102,9 +105,9 @@ def cut_offs(docs: DataFrame, width: float, min_docs: int) -> DataFrame:
     chosen = F.when(F.col("own_enough"), F.col("own")).when(F.col("by_lang_enough"), F.col("by_lang")).otherwise(F.col("overall"))
 
     def far(m, side, least):
-        # No group is wider than its language.  Half a quartile range counts twice.
+        # No group is wider than its language.
         of_lang = F.when(F.col("by_lang_enough"), F.col("by_lang")[m][side])
-        return F.greatest(F.least(F.col("chosen")[m][side], of_lang) * 2 * width, F.lit(least))
+        return F.greatest(F.least(F.col("chosen")[m][side], of_lang) * width, F.lit(least))
 
     limits = F.struct(*[F.struct((F.col("chosen")[m]["mid"] - far(m, "above", least)).alias("low"),
                                  (F.col("chosen")[m]["mid"] + far(m, "below", least)).alias("high")).alias(m) for m, least in MEASURES.items()])
@@ -112,15 +115,16 @@ def cut_offs(docs: DataFrame, width: float, min_docs: int) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, keep: list[str] | None = None, id_col: str = "doc_id", text_col: str = "text",
-                  lang_col: str = "lang", source_col: str = "source", width: float = 6, min_docs: int = 200,
+                  lang_col: str = "lang", source_col: str = "source", width: float = 10, min_docs: int = 200,
                   min_words: int = 20, max_repeated: int = 30) -> DataFrame:
     """Counts and verdict for every document.
 
     Returns the id, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
     ``base_failed`` and ``kept``; ``keep`` names further columns to pass on as ``passed``.  Documents with fewer
     than ``min_words`` words, or more than ``max_repeated`` percent of them in repeated windows, fail the base
-    rules.  The others are kept unless a measure is more than ``width`` quartile ranges (twice the distance from the
-    median to the quartile on its other side) away from the median of their language and source, for groups of ``min_docs`` documents or more.
+    rules.  The others are kept unless a measure is further from the median of their language and source than ``width``
+    times the distance between the median and the outer tenth on its other side.  Groups of less than ``min_docs``
+    documents take the limits of their language, or of all documents.
 
     The documents are read twice: for the sketches, and to be judged.  A null text counts as empty and fails;
     null languages and sources form groups of their own; repeated rows are judged alike; an empty table gives

@@ -68,12 +68,12 @@ def test_probabilities_of_all_classes_add_up_to_one():
 def test_every_training_text_changes_the_model(spark):
     """One text among thousands holds the only pairs of two classes."""
     vocabulary = Vocabulary([(b"a", 9), (b"b", 9), (b"c", 9), (b"\n", 9)], 4, {}, np.zeros(5))
-    shared = spark.sparkContext.broadcast(vocabulary)
 
     def trained(last):
-        rows = [(i, "a c " * 4) for i in range(6000)] + [(6000, last)]
+        texts = ["a c " * 4] * 6000 + [last]
+        rows = [(i, bytearray(vocabulary.look_up(text)[1].astype(np.uint16))) for i, text in enumerate(texts)]
         model = LogBilinear(np.ones(5))
-        train_on_all(spark.createDataFrame(rows, "id long, text string").coalesce(1), 54_000, model, shared, rounds=1)
+        train_on_all(spark.createDataFrame(rows, "row long, classes binary").coalesce(1), 54_000, model, rounds=1)
         return model.log10_probabilities([np.array([0, 1] * 20)]).sum()
 
     assert trained("a b " * 500) > trained("a c " * 500) + 1

@@ -61,6 +61,19 @@ def test_junk_in_a_third_of_a_group_does_not_widen_its_limits(spark):
     assert sorted(r.doc_id for r in judge_quality(docs).where("kept").collect()) == list(range(400))
 
 
+def test_groups_that_differ_more_have_wider_limits(spark):
+    rng = random.Random(6)
+
+    def text(length):
+        return " ".join("abcdefghijklmnopqrstuvwxyz"[rng.randrange(26)] + "x" * (length - 1) + str(rng.randrange(9)) for _ in range(100))
+
+    # Mean word lengths around 8: all within 0.2 of it in one source, up to 3 away in the other.
+    rows = [(i, text(7) + " y" * (i % 3), "en", "even") for i in range(300)] + [(i, text(4 + i % 7), "en", "mixed") for i in range(300, 600)]
+    docs = spark.createDataFrame(rows + [(600, text(14), "en", "even"), (601, text(14), "en", "mixed")],
+                                 "doc_id long, text string, lang string, source string")
+    assert [r.doc_id for r in judge_quality(docs).where("not kept").collect()] == [600]
+
+
 def test_texts_that_repeat_each_word_go(spark):
     rng = random.Random(3)
 

@@ -29,6 +29,19 @@ END = b"\n"  # closes every text; no word can be equal to it
 ENDING = 3  # bytes
 
 
+def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b`` in pieces so small (2**18 multiplications) that the library starts no threads of its own.
+
+    A task has one core; further threads would do nothing but wait for each other.
+    """
+    step = max(1, 2**18 // b.size)
+    whole = len(a) // step * step
+    out = np.empty((len(a), b.shape[1]), np.float32)
+    np.matmul(a[:whole].reshape(-1, step, a.shape[1]), b, out=out[:whole].reshape(-1, step, b.shape[1]))
+    np.matmul(a[whole:], b, out=out[whole:])
+    return out
+
+
 def sums(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """A table of ``size`` rows: each the sum of the rows with its index."""
     order = np.argsort(index, kind="stable")
@@ -112,12 +125,13 @@ class LogBilinear:
                 scale = np.float32(1 / 4)
                 own = self.outputs[true]
                 s_true = np.einsum("td,td->t", guess, own) + self.bias[true] - log_noise[true]
-                s_noise = guess @ self.outputs[drawn].T + (self.bias[drawn] - log_noise[drawn])
+                s_noise = product(guess, self.outputs[drawn].T) + (self.bias[drawn] - log_noise[drawn])
                 e_true = real / (1 + np.exp(s_true))
                 e_noise = -scale * real[:, None] / (1 + np.exp(-s_noise))
                 e_true, e_noise = e_true.astype(np.float32), e_noise.astype(np.float32)
-                back = (e_true[:, None] * own + e_noise @ self.outputs[drawn]).reshape(len(part), -1, self.dim)
-                g_outputs[:] = sums(true, e_true[:, None] * guess, self.size) + sums(drawn, e_noise.T @ guess, self.size)
+                back = (e_true[:, None] * own + product(e_noise, self.outputs[drawn])).reshape(len(part), -1, self.dim)
+                to_noise = e_noise.reshape(len(part), -1, len(drawn)).swapaxes(1, 2) @ guess.reshape(len(part), -1, self.dim)
+                g_outputs[:] = sums(true, e_true[:, None] * guess, self.size) + sums(drawn, to_noise.sum(0), self.size)
                 g_bias[:] = np.bincount(true, e_true, self.size) + np.bincount(drawn, e_noise.sum(0), self.size)
                 passed = np.zeros_like(vectors)
                 for c, w in enumerate(self.weights, 1):
@@ -136,7 +150,7 @@ class LogBilinear:
             part = strips[i:i + block]
             target = part[:, self.context:].ravel()
             real = np.flatnonzero(target < self.size)
-            scores = self.predicted(part)[1][real] @ self.outputs.T
+            scores = product(self.predicted(part)[1][real], self.outputs.T)
             scores += self.bias
             own = scores[np.arange(len(scores)), target[real]]
             np.exp(scores, out=scores)

@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.llm.texts import join_each, saved
 from keelson.session import fresh_dir
 
 CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens long"
@@ -55,8 +56,9 @@ def count_tokens(docs: DataFrame, model: bytes, cache: str | None = None, limit:
         pass
     distinct.mapInPandas(encode, CACHE_SCHEMA).write.mode("append").parquet(cache)
 
-    rows = docs.select(F.col(id_col).alias("id"), F.octet_length(text).cast("long").alias("n_bytes"), digest.alias("of"))
+    rows = saved(docs.select(F.col(id_col).alias("id"), F.octet_length(text).cast("long").alias("n_bytes"), digest.alias("digest")), "digests")
+    copies = rows.groupBy("digest").agg(F.count("*").alias("n"))
     # Two runs at the same time may both have stored a text.
-    counts = stored().groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
-    return rows.join(counts, rows["of"] == counts["digest"]).select(
+    counts = saved(stored().groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")).join(copies, "digest"), "token-counts-used")
+    return join_each(rows, counts, "digest").select(
         F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

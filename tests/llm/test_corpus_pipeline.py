@@ -43,6 +43,13 @@ def test_texts_half_in_another_language_go(spark, corpus):
     assert {r.doc_id for r in corpus_pipeline.keep_identified(spark, docs, None).collect()} == set(texts)
 
 
+def test_further_columns_of_any_name_come_back_as_they_were(spark, corpus):
+    names = ["score", "lang_pred", "_text", "agreement", "digest", "kept_id"]
+    docs = corpus.where("doc_id between 100 and 140").withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    for stage in (corpus_pipeline.keep_identified, corpus_pipeline.keep_distinct):
+        assert sorted(stage(spark, docs, None).collect()) == sorted(docs.collect())
+
+
 def test_no_documents(spark, no_documents):
     docs = no_documents
     for _, stage in corpus_pipeline.STAGES:

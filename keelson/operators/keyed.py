@@ -54,14 +54,14 @@ def _after(a: Column, b: Column) -> Column:
     return a.isNotNull() & (b.isNull() | (a > b))
 
 
-def with_key_facts(log: DataFrame, facts: DataFrame, parts: int = 16) -> DataFrame:
+def with_key_facts(log: DataFrame, facts: DataFrame, parts: int = 16, spread: str = "seq") -> DataFrame:
     """Add the columns of ``facts`` (at most one row per key) to the commands.
 
-    The facts are repeated ``parts`` times and each command meets one of the copies, so the commands
-    of a busy key are joined in that many tasks and not in one.
+    The facts are repeated ``parts`` times and each command meets one of the copies, chosen by ``spread``, so
+    the commands of a busy key are joined in that many tasks and not in one.
     """
     copies = facts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    dealt = log.withColumn("_part", F.pmod(F.xxhash64("seq"), F.lit(parts)).cast("int"))
+    dealt = log.withColumn("_part", F.pmod(F.xxhash64(spread), F.lit(parts)).cast("int"))
     return dealt.join(copies, ["key", "_part"], "left").drop("_part")
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators import keyed as K
+from keelson.operators import lifetimes
 from keelson.plans.tables import load
+from keelson.session import fresh_dir
 
 AS_OF = "2026-03-31T00:00:00Z"
 NAMED_SET = "set:tags:all"
@@ -90,6 +92,13 @@ def key_exists(spark: SparkSession, table_dir: str) -> DataFrame:
     return K.mark_exists(probes, "probe", K.existing_keys(log))
 
 
+def store_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Contents of the whole store, written as a table; :func:`lifetimes.reload_commands` fills a store from it."""
+    path = fresh_dir(spark, "store_snapshot")
+    lifetimes.store_snapshot(_log(spark, table_dir), AS_OF).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 _T = "lower(split_part(key, ':', 1))"
 
 LATEST_VALUES_SQL = f"""

@@ -121,8 +121,8 @@ def publish_records(records: DataFrame, sink: str | None, checkpoint: str | None
     return spark.read.format(fmt).options(**options).load(sink)
 
 
-def complete_snapshots(spark: SparkSession, folder: str) -> list[int]:
-    """Ids ``i`` of the ``_upto=i`` sub-folders of ``folder`` that hold a finished write."""
+def complete_snapshots(spark: SparkSession, folder: str, prefix: str = "_upto=") -> list[int]:
+    """Ids ``i`` of the ``_upto=i`` sub-folders of ``folder`` (or another ``prefix``) that hold a finished write."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -131,7 +131,7 @@ def complete_snapshots(spark: SparkSession, folder: str) -> list[int]:
     ids = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if name.startswith("_upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 
@@ -160,6 +160,10 @@ class UpsertLog:
         """Batch ids of the complete snapshots."""
         return complete_snapshots(spark, f"{self.path}/snapshots")
 
+    def batch_ids(self, spark: SparkSession) -> list[int]:
+        """Ids of the batches that were written whole."""
+        return complete_snapshots(spark, f"{self.path}/batches", "_batch=")
+
     def _fold(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         snaps = [i for i in self.snapshot_ids(spark) if upto is None or i < upto]
         base = snaps[-1] if snaps else None
@@ -178,9 +182,9 @@ class UpsertLog:
     def snapshot(self, spark: SparkSession, upto: int) -> None:
         self._fold(spark, upto).write.mode("overwrite").parquet(f"{self.path}/snapshots/_upto={upto}")
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The current state: newest row per key over all committed batches."""
-        return self._fold(spark)
+    def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The current state: newest row per key over all committed batches, or those up to ``upto``."""
+        return self._fold(spark, upto)
 
 
 def run_updates(aggregated: DataFrame, sink: UpsertLog, checkpoint: str) -> StreamingQuery:

@@ -195,3 +195,27 @@ def running_sum_and_low(df: DataFrame, value: Column, order: Sequence, partition
     out = j.withColumns({f"{prefix}_sum": F.col("_rl_s") + b, f"{prefix}_low": low, f"{prefix}_low_before": low_before})
     return out.drop("_rl_v", "_rl_pid", "_rl_s", "_rl_m", "_rl_mb", "_rl_before", "_rl_lowbefore",
                     *[f"_rl_k{i}" for i in range(len(keys))])
+
+
+def with_next(df: DataFrame, columns: Sequence[str], order: Sequence[str], partition_by: Sequence[str], name: str = "next") -> DataFrame:
+    """Add the struct ``name``: ``columns`` of the following row in ``order`` within its group (NULL on the last).
+
+    Rows are range-partitioned on the ordering, so a busy group spans many tasks.  The last row of a group in one
+    partition is followed by the group's first row in a later one.  ``order`` must tell the rows of a group apart.
+    """
+    from keelson.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    keys = list(partition_by)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    staged = df.repartitionByRange(n, *keys, *order).withColumn("_nx_pid", F.spark_partition_id()).checkpoint(eager=True)
+    row = F.struct(*columns)
+    inside = staged.withColumn("_nx_in", F.lead(row).over(Window.partitionBy("_nx_pid", *keys).orderBy(*order)))
+    firsts = staged.groupBy("_nx_pid", *keys).agg(F.min_by(row, F.struct(*order)).alias("_nx_first"))
+    later = firsts.select(F.col("_nx_pid").alias("_nx_p"), *[F.col(c).alias(f"_nx_k{i}") for i, c in enumerate(keys)],
+                          F.lead("_nx_first").over(Window.partitionBy(*keys).orderBy("_nx_pid")).alias("_nx_out"))
+    same = inside["_nx_pid"] == later["_nx_p"]
+    for i, c in enumerate(keys):
+        same &= inside[c].eqNullSafe(later[f"_nx_k{i}"])
+    return (inside.join(later.filter(F.col("_nx_out").isNotNull()), same & F.col("_nx_in").isNull(), "left")
+            .select(*df.columns, F.coalesce("_nx_in", "_nx_out").alias(name)))

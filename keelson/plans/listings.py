@@ -7,14 +7,12 @@ are left out; price statistics use rows with a price.  Repeated rows count each
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.report import format_report
-from keelson.operators.custom import reduce_groups as run_per_group
+from keelson.operators.custom import merge_groups
 from keelson.operators.ranking import ordinal, sort_values
 from keelson.operators.reports import group_count, value_summary
 from keelson.plans.tables import load
@@ -104,27 +102,27 @@ def format_price_report(spark: SparkSession, table_dir: str) -> DataFrame:
     return report
 
 
-def _summary_of_group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Price summary of one district whose rows come in the order of their prices."""
-    count = total = 0
-    for batch in batches:
-        prices = batch["price"].dropna().astype("int64")
-        if len(prices):
-            lowest = lowest if count else int(prices.iloc[0])
-            highest = int(prices.iloc[-1])
-            count, total = count + len(prices), total + int(prices.sum())
-            district = batch["district"].iloc[0]
-    if count:
-        yield pd.DataFrame([{"district": district, "cnt": count, "sum_price": total, "avg_price": total // count,
-                             "max_price": highest, "min_price": lowest}])
+def _sum_up_prices(rows: pd.DataFrame) -> dict:
+    prices = rows["price"].dropna().astype("int64")
+    return {"n": len(prices), "total": prices.sum(), "highest": prices.max(), "lowest": prices.min()}
+
+
+def _merge_prices(parts: pd.DataFrame) -> dict:
+    return {"n": parts["n"].sum(), "total": parts["total"].sum(), "highest": parts["highest"].max(), "lowest": parts["lowest"].min()}
+
+
+def _price_row(found: dict) -> dict | None:
+    if not found["n"]:
+        return None
+    return {"cnt": found["n"], "sum_price": found["total"], "avg_price": found["total"] // found["n"],
+            "max_price": found["highest"], "min_price": found["lowest"]}
 
 
 def reduce_groups(spark: SparkSession, table_dir: str) -> DataFrame:
-    """User code per district (ordered by price) computing the price summary in pandas."""
+    """User code per district computing the price summary in pandas, in parts that are merged."""
     df = _listings(spark, table_dir, "district", "price")
-    return run_per_group(df, ["district"], _summary_of_group,
-                         "district string, cnt long, sum_price long, avg_price long, max_price int, min_price int",
-                         order_by=["price"])
+    return merge_groups(df, ["district"], _sum_up_prices, _merge_prices, "n long, total long, highest double, lowest double",
+                        _price_row, "cnt long, sum_price long, avg_price long, max_price int, min_price int")
 
 
 def load_listing_text(spark: SparkSession, text_dir: str, table: str, quarantine: str | None) -> DataFrame:

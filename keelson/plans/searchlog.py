@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.text import hour_of_day
-from keelson.operators.ranking import top_k, top_k_per_group
+from keelson.operators.ranking import top_k, top_k_per_group, with_next
 from keelson.operators.reports import distinct_count, group_count
 from keelson.plans.tables import load
 from keelson.session import fresh_dir
@@ -40,6 +40,24 @@ def top_terms_per_hour(log: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("hour", F.col("rnk").cast("int"), "query", "cnt")
 
 
+def query_moves(log: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` queries that users most often turn to after each query: ``query, rnk, next_query, moves``.
+
+    A user's searches follow each other by time, then query.  Neighbouring rows with the same query are one search with
+    several clicks.  Rows whose time is not ``HH:mm:ss`` are left out.
+    """
+    timed = log.filter(F.col("log_time").rlike("^[0-9]{2}:[0-9]{2}:[0-9]{2}\\z")).select("user_id", "log_time", "query").distinct()
+    pairs = with_next(timed, ["query"], ["log_time", "query"], ["user_id"]).select("query", F.col("next.query").alias("next_query"))
+    moves = group_count(pairs.filter("query != next_query"), ["query", "next_query"], "moves")
+    best = top_k_per_group(moves, ["query"], [F.desc("moves"), F.asc("next_query")], k)
+    return best.select("query", F.col("rnk").cast("int"), "next_query", "moves")
+
+
+def next_searches(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Suggestions for a search page: where users go from each query."""
+    return query_moves(load(spark, table_dir, "search_log"))
+
+
 def hourly_term_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return hourly_counts(load(spark, table_dir, "search_log"))
 
@@ -233,3 +251,11 @@ SELECT query, count(*) AS searches, count(DISTINCT user_id) AS users, any_value(
        any_value(b.n) AS top_clicks, avg(r) AS avg_rank
 FROM s JOIN b USING (query) GROUP BY query
 """
+
+NEXT_SEARCHES_SQL = """
+WITH s AS (SELECT DISTINCT user_id, log_time, query FROM search_log WHERE regexp_full_match(log_time, '[0-9]{2}:[0-9]{2}:[0-9]{2}')),
+m AS (SELECT query, lead(query) OVER (PARTITION BY user_id ORDER BY log_time, query) AS next_query FROM s),
+c AS (SELECT query, next_query, count(*) AS moves FROM m WHERE query <> next_query GROUP BY ALL)
+SELECT query, CAST(row_number() OVER (PARTITION BY query ORDER BY moves DESC, next_query) AS INTEGER) AS rnk, next_query, moves
+FROM c QUALIFY rnk <= 3
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.json import json_double, json_int, json_string, parse_object, present
+from keelson.operators.ranking import running_last, with_next
 
 # Document fields and their coercion: JSON strings, an int and a double.
 PERSON_FIELDS = {"name": "string", "age": "int", "phone": "string", "price": "double", "product_from": "string"}
@@ -24,11 +25,11 @@ DOC_COLUMNS = ["doc_id", *PERSON_FIELDS, "last_seq"]
 _COERCE = {"string": json_string, "int": json_int, "double": json_double}
 
 
-def parse_documents(writes: DataFrame, fields: dict[str, str] = PERSON_FIELDS) -> DataFrame:
-    """One row per write: ``doc_id, seq, op, valid``, the coerced fields (NULL unless valid) and a
-    ``has_<field>`` flag per field.  Deletes need no body and are valid."""
+def parse_documents(writes: DataFrame, fields: dict[str, str] = PERSON_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per write: ``doc_id, seq, op, valid``, the coerced fields (NULL unless valid), a
+    ``has_<field>`` flag per field and the columns to ``keep``.  Deletes need no body and are valid."""
     v = parse_object("body")
-    staged = writes.select("doc_id", "seq", "op", v.alias("_v"))
+    staged = writes.select("doc_id", "seq", "op", *keep, v.alias("_v"))
     is_delete = F.col("op") == "delete"
     valid = is_delete | F.col("_v").isNotNull()
     cols = [F.col("doc_id"), F.col("seq"), F.col("op"), valid.alias("valid")]
@@ -36,7 +37,7 @@ def parse_documents(writes: DataFrame, fields: dict[str, str] = PERSON_FIELDS) -
         cols.append(F.when(~is_delete, _COERCE[typ](F.col("_v"), name)).alias(name))
     for name in fields:
         cols.append(F.when(~is_delete, present(F.col("_v"), name)).otherwise(F.lit(False)).alias(f"has_{name}"))
-    return staged.select(*cols)
+    return staged.select(*cols, *keep)
 
 
 def _replay(parsed: DataFrame, fields: Sequence[str], exists: Column, use_updates: bool) -> DataFrame:
@@ -65,6 +66,26 @@ def apply_writes(parsed: DataFrame, fields: Sequence[str] = tuple(PERSON_FIELDS)
     return _replay(parsed, fields, exists, use_updates=True)
 
 
+def document_history(parsed: DataFrame, fields: Sequence[str] = tuple(PERSON_FIELDS)) -> DataFrame:
+    """Every state of every document: ``doc_id, from_seq, to_seq, written_at`` and its fields.
+
+    ``parsed`` comes from :func:`parse_documents` with ``written_at`` kept.  A state holds from the index or update that made it
+    up to the document's next write that takes effect (NULL: it still holds).  Updates and deletes of a document that
+    does not exist then, and writes with invalid bodies, have no effect.
+    """
+    writes = parsed.filter("valid")
+    index, update = F.col("op") == "index", F.col("op") == "update"
+    # An update changes nothing about existence, so the value so far is also the one before it.
+    known = {"_lives": F.when(~update, index)}
+    known |= {f"_now_{f}": F.when(index | (update & F.col(f"has_{f}")), F.struct(F.col(f).alias("v"))) for f in fields}
+    states = running_last(writes, known, ["seq"], ["doc_id"])
+    # A delete counts when it ends a state; a second one in a row follows no state and is harmless.
+    effective = states.filter(F.col("_lives") | (F.col("op") == "delete"))
+    return (with_next(effective, ["seq"], ["seq"], ["doc_id"]).filter(F.col("op") != "delete")
+            .select("doc_id", F.col("seq").alias("from_seq"), F.col("next.seq").alias("to_seq"), "written_at",
+                    *[F.col(f"_now_{f}.v").alias(f) for f in fields]))
+
+
 def upsert_documents(parsed: DataFrame, fields: Sequence[str] = tuple(PERSON_FIELDS)) -> DataFrame:
     """Whole-document writes by id: the valid index write with the greatest ``seq`` wins."""
     idx = parsed.filter((F.col("op") == "index") & F.col("valid"))

@@ -219,3 +219,30 @@ def with_next(df: DataFrame, columns: Sequence[str], order: Sequence[str], parti
         same &= inside[c].eqNullSafe(later[f"_nx_k{i}"])
     return (inside.join(later.filter(F.col("_nx_out").isNotNull()), same & F.col("_nx_in").isNull(), "left")
             .select(*df.columns, F.coalesce("_nx_in", "_nx_out").alias(name)))
+
+
+def running_last(df: DataFrame, values: dict[str, Column], order: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
+    """Add for each of ``values`` (name -> expression) its newest non-null value so far, in ``order`` within groups.
+
+    Laid out like :func:`running_sum`: every range partition carries its last values over to the group's later ones, so a
+    busy group spans many tasks.
+    """
+    from keelson.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    keys, names = list(partition_by), list(values)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    staged = (df.withColumns({f"_rn_v{i}": values[name] for i, name in enumerate(names)})
+              .repartitionByRange(n, *keys, *order).withColumn("_rn_pid", F.spark_partition_id()).checkpoint(eager=True))
+    so_far = Window.partitionBy("_rn_pid", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = staged.withColumns({f"_rn_l{i}": F.last(f"_rn_v{i}", ignorenulls=True).over(so_far) for i in range(len(names))})
+    at = F.struct(*order)
+    ends = staged.groupBy("_rn_pid", *keys).agg(*[F.max_by(f"_rn_v{i}", F.when(F.col(f"_rn_v{i}").isNotNull(), at)).alias(f"_rn_e{i}")
+                                                  for i in range(len(names))])
+    before = Window.partitionBy(*keys).orderBy("_rn_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(F.col("_rn_pid").alias("_rn_p"), *[F.col(c).alias(f"_rn_k{i}") for i, c in enumerate(keys)],
+                          *[F.last(f"_rn_e{i}", ignorenulls=True).over(before).alias(f"_rn_c{i}") for i in range(len(names))])
+    same = inside["_rn_pid"] == carried["_rn_p"]
+    for i, c in enumerate(keys):
+        same &= inside[c].eqNullSafe(carried[f"_rn_k{i}"])
+    return inside.join(carried, same).select(*df.columns, *[F.coalesce(f"_rn_l{i}", f"_rn_c{i}").alias(name) for i, name in enumerate(names)])

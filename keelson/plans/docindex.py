@@ -45,6 +45,11 @@ def apply_document_writes(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/index")
 
 
+def document_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every state that each document has had, for audits and look-backs."""
+    return D.document_history(D.parse_documents(load(spark, table_dir, "person_docs"), keep=["written_at"]))
+
+
 def upsert_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     return D.upsert_documents(parsed_writes(spark, table_dir))
 
@@ -171,6 +176,16 @@ def _replay_sql(where: str, exists: str, updates: bool) -> str:
 
 _RESET_EXISTS = "coalesce(arg_max_null(op = 'index', seq) FILTER (WHERE (op = 'index' AND valid) OR op = 'delete'), false)"
 APPLY_DOCUMENT_WRITES_SQL = _replay_sql("true", _RESET_EXISTS, True)
+_STATES = ", ".join(f"""last_value(CASE WHEN op = 'index' OR (op = 'update' AND has_{f}) THEN {{'v': {f}}} END IGNORE NULLS) OVER w AS s_{f}"""
+                    for f in D.PERSON_FIELDS)
+DOCUMENT_HISTORY_SQL = f"""
+WITH p AS (SELECT x.*, d.written_at FROM ({_PARSED_SQL}) x JOIN person_docs d USING (seq) WHERE valid),
+s AS (SELECT *, {_STATES}, coalesce(last_value(CASE WHEN op <> 'update' THEN op = 'index' END IGNORE NULLS)
+        OVER (PARTITION BY doc_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS existed
+      FROM p WINDOW w AS (PARTITION BY doc_id ORDER BY seq)),
+a AS (SELECT *, lead(seq) OVER (PARTITION BY doc_id ORDER BY seq) AS to_seq FROM s WHERE op = 'index' OR existed)
+SELECT doc_id, seq, to_seq, written_at, {', '.join(f's_{f}.v' for f in D.PERSON_FIELDS)} FROM a WHERE op <> 'delete'
+"""
 UPSERT_DOCUMENTS_SQL = _replay_sql("op = 'index' AND valid", "true", False)
 PATCH_DOCUMENTS_SQL = _replay_sql("op <> 'delete'", "coalesce(bool_or(op = 'index' AND valid), false)", True)
 DELETE_DOCUMENTS_SQL = _replay_sql("op <> 'update'", _RESET_EXISTS, False)

@@ -1,4 +1,5 @@
 import io
+import tracemalloc
 import zipfile
 
 import pytest
@@ -32,5 +33,17 @@ def test_workbook_reads_every_data_row_and_nulls_empty_cells():
     rows = ('<row r="1"><c r="A1" t="s"><v>0</v></c></row>'
             '<row r="2"><c r="A2" t="s"><v>1</v></c><c r="C2"><v>12</v></c></row>'
             '<row r="3"><c r="B3" t="inlineStr"><is><t>last</t></is></c></row>')
-    got = parse_workbook(_book(rows, "<si><t>id</t></si><si><t>a1</t></si>"), 3)
+    got = list(parse_workbook(_book(rows, "<si><t>id</t></si><si><t>a1</t></si>"), 3))
     assert got == [["a1", None, "12"], [None, "last", None]]
+
+
+def test_a_long_sheet_is_read_row_by_row():
+    """A sheet of 300,000 rows (about 20 MB of text) is read within a few MB, all rows whole."""
+    book = _book("".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c><c r="B{i}"><v>text</v></c></row>' for i in range(1, 300_001)))
+    tracemalloc.start()
+    count = total = 0
+    for number, text in parse_workbook(book, 2):
+        count, total = count + (text == "text"), total + int(number)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (count, total) == (299_999, sum(range(2, 300_001))) and peak < len(book) + 4_000_000

@@ -56,3 +56,12 @@ def test_patch_keeps_fields_and_upsert_replaces(spark):
         [("a", "Red Kite", 21, 2), ("b", None, None, 5)]
     assert rows_of(D.apply_writes(parsed).select("doc_id", "name", "last_seq")) == [("b", None, 5)]
     assert [r.valid for r in parsed.orderBy("seq").collect()] == [True, True, True, True, True, False]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_history_matches_sql_and_ends_in_the_current_documents(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    history = X.document_history(spark, d).checkpoint()
+    assert_matches_sql(history, d, X.DOCUMENT_HISTORY_SQL)
+    current = history.filter("to_seq is null").selectExpr("doc_id", "name", "age", "phone", "price", "product_from", "from_seq")
+    assert rows_of(current) == rows_of(X.current_documents(spark, d))

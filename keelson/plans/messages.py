@@ -14,6 +14,7 @@ from keelson.session import fresh_dir
 from keelson.streaming import records as R
 from keelson.streaming.index_sync import ArticleIndex, compare_postings, latest_articles
 from keelson.streaming.index_sync import sync_index as run_sync
+from keelson.streaming.visits import user_views, visits
 
 AS_OF = "2026-03-31T00:00:00Z"
 # Updated-aggregate sinks fold their batches into a snapshot every this many micro-batches.
@@ -73,6 +74,11 @@ def stream_term_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return _run_updates(spark, counts, ["window_start", "term"], "term_counts")
 
 
+def page_visits(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Visits from the page-view stream: views are stored once each, also over restarts, and grouped as they stand."""
+    return visits(_run_append(spark, user_views(_stream(spark, table_dir)), "page_visits"))
+
+
 def sync_index(spark: SparkSession, table_dir: str) -> DataFrame:
     """Article cells and postings maintained from the article_updates stream; current documents."""
     out = fresh_dir(spark, "article_index")
@@ -122,6 +128,13 @@ t AS (SELECT timezone('UTC', date_trunc('hour', timestamp)) AS window_start,
              regexp_replace(regexp_replace(f[3], '^\[', ''), '\]$', '') AS term FROM v WHERE len(f) >= 3)
 SELECT window_start, term, count(*) AS cnt FROM t GROUP BY ALL
 """
+PAGE_VISITS_SQL = """
+WITH v AS (SELECT string_split(value, chr(9))[2] AS u, nullif(string_split(value, chr(9))[4], '') AS host, timestamp AS t,
+                  (producer_id, producer_seq) AS send FROM messages WHERE topic = 'page_views'),
+g AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY u ORDER BY t) >= INTERVAL 30 MINUTE, true) AS fresh FROM v WHERE u <> ''),
+n AS (SELECT *, sum(fresh::INT) OVER (PARTITION BY u ORDER BY t ROWS UNBOUNDED PRECEDING) AS visit FROM g)
+SELECT u, timezone('UTC', min(t)), timezone('UTC', max(t)), count(DISTINCT send), count(DISTINCT host) FROM n GROUP BY u, visit
+"""
 SYNC_INDEX_SQL = """
 WITH u AS (SELECT json(value) AS j, timestamp, "partition", "offset" FROM messages
            WHERE topic = 'article_updates' AND json_valid(value)),

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from keelson.operators.custom import merge_groups
 from keelson.operators.ranking import with_next
-from keelson.plans import searchlog, trips
+from keelson.plans import messages, searchlog, trips
+from keelson.streaming.visits import visits
 from tests.conftest import assert_matches_sql, rows_of
 
 CASES = [(trips.peak_trips, trips.PEAK_TRIPS_SQL), (trips.bought_together, trips.BOUGHT_TOGETHER_SQL),
-         (searchlog.next_searches, searchlog.NEXT_SEARCHES_SQL)]
+         (searchlog.next_searches, searchlog.NEXT_SEARCHES_SQL),
+         (messages.page_visits, messages.PAGE_VISITS_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
@@ -46,3 +48,14 @@ def test_one_group_is_summed_up_by_many_tasks(spark):
     got = {r.g: r for r in found.collect()}
     assert got[None].n == 200 and got["busy"].n == 199_800 and got["busy"].most <= 10_000
     assert got["busy"].total + got[None].total == sum(range(200_000))
+
+
+def test_a_late_view_joins_two_visits(spark):
+    """Views made up for the test, in minutes: 0, 29 and 59 are two visits until one at 40 arrives."""
+    def found(minutes):
+        rows = [("u", "h", m * 60_000_000, 1, m) for m in minutes]
+        views = spark.createDataFrame(rows, "user string, host string, at long, producer_id long, producer_seq long")
+        return sorted((r.views, r.hosts) for r in visits(views).collect())
+
+    assert found([59, 0, 29, 29]) == [(1, 1), (2, 1)]
+    assert found([59, 0, 29, 29, 40]) == [(4, 1)]

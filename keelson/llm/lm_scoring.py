@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -42,14 +43,9 @@ def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
-def sums(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    """A table of ``size`` rows: each the sum of the rows with its index."""
-    order = np.argsort(index, kind="stable")
-    index = index[order]
-    starts = np.flatnonzero(np.diff(index, prepend=-1))
-    out = np.zeros((size, rows.shape[1]), np.float32)
-    out[index[starts]] = np.add.reduceat(rows[order], starts, axis=0)
-    return out
+def sums(index: np.ndarray, columns: np.ndarray, size: int) -> np.ndarray:
+    """A table of ``size`` rows: each the sum of the columns with its index."""
+    return np.stack([np.bincount(index, numbers, size) for numbers in columns], axis=1)
 
 
 class LogBilinear:
@@ -94,11 +90,23 @@ class LogBilinear:
         line = np.concatenate([line, np.full(-(len(line) - self.context) % self.STRIP, self.size, np.int32)])
         return np.lib.stride_tricks.sliding_window_view(line, self.STRIP + self.context)[::self.STRIP]
 
-    def predicted(self, strips: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Vectors of all tokens in some strips, and what the context predicts for all but the first ones."""
-        vectors = self.inputs[strips]
-        guess = sum(vectors[:, self.context - i:-i] * w for i, w in enumerate(self.weights, 1))
-        return vectors, guess.reshape(-1, self.dim)
+    def predicted(self, strips: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Some strips as one line of classes, which of these are to be predicted, and two tables with a column for each.
+
+        The tables are the vectors, and what the context predicts with a 1 below it, which meets the bias.  A step along the
+        line is a step in memory, so that numpy adds neighbours in one run; where it passes from one row of a table to the
+        next, it meets only the first classes of a strip, which are not predicted.
+        """
+        real = strips < self.size
+        real[:, :self.context] = False
+        line = strips.ravel().astype(np.intp)
+        vectors = np.take(self.inputs.T, line, axis=1, mode="clip")
+        guess = np.zeros((self.dim + 1, len(line)), np.float32)
+        guess[-1] = 1
+        run = guess[:-1].reshape(-1)
+        for i, w in enumerate(self.weights, 1):
+            run[i:] += (vectors * w[:, None]).reshape(-1)[:-i]
+        return line, real.ravel(), vectors, guess
 
     def train(self, texts: list[np.ndarray], least: int = 2_000_000, noise: int = 20, batch: int = 2048, rate: float = 0.1, seed: int = 6):
         """Noise-contrastive estimation: tell each true class from ``noise`` classes drawn by frequency (AdaGrad).
@@ -115,47 +123,85 @@ class LogBilinear:
         for _ in range(max(passes, 1)):
             order = rng.permutation(len(strips))
             for i in range(0, len(order), step):
-                part = strips[order[i:i + step]]
-                vectors, guess = self.predicted(part)
-                true = part[:, self.context:].ravel()
-                real = true < self.size
-                true = np.where(real, true, 0)
+                line, real, vectors, guess = self.predicted(strips[order[i:i + step]])
+                true = np.where(real, line, 0)
                 # The same noise serves the whole batch, so both sides are matrix products.
                 drawn = np.searchsorted(self.drawn_from, rng.random(noise * 4))
                 scale = np.float32(1 / 4)
-                own = self.outputs[true]
-                s_true = np.einsum("td,td->t", guess, own) + self.bias[true] - log_noise[true]
-                s_noise = product(guess, self.outputs[drawn].T) + (self.bias[drawn] - log_noise[drawn])
-                e_true = real / (1 + np.exp(s_true))
-                e_noise = -scale * real[:, None] / (1 + np.exp(-s_noise))
-                e_true, e_noise = e_true.astype(np.float32), e_noise.astype(np.float32)
-                back = (e_true[:, None] * own + product(e_noise, self.outputs[drawn])).reshape(len(part), -1, self.dim)
-                to_noise = e_noise.reshape(len(part), -1, len(drawn)).swapaxes(1, 2) @ guess.reshape(len(part), -1, self.dim)
-                g_outputs[:] = sums(true, e_true[:, None] * guess, self.size) + sums(drawn, to_noise.sum(0), self.size)
-                g_bias[:] = np.bincount(true, e_true, self.size) + np.bincount(drawn, e_noise.sum(0), self.size)
+                outputs = np.column_stack([self.outputs, self.bias - log_noise])
+                own, others = np.take(outputs.T, true, axis=1, mode="clip"), outputs[drawn]
+                e_true = (real / (1 + np.exp((guess * own).sum(0)))).astype(np.float32)
+                rows = np.ascontiguousarray(guess.T)
+                e_noise = product(rows, np.ascontiguousarray(-others.T))
+                np.exp(e_noise, out=e_noise)
+                e_noise += 1
+                np.reciprocal(e_noise, out=e_noise)
+                e_noise[~real] = 0
+                back = own[:-1] * e_true
+                back -= np.ascontiguousarray(product(e_noise, scale * others[:, :-1]).T)
+                by_strip = [x.reshape(-1, strips.shape[1], x.shape[1]) for x in (rows, e_noise)]
+                to_noise = -scale * (by_strip[0].swapaxes(1, 2) @ by_strip[1]).sum(0)
+                found = sums(np.concatenate([true, drawn]), np.concatenate([guess * e_true, to_noise], axis=1), self.size)
+                g_outputs[:], g_bias[:] = found[:, :-1], found[:, -1]
                 passed = np.zeros_like(vectors)
+                run = passed.reshape(-1)
                 for c, w in enumerate(self.weights, 1):
-                    g_weights[c - 1] = np.einsum("std,std->d", back, vectors[:, self.context - c:-c])
-                    passed[:, self.context - c:-c] += back * w
-                g_inputs[:] = sums(part.ravel(), passed.reshape(-1, self.dim), self.size + 1)
+                    g_weights[c - 1] = np.vecdot(back[:, c:], vectors[:, :-c])
+                    run[:-c] += (back * w[:, None]).reshape(-1)[c:]
+                g_inputs[:] = sums(line, passed, self.size + 1)
                 grads /= max(real.sum(), 1)
                 self.squares += grads * grads
                 self.numbers += np.float32(rate) * grads / np.sqrt(self.squares)
 
-    def log10_probabilities(self, texts: list[np.ndarray], block: int = 16) -> np.ndarray:
+    def log10_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
         """Normalised log10 probability of every token of some texts, one after the other."""
-        strips = self.strips(texts)
-        out = []
-        for i in range(0, len(strips), block):
-            part = strips[i:i + block]
-            target = part[:, self.context:].ravel()
-            real = np.flatnonzero(target < self.size)
-            scores = product(self.predicted(part)[1][real], self.outputs.T)
-            scores += self.bias
-            own = scores[np.arange(len(scores)), target[real]]
+        return Scorer(self)(texts)
+
+
+class Scorer:
+    """Log10 probabilities of tokens under a trained model, normalised over all classes.
+
+    What a class adds to the score of another comes from a table for each position of the context.  The sum over all
+    classes depends on the context alone, and contexts recur: sums are kept, each in a place given by its context's hash,
+    until another context takes the place.
+    """
+
+    def __init__(self, model: LogBilinear, places: int = 20):
+        """Keeps 2 to the power of ``places`` sums."""
+        self.model, self.shift = model, np.uint64(64 - places)
+        self.outputs = np.ascontiguousarray(np.column_stack([model.outputs, model.bias]).T)
+        self.inputs = [np.column_stack([model.inputs * w, np.full(model.size + 1, i == 0, np.float32)])
+                       for i, w in enumerate(model.weights)]
+        self.pairs = [product(x[:, :-1], self.outputs[:-1]) for x in self.inputs]
+        self.contexts, self.sums = np.zeros(2**places, np.uint64), np.zeros(2**places, np.float32)
+
+    def __call__(self, texts: list[np.ndarray]) -> np.ndarray:
+        size, context = self.model.size, self.model.context
+        start = np.full(context, size, np.int32)
+        line = np.concatenate([x for t in texts for x in (start, t)]).astype(np.intp)
+        at = np.flatnonzero(line < size)
+        target, before = line[at], [line[at - i] for i in range(1, context + 1)]
+        own = self.model.bias[target]
+        key = np.zeros(len(at), np.uint64)
+        for pairs, classes in zip(self.pairs, before):
+            own += pairs[classes, target]
+            key = key * np.uint64(size + 1) + classes.astype(np.uint64)
+        key += np.uint64(1)  # 0 is an empty place
+        place = (key * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.intp)
+        new = np.flatnonzero(self.contexts[place] != key)
+        found = self.sums[place]
+        found[new] = self.log_sums([classes[new] for classes in before])
+        self.contexts[place[new]], self.sums[place[new]] = key[new], found[new]
+        return (own - found) / np.float32(math.log(10))
+
+    def log_sums(self, before: list[np.ndarray], block: int = 512) -> np.ndarray:
+        """Logarithm of the sum over all classes for some contexts."""
+        out = np.empty(len(before[0]), np.float32)
+        for i in range(0, len(out), block):
+            scores = product(sum(table[classes[i:i + block]] for table, classes in zip(self.inputs, before)), self.outputs)
             np.exp(scores, out=scores)
-            out.append(own - np.log(scores.sum(1)))
-        return np.concatenate(out) / np.float32(math.log(10))
+            out[i:i + block] = np.log(scores.sum(1))
+        return out
 
 
 class Vocabulary:
@@ -177,8 +223,7 @@ class Vocabulary:
         """Per token its place in the table (-1: not there) and class; and the words not there."""
         found = word_list(text)
         found.append(END)
-        get = self.index.get
-        at = np.array([get(w, -1) for w in found], np.int32)
+        at = np.fromiter(map(self.index.get, found, repeat(-1)), np.int32, len(found))
         classes = self.classes[at]
         missing = np.flatnonzero(at < 0)
         rare = [found[i] for i in missing.tolist()]
@@ -219,8 +264,11 @@ def frequent_words(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
 
 
 def n_classes(words: int) -> int:
-    """Number of classes for a vocabulary: twice its cube root, as every token is compared with all classes; two bytes hold them."""
-    return min(max(128, round(2 * words ** (1 / 3))), 2**16)
+    """Number of classes for a vocabulary: twice its cube root, as every token is compared with all classes.
+
+    Two bytes hold a class or the start, and eight bytes a context.
+    """
+    return min(max(128, round(2 * words ** (1 / 3))), 2**16 - 2)
 
 
 def train_on_all(training: DataFrame, n: int, model: LogBilinear, rounds: int, least: int = 500_000, held: int = 1_000_000) -> None:
@@ -324,13 +372,15 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         train_on_all(found.where("not held_out").select("row", "classes"), n, model, rounds)
 
     @F.pandas_udf("double")
-    def score(classes: pd.Series) -> pd.Series:
-        out = []
-        for i in range(0, len(classes), 64):
-            part = [np.frombuffer(c, np.uint16).astype(np.int32) for c in classes.iloc[i:i + 64]]
-            borders = np.cumsum([0] + [len(c) for c in part])[:-1]
-            out.append(np.add.reduceat(model.log10_probabilities(part).astype(np.float64), borders))
-        return pd.Series(np.concatenate(out) if out else [], dtype="float64")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scorer = Scorer(model)
+        for classes in batches:
+            out = []
+            for i in range(0, len(classes), 64):
+                part = [np.frombuffer(c, np.uint16).astype(np.int32) for c in classes.iloc[i:i + 64]]
+                borders = np.cumsum([0] + [len(c) for c in part])[:-1]
+                out.append(np.add.reduceat(scorer(part).astype(np.float64), borders))
+            yield pd.Series(np.concatenate(out) if out else [], dtype="float64")
 
     scored = found.withColumn("model", F.col("within") + score("classes")).drop("within", "classes", "rare")
     # Words outside the table are rare, so no key is hot here.

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keelson.llm.lm_scoring import LogBilinear, Vocabulary, n_classes, score_texts, train_on_all
+from keelson.llm.lm_scoring import LogBilinear, Scorer, Vocabulary, n_classes, score_texts, train_on_all
 
 
 def tokens(text):
@@ -65,6 +65,28 @@ def test_probabilities_of_all_classes_add_up_to_one():
     assert sum(10.0 ** x for x in last) == pytest.approx(1, abs=1e-4)
 
 
+def test_sums_of_contexts_that_recur_are_made_once():
+    model = LogBilinear(np.ones(12))
+    rng = np.random.default_rng(1)
+    texts = [rng.integers(0, 12, n) for n in (1, 40, 70, 90)]
+    model.train(texts, least=20_000)
+
+    def plain(text):
+        vectors = model.inputs[np.append([12] * 4, text)]
+        for i, c in enumerate(text, 4):
+            scores = model.outputs @ sum(vectors[i - k] * model.weights[k - 1] for k in range(1, 5)) + model.bias
+            yield (scores[c] - np.log(np.exp(scores).sum())) / math.log(10)
+
+    wanted = pytest.approx([x for text in texts for x in plain(text)], abs=1e-4)
+    for places in (1, 20):  # contexts that take each other's place, or room for all
+        scorer = Scorer(model, places)
+        assert [*scorer(texts)] == wanted
+        made = []
+        scorer.log_sums = lambda before, make=scorer.log_sums: made.append(len(before[0])) or make(before)
+        assert [*scorer(texts)] == wanted
+    assert made == [0]
+
+
 def test_every_training_text_changes_the_model(spark):
     """One text among thousands holds the only pairs of two classes."""
     vocabulary = Vocabulary([(b"a", 9), (b"b", 9), (b"c", 9), (b"\n", 9)], 4, {}, np.zeros(5))
